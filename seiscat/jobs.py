@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.functions import cleaning as C
-from seiscat.functions.keys import event_month
-from seiscat.operators import analytics, catalog as cat_ops
+from seiscat.operators import analytics, fetches
+from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
 from seiscat.operators.cleaning import parse_quality_report as _quality
-from seiscat.schemas import CATALOG_COLUMNS, PARTITION_COLUMN
+from seiscat.plans import loads
+from seiscat.schemas import RAW_FIELDS, RAW_SCHEMA
 from seiscat.session import ensure_utc, new_work_dir
+from seiscat.sources import html_tables, http, snapshots
 from seiscat.sources.catalog_store import CatalogStore
 from seiscat.sources.tables import read_table
 
@@ -189,3 +191,150 @@ def approx_magnitude_quantiles(spark, tables_dir):
 
 def b_value_per_province(spark, tables_dir):
     return analytics.b_value_per_province(_catalog(spark, tables_dir))
+
+
+# -- fetch bookkeeping -------------------------------------------------------
+def _pages(spark, tables_dir):
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "bulletin_pages")
+
+
+def _manifest(spark, tables_dir):
+    return read_table(spark, tables_dir, "archive_manifest")
+
+
+def fetch_outcome_summary(spark, tables_dir):
+    return fetches.fetch_outcome_summary(_pages(spark, tables_dir))
+
+
+def latest_fetch_per_page(spark, tables_dir):
+    return fetches.latest_fetch_per_page(_manifest(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def skip_failed_pages(spark, tables_dir):
+    return fetches.skip_failed_pages(fetches.latest_fetch_per_page(_manifest(spark, tables_dir), _pages(spark, tables_dir)))
+
+
+def last_fetched_period(spark, tables_dir):
+    return fetches.last_fetched_period(skip_failed_pages(spark, tables_dir))
+
+
+def snapshot_name(spark, tables_dir):
+    return fetches.snapshot_names(_pages(spark, tables_dir))
+
+
+def fetch_pages(spark, tables_dir):
+    """Fetch every archive month's URL; unreachable hosts come back as rows."""
+    return http.fetch_pages(_manifest(spark, tables_dir), http.UrllibTransport(timeout=10.0))
+
+
+# -- HTML extraction ----------------------------------------------------------
+def _extracted(spark, tables_dir):
+    return html_tables.extract_tables(_pages(spark, tables_dir))
+
+
+def select_html_table(spark, tables_dir):
+    return html_tables.select_html_table(_extracted(spark, tables_dir))
+
+
+def explode_table_rows(spark, tables_dir):
+    return html_tables.explode_table_rows(_extracted(spark, tables_dir))
+
+
+def strip_cell_text(spark, tables_dir):
+    return html_tables.strip_table_cells(html_tables.explode_table_rows(_extracted(spark, tables_dir)))
+
+
+def project_cells(spark, tables_dir):
+    return html_tables.event_rows(_pages(spark, tables_dir))
+
+
+def page_extract_rejects(spark, tables_dir):
+    """Rejects are written beside the extracted rows and read back."""
+    work = new_work_dir(spark, "extract")
+    parsed_path = f"{work}/parsed"
+    html_tables.extract_tables(_pages(spark, tables_dir)).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    html_tables.event_rows_from_parsed(parsed).write.mode("overwrite").parquet(f"{work}/rows")
+    html_tables.page_extract_rejects(parsed).write.mode("overwrite").parquet(f"{work}/rejects")
+    return spark.read.parquet(f"{work}/rejects")
+
+
+def union_archive_rows(spark, tables_dir):
+    pages = _pages(spark, tables_dir)
+    kept = fetches.skip_failed_pages(fetches.latest_fetch_per_page(_manifest(spark, tables_dir), pages))
+    used = pages.join(kept.select("fetch_id", "page_seq"), ["fetch_id", "page_seq"], "left_semi")
+    rows = html_tables.event_rows(used)
+    return rows.join(kept.select("fetch_id", "page_seq"), "fetch_id").select(
+        "page_seq", "row_seq", *RAW_FIELDS
+    )
+
+
+# -- snapshots ----------------------------------------------------------------
+def _files(spark, tables_dir):
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "snapshot_files").select("path", "modification_time")
+
+
+def list_snapshots(spark, tables_dir):
+    return snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX)
+
+
+def latest_snapshot(spark, tables_dir):
+    return snapshots.latest_snapshot(snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX))
+
+
+def read_snapshot(spark, tables_dir):
+    listing = snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX)
+    return snapshots.read_snapshot_rows(_rows(spark, tables_dir), listing)
+
+
+def write_snapshot(spark, tables_dir):
+    """Write every stored record as one CSV snapshot and read it back."""
+    target = f"{new_work_dir(spark, 'snapshot')}/landing/snapshot_earthquake_data.csv"
+    snapshots.write_snapshot(_rows(spark, tables_dir), target)
+    return snapshots.read_snapshot_csv(spark, target)
+
+
+# -- loads --------------------------------------------------------------------
+def _deployment(spark, tables_dir, name):
+    dep = loads.Deployment(spark, new_work_dir(spark, name))
+    dep.catalog.load_from(_catalog(spark, tables_dir))
+    return dep
+
+
+def scrape_latest_bulletin(spark, tables_dir):
+    dep = loads.Deployment(spark, new_work_dir(spark, "daily"))
+    return loads.read_landed(dep, loads.scrape_latest_bulletin(dep, _pages(spark, tables_dir)))
+
+
+def scrape_archive_months(spark, tables_dir):
+    dep = loads.Deployment(spark, new_work_dir(spark, "backfill"))
+    path = loads.scrape_archive_months(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
+    if path is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return loads.read_landed(dep, path)
+
+
+def transform_latest_snapshot(spark, tables_dir):
+    """Clean the newest landed snapshot into a replaced staging table."""
+    dep = loads.Deployment(spark, new_work_dir(spark, "transform"))
+    raw = read_snapshot(spark, tables_dir)
+    return loads.stage_rows(dep, raw, "latest")
+
+
+def merge_latest_staging(spark, tables_dir):
+    dep = _deployment(spark, tables_dir, "merge")
+    staged = loads.stage_rows(dep, read_snapshot(spark, tables_dir), "latest")
+    loads.merge_staging(dep, staged, "latest")
+    return dep.catalog.read()
+
+
+def daily_load(spark, tables_dir):
+    dep = _deployment(spark, tables_dir, "daily")
+    return loads.daily_load(dep, _pages(spark, tables_dir))
+
+
+def backfill_load(spark, tables_dir):
+    dep = _deployment(spark, tables_dir, "backfill")
+    return loads.backfill_load(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
