@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.functions import cleaning as C
-from seiscat.operators import analytics, fetches
+from seiscat.operators import analytics, fetches, landing
 from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
@@ -338,3 +338,34 @@ def daily_load(spark, tables_dir):
 def backfill_load(spark, tables_dir):
     dep = _deployment(spark, tables_dir, "backfill")
     return loads.backfill_load(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
+
+
+# -- landing-folder reports ---------------------------------------------------
+def _timed_landing(spark, tables_dir):
+    return landing.with_file_times(_clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir))
+
+
+def magnitude_revisions(spark, tables_dir):
+    return landing.magnitude_revisions(_timed_landing(spark, tables_dir))
+
+
+def event_first_seen(spark, tables_dir):
+    return landing.event_first_seen(_timed_landing(spark, tables_dir))
+
+
+def late_arrivals(spark, tables_dir):
+    return landing.late_arrivals(_timed_landing(spark, tables_dir))
+
+
+def staging_key_conflicts(spark, tables_dir):
+    return landing.staging_key_conflicts(dedupe_staging(spark, tables_dir))
+
+
+def snapshot_new_keys(spark, tables_dir):
+    return landing.snapshot_new_keys(
+        _clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir), _catalog(spark, tables_dir), LANDING_PREFIX
+    )
+
+
+def catalog_landing_reconcile(spark, tables_dir):
+    return landing.catalog_landing_reconcile(dedupe_staging(spark, tables_dir), _catalog(spark, tables_dir))
