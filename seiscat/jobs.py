@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.functions import cleaning as C
-from seiscat.operators import analytics, fetches, landing
+from seiscat.operators import analytics, fetches, landing, spatial
 from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
 from seiscat.operators.cleaning import parse_quality_report as _quality
 from seiscat.plans import loads
 from seiscat.schemas import RAW_FIELDS, RAW_SCHEMA
-from seiscat.session import ensure_utc, new_work_dir
+from seiscat.session import ensure_utc, new_work_dir, shared_root
 from seiscat.sources import html_tables, http, snapshots
 from seiscat.sources.catalog_store import CatalogStore
 from seiscat.sources.tables import read_table
@@ -369,3 +369,14 @@ def snapshot_new_keys(spark, tables_dir):
 
 def catalog_landing_reconcile(spark, tables_dir):
     return landing.catalog_landing_reconcile(dedupe_staging(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+# -- spatial ------------------------------------------------------------------
+def event_clusters(spark, tables_dir):
+    shared_root(spark)
+    return spatial.event_clusters(_catalog(spark, tables_dir))
+
+
+def province_from_coordinates(spark, tables_dir):
+    shared_root(spark)
+    return spatial.province_from_coordinates(_catalog(spark, tables_dir))
