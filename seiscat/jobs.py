@@ -22,14 +22,14 @@ from seiscat.schemas import RAW_FIELDS, RAW_SCHEMA
 from seiscat.session import ensure_utc, new_work_dir, shared_root
 from seiscat.sources import html_tables, http, snapshots
 from seiscat.sources.catalog_store import CatalogStore
-from seiscat.sources.tables import read_table
+from seiscat.sources.tables import read_table, spread_for_cpu
 
 LANDING_PREFIX = "landing/"
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "snapshot_rows")
+    return spread_for_cpu(read_table(spark, tables_dir, "snapshot_rows"))
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +38,11 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed records of the live landing folder (not sibling folders)."""
-    return _rows(spark, tables_dir).filter(F.col("path").startswith(LANDING_PREFIX))
+    """Landed records of the live landing folder (not sibling folders); the
+    prefix filter is pushed to the Parquet scan."""
+    ensure_utc(spark)
+    rows = read_table(spark, tables_dir, "snapshot_rows").filter(F.col("path").startswith(LANDING_PREFIX))
+    return spread_for_cpu(rows)
 
 
 # -- per-field cleaning ----------------------------------------------------
