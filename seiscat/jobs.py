@@ -22,14 +22,14 @@ from seiscat.schemas import RAW_FIELDS, RAW_SCHEMA
 from seiscat.session import ensure_utc, new_work_dir, shared_root
 from seiscat.sources import html_tables, http, snapshots
 from seiscat.sources.catalog_store import CatalogStore
-from seiscat.sources.tables import read_table, spread_for_cpu
+from seiscat.sources.tables import read_table
 
 LANDING_PREFIX = "landing/"
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return spread_for_cpu(read_table(spark, tables_dir, "snapshot_rows"))
+    return read_table(spark, tables_dir, "snapshot_rows")
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +41,7 @@ def landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records of the live landing folder (not sibling folders); the
     prefix filter is pushed to the Parquet scan."""
     ensure_utc(spark)
-    rows = read_table(spark, tables_dir, "snapshot_rows").filter(F.col("path").startswith(LANDING_PREFIX))
-    return spread_for_cpu(rows)
+    return read_table(spark, tables_dir, "snapshot_rows").filter(F.col("path").startswith(LANDING_PREFIX))
 
 
 # -- per-field cleaning ----------------------------------------------------
@@ -51,9 +50,8 @@ def expand_month_names(spark, tables_dir):
 
 
 def parse_event_time(spark, tables_dir):
-    return _rows(spark, tables_dir).select(
-        "path", "line_no", C.parse_event_time(C.expand_month_names("datetime")).alias("event_time")
-    )
+    expanded = _rows(spark, tables_dir).select("path", "line_no", C.expand_month_names("datetime").alias("_text"))
+    return expanded.select("path", "line_no", C.parse_event_time("_text").alias("event_time"))
 
 
 def cast_coordinates(spark, tables_dir):

@@ -97,10 +97,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
 def new_keys_for_catalog(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     """Batch records (already one per key) whose key the catalog lacks, conformed.
 
-    Only the catalog's key columns are read for the anti-join.
+    Only the catalog's key columns are read for the anti-join. They are made
+    distinct first: the aggregate combines copies map-side, so an event stored
+    many times cannot skew the join's build side (adaptive execution splits
+    skewed probe partitions but not the build side of an anti-join).
     """
     b = batch_match_key(batch)
-    c = catalog_match_key(catalog.select(*CATALOG_KEY)).select(*MATCH_KEY).dropDuplicates(MATCH_KEY)
+    c = catalog_match_key(catalog.select(*CATALOG_KEY)).select(*MATCH_KEY).distinct()
     fresh = b.join(c, _null_safe_on(b, c, MATCH_KEY), "left_anti").drop(*MATCH_KEY)
     return conform_to_catalog(fresh, keep=[])
 

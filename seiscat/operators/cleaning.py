@@ -40,8 +40,13 @@ def clean_bulletin(raw: DataFrame, fixes=None, keep: list[str] | None = None) ->
     """
     if keep is None:
         keep = [c for c in ("path", "line_no") if c in raw.columns]
+    # The expanded time text feeds both the shape check and the parser; as its
+    # own column it is computed once (Spark does not merge projections that
+    # would repeat a non-trivial expression).
+    staged = raw.select(*keep, *RAW_FIELDS, C.expand_month_names("datetime").alias("_time_text"))
     exprs = cleaned_columns(fixes=fixes)
-    return raw.select(*keep, *[e.alias(name) for name, e in exprs.items()])
+    exprs["datetime"] = C.parse_event_time(F.col("_time_text"))
+    return staged.select(*keep, *[e.alias(name) for name, e in exprs.items()])
 
 
 def _failed(name: str, cleaned) -> "F.Column":

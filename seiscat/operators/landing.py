@@ -121,7 +121,7 @@ def snapshot_new_keys(clean: DataFrame, files: DataFrame, catalog: DataFrame, fo
         F.sum("_n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_keys")
     )
     first = per_key_snapshot.groupBy(*MATCH_KEY).agg(F.min(F.struct("modification_time", "snapshot")).alias("_first"))
-    cat = _catalog_keys(catalog)
+    cat = catalog_match_key(catalog).select(*MATCH_KEY)
     cond = [first[c].eqNullSafe(cat[c]) for c in MATCH_KEY]
     new = (
         first.join(cat, cond, "left_anti")

@@ -26,31 +26,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A named input table from the folder."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy row work.
-
-    A scan gets one task per file split; a table stored as a few large row
-    groups yields fewer tasks than cores, and per-row cleaning (regular
-    expressions, time parsing) then runs on one core. Only in that case are
-    rows redistributed round-robin; a large table already has more splits
-    than cores and is left alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-class Tables:
-    """Lazy accessors for the bulletin tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
