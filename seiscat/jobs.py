@@ -141,6 +141,13 @@ def repartition_catalog_by_month(spark, tables_dir):
     return store.read()
 
 
+def repair_location_points(spark, tables_dir):
+    """Rebuild every point of a month-partitioned catalog copy; read it back."""
+    store = CatalogStore(spark, f"{new_work_dir(spark, 'catalog')}/catalog").load_from(_catalog(spark, tables_dir))
+    store.rewrite(cat_ops.repair_location_points(store.read()), "points")
+    return store.read()
+
+
 def catalog_dedupe_repair(spark, tables_dir):
     """Rewrite a month-partitioned catalog with one row per key; read it back."""
     store = CatalogStore(spark, f"{new_work_dir(spark, 'catalog')}/catalog").load_from(_catalog(spark, tables_dir))

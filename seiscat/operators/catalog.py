@@ -207,3 +207,17 @@ def catalog_dedupe_repair(catalog: DataFrame) -> DataFrame:
             F.col("_keep.location_point").alias("location_point"),
         )
     )
+
+
+def repair_location_points(catalog: DataFrame) -> DataFrame:
+    """The catalog with every point rebuilt from its coordinates.
+
+    Older rows may lack the point although both coordinates are present, or
+    carry one that disagrees with them. Coordinates are written with two
+    decimals, as merged rows have them; a row without both coordinates (or
+    with one beyond five digits) gets no point.
+    """
+    lat = F.round("latitude", 2).try_cast("decimal(5,2)")
+    lon = F.round("longitude", 2).try_cast("decimal(5,2)")
+    point = location_point(lon, lat)
+    return with_event_month(catalog.withColumn("location_point", point))

@@ -146,3 +146,10 @@ inserted AS (SELECT {CONFORMED} FROM partial b WHERE {BATCH_NOT_IN_CATALOG})
 SELECT * FROM kept
 UNION ALL SELECT * FROM replaced
 UNION ALL SELECT * FROM inserted"""
+
+REPAIR_LOCATION_POINTS_SQL = f"""
+SELECT date_time {UTC} AS date_time, latitude, longitude, depth, magnitude, relative_location, province, id,
+       'POINT(' || CAST(TRY_CAST(round(longitude, 2) AS DECIMAL(5,2)) AS VARCHAR) || ' '
+           || CAST(TRY_CAST(round(latitude, 2) AS DECIMAL(5,2)) AS VARCHAR) || ')' AS location_point,
+       {month_of(f'date_time {UTC}')} AS event_month
+FROM catalog_events"""

@@ -15,12 +15,13 @@ edges are checkpointed to the shared checkpoint folder to cut lineage.
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seiscat.functions.geo import cell_index, haversine_km, unit_xyz
+from seiscat.functions.geo import EARTH_RADIUS_KM, cell_index, haversine_km, unit_xyz
 
 LINK_KM = 20.0
 LINK_HOURS = 48
@@ -43,50 +44,134 @@ def _neighbour_offsets(extra: list[tuple] | None = None) -> "F.Column":
 
 
 # -- event clusters ------------------------------------------------------------------
-def link_pairs(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LINK_HOURS) -> DataFrame:
-    """Pairs (a, b) of point ids within ``link_km`` and ``link_hours``, each
-    pair once, the earlier (time, id) first.
+# Side of the fine cells: a cube of this side has a diagonal below the link
+# distance, so any two events in one cell and one time bucket are linked.
+_NODE_SHRINK = 0.995
 
-    Cells are ``link_km`` cubes and ``link_hours`` time buckets; a point
-    probes the 27 cells around it in its own and the next time bucket, so a
-    linked pair always meets exactly once in the probe of its earlier point.
+
+def _arc_km(chord):
+    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(chord / F.lit(2.0 * EARTH_RADIUS_KM), F.lit(1.0)))
+
+
+def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LINK_HOURS):
+    """Collapse events into nodes and return ``(members, edges)``.
+
+    A node is a fine cell (cube side ``link_km / sqrt(3)``, a little less) in
+    one ``link_hours`` time bucket: all its events are pairwise linked. Two
+    nodes are linked when some pair of their events is. Each node probes the
+    cells within reach in its own and the next time bucket (a half-space, so
+    each pair of nodes meets once), skipping cells its bounding box cannot
+    reach. Pairs are then decided from bounding boxes where that is exact:
+
+    - boxes farther apart than ``link_km``, or times farther apart than
+      ``link_hours``: not linked;
+    - boxes entirely within ``link_km``: linked exactly when the closest
+      times are (the later node's first event and the earlier node's last);
+    - all other pairs compare the two nodes' sites (distinct coordinates with
+      their first and last time), which is exact because a node spans less
+      than ``link_hours``.
+
+    Many events at one place therefore never meet pairwise: they share a node,
+    sit in nodes decided by their boxes, or collapse into one site.
     """
+    side = link_km / math.sqrt(3.0) * _NODE_SHRINK
     bucket_us = link_hours * 3600 * 1_000_000
-    pts = _with_cells(points, "lat", "lon", link_km).withColumn(
-        "_ct", F.floor(F.col("t_us") / F.lit(bucket_us)).cast("long")
+    reach = int(math.ceil(link_km / side))
+    x, y, z = unit_xyz("lat", "lon")
+    pts = points.withColumns({"_x": x, "_y": y, "_z": z}).withColumns(
+        {
+            "_cx": F.floor(F.col("_x") / side).cast("long"),
+            "_cy": F.floor(F.col("_y") / side).cast("long"),
+            "_cz": F.floor(F.col("_z") / side).cast("long"),
+            "_ct": F.floor(F.col("t_us") / F.lit(bucket_us)).cast("long"),
+        }
+    )
+    cell = ["_cx", "_cy", "_cz", "_ct"]
+    nodes = pts.groupBy(*cell).agg(
+        F.min("id").alias("_node"),
+        *[F.min(c).alias(c + "_lo") for c in ("_x", "_y", "_z")],
+        *[F.max(c).alias(c + "_hi") for c in ("_x", "_y", "_z")],
+        F.min("t_us").alias("_t_lo"),
+        F.max("t_us").alias("_t_hi"),
     )
-    offsets = []
-    for dt in (0, 1):
-        for a, b, c in _NEIGHBOURS:
-            offsets.append(F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), F.lit(dt).alias("dt")))
-    probes = pts.select(
-        F.col("id").alias("a_id"),
-        F.col("t_us").alias("a_t"),
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        "_cx",
-        "_cy",
-        "_cz",
-        "_ct",
-        F.explode(F.array(*offsets)).alias("_o"),
-    ).select(
-        "a_id",
-        "a_t",
-        "a_lat",
-        "a_lon",
-        (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-        (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-        (F.col("_cz") + F.col("_o.dz")).alias("_cz"),
-        (F.col("_ct") + F.col("_o.dt")).alias("_ct"),
+    members = pts.join(nodes.select(*cell, F.col("_node").alias("node")), cell).select("id", "node", "t_us", "lat", "lon")
+
+    offsets = [
+        (dt, dx, dy, dz)
+        for dt in (0, 1)
+        for dx in range(-reach, reach + 1)
+        for dy in range(-reach, reach + 1)
+        for dz in range(-reach, reach + 1)
+        if (dt, dx, dy, dz) > (0, 0, 0, 0)
+    ]
+    off = F.explode(
+        F.array(*[F.struct(F.lit(a).alias("dt"), F.lit(b).alias("dx"), F.lit(c).alias("dy"), F.lit(d).alias("dz")) for a, b, c, d in offsets])
+    )
+    probes = nodes.select(*[F.col(c).alias("a" + c) for c in nodes.columns], off.alias("_o"))
+
+    def gap(lo, hi, cell_col, d):
+        # Distance along one axis from the node's box to the target cell.
+        c_lo = (F.col(cell_col) + F.col(d)) * F.lit(side)
+        c_hi = c_lo + F.lit(side)
+        return F.greatest(F.lit(0.0), c_lo - F.col(hi), F.col(lo) - c_hi)
+
+    reachable = (
+        F.pow(gap("a_x_lo", "a_x_hi", "a_cx", "_o.dx"), 2)
+        + F.pow(gap("a_y_lo", "a_y_hi", "a_cy", "_o.dy"), 2)
+        + F.pow(gap("a_z_lo", "a_z_hi", "a_cz", "_o.dz"), 2)
+    ) <= F.lit(link_km * link_km)
+    probes = probes.filter(reachable).select(
+        "*",
+        (F.col("a_cx") + F.col("_o.dx")).alias("_cx"),
+        (F.col("a_cy") + F.col("_o.dy")).alias("_cy"),
+        (F.col("a_cz") + F.col("_o.dz")).alias("_cz"),
+        (F.col("a_ct") + F.col("_o.dt")).alias("_ct"),
+    )
+    pairs = probes.join(nodes.select(*cell, *[F.col(c).alias("b" + c) for c in nodes.columns if c not in cell]), cell)
+
+    def axis(a_lo, a_hi, b_lo, b_hi):
+        near = F.greatest(F.lit(0.0), F.col(b_lo) - F.col(a_hi), F.col(a_lo) - F.col(b_hi))
+        far = F.greatest(F.col(a_hi) - F.col(b_lo), F.col(b_hi) - F.col(a_lo))
+        return near, far
+
+    ax = [axis(f"a_{c}_lo", f"a_{c}_hi", f"b_{c}_lo", f"b_{c}_hi") for c in ("x", "y", "z")]
+    chord_near = F.sqrt(sum(F.pow(n, 2) for n, _ in ax))
+    chord_far = F.sqrt(sum(F.pow(f, 2) for _, f in ax))
+    # Time order follows the buckets: the probe's bucket is never later.
+    t_near = F.greatest(F.lit(0), F.col("b_t_lo") - F.col("a_t_hi"), F.col("a_t_lo") - F.col("b_t_hi"))
+    t_far = F.greatest(F.col("b_t_hi") - F.col("a_t_lo"), F.col("a_t_hi") - F.col("b_t_lo"))
+    limit_km, limit_us = F.lit(link_km), F.lit(bucket_us)
+    decided = pairs.select(
+        F.col("a_node").alias("src"),
+        F.col("b_node").alias("dst"),
+        F.when((chord_near > limit_km) | (t_near > limit_us), F.lit("no"))
+        .when(_arc_km(chord_far) <= limit_km, F.when(t_near <= limit_us, F.lit("yes")).otherwise(F.lit("no")))
+        .otherwise(F.lit("check"))
+        .alias("_v"),
     )
-    targets = pts.select(
-        F.col("id").alias("b_id"), F.col("t_us").alias("b_t"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_cx", "_cy", "_cz", "_ct"
+    sure = decided.filter(F.col("_v") == "yes").select("src", "dst")
+    check = decided.filter(F.col("_v") == "check").select("src", "dst").distinct()
+    # Undecided pairs compare sites, not events: a site is one coordinate of a
+    # node with its first and last time. A node spans less than the time
+    # limit, so two sites hold a linked pair of events exactly when they are
+    # close enough and their time intervals are at most the limit apart. The
+    # number of sites per node is bounded by the node's area, not by how many
+    # events happened there.
+    sites = members.groupBy("node", "lat", "lon").agg(F.min("t_us").alias("t_lo"), F.max("t_us").alias("t_hi"))
+    a = sites.select(F.col("node").alias("src"), *[F.col(c).alias("a_" + c) for c in ("lat", "lon", "t_lo", "t_hi")])
+    b = sites.select(F.col("node").alias("dst"), *[F.col(c).alias("b_" + c) for c in ("lat", "lon", "t_lo", "t_hi")])
+    site_gap = F.greatest(F.lit(0), F.col("b_t_lo") - F.col("a_t_hi"), F.col("a_t_lo") - F.col("b_t_hi"))
+    checked = (
+        check.join(a, "src")
+        .join(b, "dst")
+        .filter((site_gap <= limit_us) & (haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= limit_km))
+        .select("src", "dst")
+        .distinct()
     )
-    joined = probes.join(targets, ["_cx", "_cy", "_cz", "_ct"])
-    earlier = (F.col("a_t") < F.col("b_t")) | ((F.col("a_t") == F.col("b_t")) & (F.col("a_id") < F.col("b_id")))
-    close_in_time = (F.col("b_t") - F.col("a_t")) <= F.lit(bucket_us)
-    near = haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= F.lit(link_km)
-    return joined.filter(earlier & close_in_time & near).select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
+    edges = sure.unionByName(checked).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).filter(F.col("src") != F.col("dst"))
+    return members.select("id", "node"), edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -108,8 +193,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """``(node, root)`` for every node on an edge; root is the component's
-    smallest node. ``edges`` hold ``src < dst``."""
+    """``(comp_node, root)`` for every node on an edge; root is the
+    component's smallest node. ``edges`` hold ``src < dst``."""
     e = edges.select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
@@ -121,8 +206,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    roots = e.select(F.col("src").alias("node"), F.col("src").alias("root")).distinct()
-    return e.select(F.col("dst").alias("node"), F.col("src").alias("root")).unionByName(roots)
+    roots = e.select(F.col("src").alias("comp_node"), F.col("src").alias("root")).distinct()
+    return e.select(F.col("dst").alias("comp_node"), F.col("src").alias("root")).unionByName(roots)
 
 
 def event_clusters(catalog: DataFrame, link_km: float = LINK_KM, link_hours: int = LINK_HOURS) -> DataFrame:
@@ -131,9 +216,12 @@ def event_clusters(catalog: DataFrame, link_km: float = LINK_KM, link_hours: int
     points = catalog.filter(
         F.col("date_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select("id", F.unix_micros("date_time").alias("t_us"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    comps = connected_components(link_pairs(points, link_km, link_hours))
-    labelled = points.select("id").join(comps, F.col("id") == F.col("node"), "left").select(
-        "id", F.coalesce("root", "id").alias("cluster_id")
+    members, edges = link_nodes(points, link_km, link_hours)
+    comps = connected_components(edges)
+    # A node's id is its smallest event id, so a component's smallest node is
+    # its smallest event.
+    labelled = members.join(comps, F.col("node") == F.col("comp_node"), "left").select(
+        "id", F.coalesce("root", "node").alias("cluster_id")
     )
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")

@@ -31,7 +31,7 @@ from seiscat.operators.fetches import (
 )
 from seiscat.schemas import RAW_FIELDS
 from seiscat.session import ensure_utc
-from seiscat.sources.catalog_store import CatalogStore
+from seiscat.sources.catalog_store import CatalogStore, overwrite_staging
 from seiscat.sources.html_tables import (
     extract_tables,
     page_extract_rejects,
@@ -159,7 +159,7 @@ def stage_snapshot(dep: Deployment, snapshot_path: str, run_id: str) -> DataFram
 def stage_rows(dep: Deployment, raw: DataFrame, run_id: str) -> DataFrame:
     """Clean raw records and overwrite the run's staging table; read it back."""
     path = dep.staging(run_id)
-    clean_bulletin(raw).write.mode("overwrite").parquet(path)
+    overwrite_staging(clean_bulletin(raw), path)
     return dep.spark.read.parquet(path)
 
 

@@ -27,6 +27,23 @@ from seiscat.operators.catalog import (
 from seiscat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, PARTITION_COLUMN
 from seiscat.session import path_exists
 
+
+def overwrite_staging(df: DataFrame, target: str, format: str = "parquet", options: dict | None = None) -> None:
+    """Create or wholly replace a staging table at ``target`` in any format."""
+    df.write.format(format).options(**(options or {})).mode("overwrite").save(target)
+
+
+def declare_catalog_table(spark: SparkSession, database: str, table: str, location: str) -> str:
+    """Register the month-partitioned catalog in the session catalog (no rows
+    are written; an existing declaration is kept). Returns the table name."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
+        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
+    )
+    return f"{database}.{table}"
+
 # Upper bound on distinct month values a batch may carry before the partition
 # filter is dropped in favour of a full scan (12 months x 1,000 years).
 MAX_FILTER_MONTHS = 12_000

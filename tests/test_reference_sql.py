@@ -31,6 +31,7 @@ CASES = {
     "merge_catalog_update": (jobs.merge_catalog_update, catalog_sql.MERGE_CATALOG_UPDATE_SQL),
     "catalog_duplicate_keys": (jobs.catalog_duplicate_keys, catalog_sql.CATALOG_DUPLICATE_KEYS_SQL),
     "catalog_dedupe_repair": (jobs.catalog_dedupe_repair, catalog_sql.CATALOG_DEDUPE_REPAIR_SQL),
+    "repair_location_points": (jobs.repair_location_points, catalog_sql.REPAIR_LOCATION_POINTS_SQL),
     "repartition_catalog_by_month": (jobs.repartition_catalog_by_month, catalog_sql.REPARTITION_CATALOG_BY_MONTH_SQL),
     "monthly_province_counts": (jobs.monthly_province_counts, analytics_sql.MONTHLY_PROVINCE_COUNTS_SQL),
     "magnitude_frequency": (jobs.magnitude_frequency, analytics_sql.MAGNITUDE_FREQUENCY_SQL),

@@ -124,3 +124,56 @@ def test_quantile_estimates_meet_the_rank_bound(spark, mid_dir):
             assert v in set(mags.tolist())
             assert (mags <= v).sum() >= (q - 0.01) * n
             assert (mags < v).sum() <= (q + 0.01) * n
+
+
+def hot_spot_catalog(seed: int):
+    """Made-up catalog where one place holds most events: 3,000 events at one
+    coordinate over ten days, a ring of events 10-30 km around it, and a few
+    far away."""
+    rng = random.Random(seed)
+    t0 = dt.datetime(2024, 6, 1)
+    rows = []
+    for i in range(3000):
+        when = t0 + dt.timedelta(minutes=rng.randrange(0, 10 * 24 * 60))
+        rows.append((when, 12.0, 122.0, 5, 1.5, "hot", "H", 10_000 + i, None))
+    for i in range(200):
+        ang = rng.random() * 2 * math.pi
+        dist_deg = (10 + rng.random() * 20) / 111.2
+        when = t0 + dt.timedelta(hours=rng.randrange(-48, 14 * 24))
+        rows.append((when, round(12.0 + dist_deg * math.sin(ang), 2), round(122.0 + dist_deg * math.cos(ang), 2), 5, 1.5, "ring", "R", 20_000 + i, None))
+    for i in range(50):
+        when = t0 + dt.timedelta(hours=rng.randrange(0, 30 * 24))
+        rows.append((when, round(rng.uniform(5, 20), 2), round(rng.uniform(116, 127), 2), 5, 1.5, "far", "F", 30_000 + i, None))
+    return rows
+
+
+def brute_clusters_fast(rows):
+    pts = [r for r in rows if r[0] is not None and r[1] is not None and r[2] is not None]
+    lat = np.array([p[1] for p in pts])
+    lon = np.array([p[2] for p in pts])
+    t = np.array([p[0].timestamp() for p in pts])
+    n = len(pts)
+    parent = list(range(n))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(n):
+        near = np.flatnonzero((haversine(lat[i], lon[i], lat, lon) <= 20.0) & (np.abs(t - t[i]) <= 48 * 3600))
+        for j in near:
+            ri, rj = find(i), find(int(j))
+            if ri != rj:
+                parent[ri] = rj
+    df = pd.DataFrame({"id": [p[7] for p in pts], "root": [find(i) for i in range(n)]})
+    df["cluster_id"] = df.groupby("root").id.transform("min")
+    df["cluster_size"] = df.groupby("root").id.transform("size")
+    return {r.id: (r.cluster_id, r.cluster_size) for r in df.itertuples()}
+
+
+def test_event_clusters_with_a_hot_spot(spark):
+    rows = hot_spot_catalog(seed=3)
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in event_clusters(spark.createDataFrame(rows, CATALOG_DDL)).collect()}
+    assert got == brute_clusters_fast(rows)
