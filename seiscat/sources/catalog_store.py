@@ -103,12 +103,24 @@ class CatalogStore:
         return None if len(months) > MAX_FILTER_MONTHS else months
 
     # -- merging ----------------------------------------------------------
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result once and continue from the written
+        copy: later steps neither recompute it nor see it change on replay."""
+        path = f"{self.staging_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @staticmethod
+    def _months_of(clean: DataFrame) -> DataFrame:
+        return clean.select(F.coalesce(F.date_format("datetime", "yyyy-MM"), F.lit("unknown")).alias(PARTITION_COLUMN))
+
     def merge_keep(self, batch: DataFrame, batch_id: str) -> int:
         """Append batch keys (one row per six-field key) the catalog lacks.
 
         Returns the number of rows inserted.
         """
-        months = self.batch_months(batch.select(F.coalesce(F.date_format("datetime", "yyyy-MM"), F.lit("unknown")).alias(PARTITION_COLUMN)))
+        batch = self._stage(batch, f"batch-{batch_id}")
+        months = self.batch_months(self._months_of(batch))
         if months == []:
             return 0
         current = self.read_months(months)
@@ -123,7 +135,8 @@ class CatalogStore:
 
     def merge_update(self, clean_with_time: DataFrame, batch_id: str) -> None:
         """Rewrite the batch's months with revised rows replacing matched ones."""
-        months = self.batch_months(clean_with_time.select(F.coalesce(F.date_format("datetime", "yyyy-MM"), F.lit("unknown")).alias(PARTITION_COLUMN)))
+        clean_with_time = self._stage(clean_with_time, f"batch-{batch_id}")
+        months = self.batch_months(self._months_of(clean_with_time))
         if months == []:
             return
         current = self.read_months(months)
