@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.functions import cleaning as C
+from seiscat.functions.keys import location_point as point_of
 from seiscat.operators import analytics, fetches, landing, spatial
 from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
@@ -46,47 +47,56 @@ def landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- per-field cleaning ----------------------------------------------------
 def expand_month_names(spark, tables_dir):
+    """Raw time text with whole-word month abbreviations expanded, per stored record."""
     return _rows(spark, tables_dir).select("path", "line_no", C.expand_month_names("datetime").alias("datetime_text"))
 
 
 def parse_event_time(spark, tables_dir):
+    """Each record's time text parsed as a UTC timestamp (NULL unless a valid 12-hour time)."""
     expanded = _rows(spark, tables_dir).select("path", "line_no", C.expand_month_names("datetime").alias("_text"))
     return expanded.select("path", "line_no", C.parse_event_time("_text").alias("event_time"))
 
 
 def cast_coordinates(spark, tables_dir):
+    """Latitude and longitude text as decimal(5,2), NULL for junk or overflow."""
     return _rows(spark, tables_dir).select(
         "path", "line_no", C.cast_coordinate("latitude").alias("latitude"), C.cast_coordinate("longitude").alias("longitude")
     )
 
 
 def cast_magnitude(spark, tables_dir):
+    """Magnitude text as decimal(3,1), NULL for junk or overflow."""
     return _rows(spark, tables_dir).select("path", "line_no", C.cast_magnitude("magnitude").alias("magnitude"))
 
 
 def guard_depth(spark, tables_dir):
+    """Depth text as an int when it is all digits, else NULL."""
     return _rows(spark, tables_dir).select("path", "line_no", C.guard_depth("depth_km").alias("depth_km"))
 
 
 def delete_control_chars(spark, tables_dir):
+    """Location text without CR, LF and tab."""
     return _rows(spark, tables_dir).select(
         "path", "line_no", C.delete_control_chars("relative_location").alias("relative_location")
     )
 
 
 def collapse_spaces(spark, tables_dir):
+    """Location text with control characters deleted and space runs collapsed."""
     return _rows(spark, tables_dir).select(
         "path", "line_no", C.clean_location("relative_location").alias("relative_location")
     )
 
 
 def extract_province(spark, tables_dir):
+    """The first parenthesised text of the cleaned location."""
     return _rows(spark, tables_dir).select(
         "path", "line_no", C.extract_province(C.clean_location("relative_location")).alias("province")
     )
 
 
 def correct_province(spark, tables_dir):
+    """The extracted province with the known wrong capture patched."""
     return _rows(spark, tables_dir).select(
         "path",
         "line_no",
@@ -95,10 +105,12 @@ def correct_province(spark, tables_dir):
 
 
 def clean_bulletin(spark, tables_dir):
+    """Every stored record typed and cleaned, with its province; no row dropped."""
     return _clean(_rows(spark, tables_dir))
 
 
 def parse_quality_report(spark, tables_dir):
+    """Per landed file: records, unconvertible values, empty records, rows without a province."""
     return _quality(_rows(spark, tables_dir))
 
 
@@ -112,26 +124,29 @@ def bad_value_quarantine(spark, tables_dir):
 
 # -- keys, ids and catalog shape -------------------------------------------
 def event_id(spark, tables_dir):
+    """Key text and 60-bit id of every cleaned record."""
     clean = _clean(_rows(spark, tables_dir))
     return cat_ops.with_key_text(clean).select("path", "line_no", "key_text", "id")
 
 
 def location_point(spark, tables_dir):
-    from seiscat.functions.keys import location_point as point
-
+    """WKT point of every cleaned record, NULL without both coordinates."""
     clean = _clean(_rows(spark, tables_dir))
-    return clean.select("path", "line_no", point("longitude", "latitude").alias("location_point"))
+    return clean.select("path", "line_no", point_of("longitude", "latitude").alias("location_point"))
 
 
 def conform_to_catalog(spark, tables_dir):
+    """Cleaned records in catalog shape with id, point and month partition."""
     return cat_ops.conform_to_catalog(_clean(_rows(spark, tables_dir)))
 
 
 def dedupe_staging(spark, tables_dir):
+    """One cleaned landing record per six-field key."""
     return cat_ops.dedupe_staging(_clean(landing_rows(spark, tables_dir)))
 
 
 def catalog_duplicate_keys(spark, tables_dir):
+    """Keys stored more than once in the catalog, with their ids."""
     return cat_ops.catalog_duplicate_keys(_catalog(spark, tables_dir))
 
 
@@ -174,30 +189,37 @@ def merge_catalog_update(spark, tables_dir):
 
 # -- catalog reports ---------------------------------------------------------
 def monthly_province_counts(spark, tables_dir):
+    """Catalog rows, distinct events and largest magnitude per month and province."""
     return analytics.monthly_province_counts(_catalog(spark, tables_dir))
 
 
 def magnitude_frequency(spark, tables_dir):
+    """Events per 0.1 magnitude bin and at or above it, per year."""
     return analytics.magnitude_frequency(_catalog(spark, tables_dir))
 
 
 def largest_events_per_province(spark, tables_dir):
+    """The three largest events of each province."""
     return analytics.largest_events_per_province(_catalog(spark, tables_dir))
 
 
 def rolling_7day_activity(spark, tables_dir):
+    """Daily events per province with a trailing seven-day total."""
     return analytics.rolling_7day_activity(_catalog(spark, tables_dir))
 
 
 def approx_distinct_events_per_month(spark, tables_dir):
+    """HyperLogLog estimate of distinct events per month (within 5%)."""
     return analytics.approx_distinct_events_per_month(_catalog(spark, tables_dir))
 
 
 def approx_magnitude_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile magnitude per province."""
     return analytics.approx_magnitude_quantiles(_catalog(spark, tables_dir))
 
 
 def b_value_per_province(spark, tables_dir):
+    """Maximum-likelihood Gutenberg-Richter b-value per province above Mc 2.0."""
     return analytics.b_value_per_province(_catalog(spark, tables_dir))
 
 
@@ -212,22 +234,27 @@ def _manifest(spark, tables_dir):
 
 
 def fetch_outcome_summary(spark, tables_dir):
+    """Per URL: attempts, successes, HTTP and connection failures, latest outcome."""
     return fetches.fetch_outcome_summary(_pages(spark, tables_dir))
 
 
 def latest_fetch_per_page(spark, tables_dir):
+    """Each archive month's newest fetch attempt and whether it succeeded."""
     return fetches.latest_fetch_per_page(_manifest(spark, tables_dir), _pages(spark, tables_dir))
 
 
 def skip_failed_pages(spark, tables_dir):
+    """Archive months whose newest fetch succeeded."""
     return fetches.skip_failed_pages(fetches.latest_fetch_per_page(_manifest(spark, tables_dir), _pages(spark, tables_dir)))
 
 
 def last_fetched_period(spark, tables_dir):
+    """The last successfully fetched archive month in list order."""
     return fetches.last_fetched_period(skip_failed_pages(spark, tables_dir))
 
 
 def snapshot_name(spark, tables_dir):
+    """The snapshot file name each fetch lands as."""
     return fetches.snapshot_names(_pages(spark, tables_dir))
 
 
@@ -242,18 +269,22 @@ def _extracted(spark, tables_dir):
 
 
 def select_html_table(spark, tables_dir):
+    """Per fetched page: whether the event table exists and its row count."""
     return html_tables.select_html_table(_extracted(spark, tables_dir))
 
 
 def explode_table_rows(spark, tables_dir):
+    """Event-table rows after the title and header, with raw cell texts."""
     return html_tables.explode_table_rows(_extracted(spark, tables_dir))
 
 
 def strip_cell_text(spark, tables_dir):
+    """Event-table rows with every cell stripped of Unicode white space."""
     return html_tables.strip_table_cells(html_tables.explode_table_rows(_extracted(spark, tables_dir)))
 
 
 def project_cells(spark, tables_dir):
+    """The six named raw fields of every event row with enough cells."""
     return html_tables.event_rows(_pages(spark, tables_dir))
 
 
@@ -269,6 +300,7 @@ def page_extract_rejects(spark, tables_dir):
 
 
 def union_archive_rows(spark, tables_dir):
+    """Event rows of every successfully fetched archive month, repeats kept."""
     pages = _pages(spark, tables_dir)
     kept = fetches.skip_failed_pages(fetches.latest_fetch_per_page(_manifest(spark, tables_dir), pages))
     used = pages.join(kept.select("fetch_id", "page_seq"), ["fetch_id", "page_seq"], "left_semi")
@@ -285,14 +317,17 @@ def _files(spark, tables_dir):
 
 
 def list_snapshots(spark, tables_dir):
+    """Data files of the landing folder with their update times."""
     return snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX)
 
 
 def latest_snapshot(spark, tables_dir):
+    """The newest snapshot by update time (a folder counts as one)."""
     return snapshots.latest_snapshot(snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX))
 
 
 def read_snapshot(spark, tables_dir):
+    """Stored records of the newest snapshot as six text fields."""
     listing = snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX)
     return snapshots.read_snapshot_rows(_rows(spark, tables_dir), listing)
 
@@ -312,11 +347,13 @@ def _deployment(spark, tables_dir, name):
 
 
 def scrape_latest_bulletin(spark, tables_dir):
+    """Land the newest latest-bulletin page as a snapshot and read it back."""
     dep = loads.Deployment(spark, new_work_dir(spark, "daily"))
     return loads.read_landed(dep, loads.scrape_latest_bulletin(dep, _pages(spark, tables_dir)))
 
 
 def scrape_archive_months(spark, tables_dir):
+    """Land every fetched archive month as one snapshot and read it back."""
     dep = loads.Deployment(spark, new_work_dir(spark, "backfill"))
     path = loads.scrape_archive_months(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
     if path is None:
@@ -332,6 +369,7 @@ def transform_latest_snapshot(spark, tables_dir):
 
 
 def merge_latest_staging(spark, tables_dir):
+    """Stage the newest snapshot and merge its unseen keys into a catalog copy."""
     dep = _deployment(spark, tables_dir, "merge")
     staged = loads.stage_rows(dep, read_snapshot(spark, tables_dir), "latest")
     loads.merge_staging(dep, staged, "latest")
@@ -339,11 +377,13 @@ def merge_latest_staging(spark, tables_dir):
 
 
 def daily_load(spark, tables_dir):
+    """Newest bulletin page to snapshot, staging and a catalog copy in one run."""
     dep = _deployment(spark, tables_dir, "daily")
     return loads.daily_load(dep, _pages(spark, tables_dir))
 
 
 def backfill_load(spark, tables_dir):
+    """Every archive month to one snapshot, staging and a catalog copy."""
     dep = _deployment(spark, tables_dir, "backfill")
     return loads.backfill_load(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
 
@@ -354,37 +394,45 @@ def _timed_landing(spark, tables_dir):
 
 
 def magnitude_revisions(spark, tables_dir):
+    """Landed events published with several magnitudes: first and last values."""
     return landing.magnitude_revisions(_timed_landing(spark, tables_dir))
 
 
 def event_first_seen(spark, tables_dir):
+    """Per landed event: first sighting, snapshots holding it, delay after the event."""
     return landing.event_first_seen(_timed_landing(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir):
+    """Landed records written more than seven days after their event."""
     return landing.late_arrivals(_timed_landing(spark, tables_dir))
 
 
 def staging_key_conflicts(spark, tables_dir):
+    """Time-and-place keys carrying several different landed records."""
     return landing.staging_key_conflicts(dedupe_staging(spark, tables_dir))
 
 
 def snapshot_new_keys(spark, tables_dir):
+    """Per landed snapshot: records, keys, and keys new to landing and catalog."""
     return landing.snapshot_new_keys(
         _clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir), _catalog(spark, tables_dir), LANDING_PREFIX
     )
 
 
 def catalog_landing_reconcile(spark, tables_dir):
+    """Per month: distinct keys in the catalog, in landing, and in both."""
     return landing.catalog_landing_reconcile(dedupe_staging(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 # -- spatial ------------------------------------------------------------------
 def event_clusters(spark, tables_dir):
+    """Space-time clusters of catalog events (20 km, 48 h links)."""
     shared_root(spark)
     return spatial.event_clusters(_catalog(spark, tables_dir))
 
 
 def province_from_coordinates(spark, tables_dir):
+    """Provinces for events without one, from the nearest labelled event."""
     shared_root(spark)
     return spatial.province_from_coordinates(_catalog(spark, tables_dir))

@@ -198,3 +198,42 @@ def backfill_load(
 def read_landed(dep: Deployment, snapshot_path: str) -> DataFrame:
     """The six raw fields of a landed snapshot as written."""
     return read_snapshot_csv(dep.spark, snapshot_path).select(*RAW_FIELDS)
+
+
+def fetch_once(dep: Deployment, manifest: DataFrame, run_id: str, transport=None, parallelism: int | None = None) -> DataFrame:
+    """Fetch the manifest's pages and keep the results under ``pages/{run}``.
+
+    Each Spark action would otherwise repeat the requests; every later step
+    reads the written copy, and failures stay as rows with status and error.
+    """
+    from seiscat.sources.http import DEFAULT_PARALLELISM, fetch_pages
+
+    path = f"{dep.root}/pages/{run_id}"
+    fetched = fetch_pages(manifest, transport, parallelism or DEFAULT_PARALLELISM)
+    fetched.withColumn("fetch_id", F.xxhash64(F.lit(run_id), F.col("url"), F.col("page_seq"))).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return dep.spark.read.parquet(path)
+
+
+def backfill_from_web(
+    dep: Deployment, years: list[str], months: list[str], template: str, transport=None, run_id: str | None = None
+) -> DataFrame:
+    """Historical run from the archive: build the manifest from the year and
+    month lists, fetch every month in parallel, then ``backfill_load``."""
+    from seiscat.sources.http import archive_manifest
+
+    run_id = run_id or new_run_id()
+    manifest = archive_manifest(dep.spark, years, months, template)
+    pages = fetch_once(dep, manifest, run_id, transport)
+    return backfill_load(dep, manifest, pages, run_id=run_id)
+
+
+def daily_from_web(dep: Deployment, url: str, transport=None, run_id: str | None = None) -> DataFrame:
+    """Daily run from the live bulletin page: fetch it, then ``daily_load``."""
+    run_id = run_id or new_run_id()
+    manifest = dep.spark.createDataFrame(
+        [(None, None, None, url)], "page_seq long, year string, month string, url string"
+    )
+    pages = fetch_once(dep, manifest, run_id, transport, parallelism=1)
+    return daily_load(dep, pages, run_id=run_id)
