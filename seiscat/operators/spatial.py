@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seiscat.functions.geo import EARTH_RADIUS_KM, cell_index, haversine_km, unit_xyz
+from seiscat.session import shared_root
 
 LINK_KM = 20.0
 LINK_HOURS = 48
@@ -195,6 +196,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """``(comp_node, root)`` for every node on an edge; root is the
     component's smallest node. ``edges`` hold ``src < dst``."""
+    shared_root(edges.sparkSession)
     e = edges.select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
@@ -237,6 +239,7 @@ def nearest_labels(targets: DataFrame, labels: DataFrame, cells_km: list[float]
     those cells is farther than one side away, so the answer is exact.
     Unresolved targets move on to the next, coarser level.
     """
+    shared_root(targets.sparkSession)
     pending = targets.select("lat", "lon").distinct()
     answers = []
     for i, size in enumerate(cells_km):
