@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seiscat.functions import cleaning as C
 from seiscat.functions.keys import location_point as point_of
@@ -19,7 +20,7 @@ from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
 from seiscat.operators.cleaning import parse_quality_report as _quality
 from seiscat.plans import loads
-from seiscat.schemas import RAW_FIELDS, RAW_SCHEMA
+from seiscat.schemas import CLEAN_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 from seiscat.session import ensure_utc, new_work_dir
 from seiscat.sources import html_tables, http, snapshots
 from seiscat.sources.catalog_store import CatalogStore
@@ -27,6 +28,11 @@ from seiscat.sources.tables import read_table
 
 LANDING_PREFIX = "landing/"
 
+# Cleaned records with their source position.
+CLEAN_OUTPUT_SCHEMA = StructType(
+    [StructField("path", StringType()), StructField("line_no", LongType()), *CLEAN_SCHEMA.fields]
+)
+
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
@@ -362,9 +368,14 @@ def scrape_archive_months(spark, tables_dir):
 
 
 def transform_latest_snapshot(spark, tables_dir):
-    """Clean the newest landed snapshot into a replaced staging table."""
+    """Clean the newest landed snapshot into a replaced staging table; with no
+    snapshot in the landing folder nothing is written."""
+    listing = snapshots.list_snapshots(_files(spark, tables_dir), LANDING_PREFIX)
+    name = snapshots.newest_snapshot_name(listing)
+    if name is None:
+        return spark.createDataFrame([], CLEAN_OUTPUT_SCHEMA)
     dep = loads.Deployment(spark, new_work_dir(spark, "transform"))
-    raw = read_snapshot(spark, tables_dir)
+    raw = _rows(spark, tables_dir).filter(snapshots.snapshot_filter(name)).select("path", "line_no", *RAW_FIELDS)
     return loads.stage_rows(dep, raw, "latest")
 
 

@@ -89,16 +89,22 @@ def snapshot_filter(snapshot: str) -> "F.Column":
     return F.col("path") == F.lit(snapshot)
 
 
+def newest_snapshot_name(listing: DataFrame) -> str | None:
+    """The newest snapshot's path, or None for an empty listing (one row read)."""
+    latest = latest_snapshot(listing).select("snapshot").collect()
+    return latest[0][0] if latest else None
+
+
 def read_snapshot_rows(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Stored records of the newest snapshot (six text fields, no inference).
 
     The snapshot name is a single value, so it is fetched once and applied as a
     filter the Parquet scan can push down.
     """
-    latest = latest_snapshot(listing).select("snapshot").collect()
-    if not latest:
+    name = newest_snapshot_name(listing)
+    if name is None:
         return rows.limit(0).select("path", "line_no", *RAW_FIELDS)
-    return rows.filter(snapshot_filter(latest[0][0])).select("path", "line_no", *RAW_FIELDS)
+    return rows.filter(snapshot_filter(name)).select("path", "line_no", *RAW_FIELDS)
 
 
 # -- files on storage ------------------------------------------------------

@@ -72,3 +72,19 @@ def test_read_with_position_numbers_records(spark):
     back = read_snapshot_csv(spark, target, with_position=True).orderBy("line_no").collect()
     assert [r["line_no"] for r in back] == [1, 2, 3, 4, 5]
     assert [r["datetime"] for r in back] == [f"t{i}" for i in range(5)]
+
+
+def test_transform_writes_nothing_without_a_snapshot(spark, tmp_path):
+    from seiscat import jobs
+
+    # A made-up tables folder whose landing listing holds only a folder marker.
+    files = files_df(spark, [("landing/", dt.datetime(2025, 1, 1))])
+    files.write.parquet(str(tmp_path / "snapshot_files.parquet"))
+    rows = spark.createDataFrame(
+        [("landing_old/x.csv", 1, "05 Mar 2024 - 01:07 PM", "1", "2", "3", "4", "loc")],
+        "path string, line_no long, datetime string, latitude string, longitude string, depth_km string, magnitude string, relative_location string",
+    )
+    rows.write.parquet(str(tmp_path / "snapshot_rows.parquet"))
+    out = jobs.transform_latest_snapshot(spark, str(tmp_path))
+    assert out.count() == 0
+    assert out.columns[:3] == ["path", "line_no", "datetime"]
