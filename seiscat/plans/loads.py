@@ -237,3 +237,21 @@ def daily_from_web(dep: Deployment, url: str, transport=None, run_id: str | None
     )
     pages = fetch_once(dep, manifest, run_id, transport, parallelism=1)
     return daily_load(dep, pages, run_id=run_id)
+
+
+def stage_latest_landed(dep: Deployment, run_id: str | None = None) -> DataFrame | None:
+    """Transform step on the landing folder itself: the newest snapshot by
+    update time (a folder of part files counts as one) is read with the
+    all-text schema, cleaned and staged. Returns None when nothing has landed."""
+    from seiscat.session import path_exists
+    from seiscat.sources.snapshots import latest_snapshot, list_folder, list_snapshots
+
+    ensure_utc(dep.spark)
+    if not path_exists(dep.spark, dep.landing):
+        return None
+    folder = dep.landing.rsplit("/", 1)[-1] + "/"
+    newest = latest_snapshot(list_snapshots(list_folder(dep.spark, dep.landing), folder)).select("snapshot").collect()
+    if not newest:
+        return None
+    relative = newest[0][0][len(folder):].rstrip("/")
+    return stage_snapshot(dep, f"{dep.landing}/{relative}", run_id or new_run_id())

@@ -3,6 +3,7 @@ made-up pages instead of the network."""
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 from pyspark import cloudpickle
@@ -67,3 +68,30 @@ def test_daily_run_and_failed_fetch(spark):
     except ScrapeError:
         pass
     assert dep.catalog.read().count() == 1
+
+
+def test_backfill_with_every_month_failed_writes_nothing(spark):
+    from seiscat.session import path_exists
+
+    dep = Deployment(spark, new_work_dir(spark, "test-web"))
+    template = "https://bulletins.example/monthly/{year}/{year}_{month}.html"
+    out = backfill_from_web(dep, ["2024"], ["February", "April"], template, FakeTransport())
+    assert out.count() == 0
+    assert not path_exists(spark, dep.landing)
+
+
+def test_strict_mode_fails_on_rejects(spark):
+    import pytest
+
+    from seiscat.plans.loads import scrape_archive_months
+
+    dep = Deployment(spark, new_work_dir(spark, "test-web"))
+    short = HEAD + "<tr><td>only</td><td>five</td><td>cells</td><td>in</td><td>row</td></tr></table></body></html>"
+    pages = spark.createDataFrame(
+        [(1, 0, "u", dt.datetime(2025, 1, 1), 200, short, None)],
+        "fetch_id long, page_seq long, url string, fetched_at timestamp, status int, html string, error string",
+    )
+    manifest = spark.createDataFrame([(0, "2024", "January", "u")], "page_seq long, year string, month string, url string")
+    with pytest.raises(ScrapeError, match="rejects"):
+        scrape_archive_months(dep, manifest, pages, strict=True)
+    assert scrape_archive_months(dep, manifest, pages, strict=False) is not None

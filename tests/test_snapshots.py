@@ -88,3 +88,25 @@ def test_transform_writes_nothing_without_a_snapshot(spark, tmp_path):
     out = jobs.transform_latest_snapshot(spark, str(tmp_path))
     assert out.count() == 0
     assert out.columns[:3] == ["path", "line_no", "datetime"]
+
+
+def test_stage_latest_landed_picks_by_update_time(spark):
+    import os
+
+    from seiscat.plans.loads import Deployment, stage_latest_landed
+
+    dep = Deployment(spark, new_work_dir(spark, "test-landed"))
+    assert stage_latest_landed(dep) is None
+    ddl = "datetime string, latitude string, longitude string, depth_km string, magnitude string, relative_location string"
+    older = spark.createDataFrame([("05 Mar 2024 - 01:07 PM", "1", "2", "3", "4.0", "a (X)")], ddl)
+    newer = spark.createDataFrame([("06 Mar 2024 - 01:07 PM", "1", "2", "3", "4.0", "b (Y)")] * 3, ddl)
+    # Named so that the newer one sorts first by name.
+    write_snapshot(newer, f"{dep.landing}/2024_October_1_01_00_earthquake_data.csv")
+    write_snapshot(older, f"{dep.landing}/2024_September_9_01_00_earthquake_data.csv")
+    base = dt.datetime(2025, 1, 1).timestamp()
+    for name, t in (("2024_September_9_01_00_earthquake_data.csv", base), ("2024_October_1_01_00_earthquake_data.csv", base + 60)):
+        folder = dep.landing.replace("file:", "") + "/" + name
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (t, t))
+    staged = stage_latest_landed(dep)
+    assert sorted(r["province"] for r in staged.collect()) == ["Y", "Y", "Y"]
