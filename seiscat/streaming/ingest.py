@@ -31,9 +31,18 @@ from seiscat.sources.html_tables import extract_tables, page_extract_rejects, ev
 from seiscat.sources.snapshots import CSV_READ_OPTIONS
 
 DEFAULT_FILES_PER_TRIGGER = 64
-
-
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+# The file source skips files whose modification time is older than this,
+# measured from the newest file it has seen (Spark's default is a week). A
+# backfill snapshot copied in with its original time must still be read.
+DEFAULT_MAX_FILE_AGE = "36500d"
+
+
+def landing_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Raw records of CSV snapshots as they land, with their file and its time.
 
     Snapshot folders are read file by file (``recursiveFileLookup``); Spark's
@@ -45,6 +54,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
         .options(**CSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option("maxFileAge", max_file_age)
         .csv(landing_dir)
     )
     return src.select(
@@ -149,10 +159,21 @@ def start_month_counts(raw_stream: DataFrame, state_root: str, checkpoint: str,
 PAGE_COLUMNS = ["fetch_id", "page_seq", "url", "fetched_at", "status", "html", "error"]
 
 
-def pages_stream(spark: SparkSession, pages_dir: str, schema, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def pages_stream(
+    spark: SparkSession,
+    pages_dir: str,
+    schema,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
+) -> DataFrame:
     """Fetch results (Parquet files written by the fetcher) as they arrive."""
     ensure_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(pages_dir)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option("maxFileAge", max_file_age)
+        .parquet(pages_dir)
+    )
 
 
 def extract_batch(rows_root: str, rejects_root: str):
