@@ -9,8 +9,9 @@ Exactly-once results come from the sinks, not from Spark's state:
 - catalog ingest is an anti-join merge, so replaying a micro-batch inserts
   nothing twice;
 - month counts and page extraction write each micro-batch's output to a
-  folder named by its batch id (overwritten on replay), and the distinct-key
-  store is only ever compared against earlier batch ids.
+  folder named by its batch id (overwritten on replay), the distinct-key
+  store is only ever compared against earlier batch ids, and each counts
+  version is built from the previous committed version only.
 """
 
 from __future__ import annotations
@@ -91,14 +92,15 @@ def start_incremental_ingest(
 # -- running distinct counts per month ------------------------------------------
 class MonthCounts:
     """Folder layout of the running counts: distinct keys seen so far, one
-    delta per micro-batch, and the current counts table."""
+    delta per micro-batch, and one counts version per micro-batch (the latest
+    is the current table)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = f"{self.root}/keys"
         self.deltas = f"{self.root}/deltas"
-        self.counts = f"{self.root}/counts"
+        self.versions = f"{self.root}/counts"
 
     def known_keys(self, before_batch: int, months: list[str]) -> DataFrame | None:
         if not path_exists(self.spark, self.keys):
@@ -134,18 +136,41 @@ class MonthCounts:
             delta = records.join(new, PARTITION_COLUMN, "left").select(
                 PARTITION_COLUMN, "n_records", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events")
             )
-            delta.write.mode("overwrite").parquet(f"{self.deltas}/batch_id={batch_id}")
-            self.current().write.mode("overwrite").parquet(self.counts)
+            previous = self._version_before(batch_id)
+            totals = delta if previous is None else self.spark.read.parquet(previous).unionByName(delta)
+            totals = totals.groupBy(PARTITION_COLUMN).agg(
+                F.sum("n_records").cast("long").alias("n_records"), F.sum("n_events").cast("long").alias("n_events")
+            )
+            # Each version is the previous one plus this batch, written under
+            # the batch id: a replay rebuilds the same version, and the cost
+            # per batch does not grow with the number of batches.
+            totals.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
         finally:
             keyed.unpersist()
 
+    def _batch_ids(self) -> list[int]:
+        if not path_exists(self.spark, self.versions):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.versions)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def _version_before(self, batch_id: int) -> str | None:
+        earlier = [i for i in self._batch_ids() if i < batch_id]
+        return f"{self.versions}/batch_id={earlier[-1]}" if earlier else None
+
     def current(self) -> DataFrame:
-        """Counts summed over every committed micro-batch delta."""
-        return (
-            self.spark.read.parquet(self.deltas)
-            .groupBy(PARTITION_COLUMN)
-            .agg(F.sum("n_records").cast("long").alias("n_records"), F.sum("n_events").cast("long").alias("n_events"))
-        )
+        """The counts after the last committed micro-batch."""
+        ids = self._batch_ids()
+        if not ids:
+            return self.spark.createDataFrame([], f"{PARTITION_COLUMN} string, n_records long, n_events long")
+        return self.spark.read.parquet(f"{self.versions}/batch_id={ids[-1]}")
 
 
 def start_month_counts(raw_stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
