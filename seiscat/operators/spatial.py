@@ -39,8 +39,9 @@ def _with_cells(df: DataFrame, lat: str, lon: str, size_km: float) -> DataFrame:
     return df.withColumns({"_cx": cell_index(x, size_km), "_cy": cell_index(y, size_km), "_cz": cell_index(z, size_km)})
 
 
-def _neighbour_offsets(extra: list[tuple] | None = None) -> "F.Column":
-    rows = [F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"), *[F.lit(v).alias(k) for k, v in (extra or [])]) for a, b, c in _NEIGHBOURS]
+def _neighbour_offsets() -> "F.Column":
+    """One row per cell of the 3 x 3 x 3 block around a cell."""
+    rows = [F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _NEIGHBOURS]
     return F.explode(F.array(*rows))
 
 
@@ -248,7 +249,7 @@ def nearest_labels(targets: DataFrame, labels: DataFrame, cells_km: list[float]
             F.col("lat").alias("l_lat"), F.col("lon").alias("l_lon"), "label_id", "label", "_cx", "_cy", "_cz"
         )
         probes = _with_cells(pending, "lat", "lon", size).select(
-            "lat", "lon", (F.col("_cx")).alias("_bx"), (F.col("_cy")).alias("_by"), (F.col("_cz")).alias("_bz"), _neighbour_offsets().alias("_o")
+            "lat", "lon", F.col("_cx").alias("_bx"), F.col("_cy").alias("_by"), F.col("_cz").alias("_bz"), _neighbour_offsets().alias("_o")
         ).select(
             "lat",
             "lon",
