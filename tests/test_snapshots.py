@@ -110,3 +110,11 @@ def test_stage_latest_landed_picks_by_update_time(spark):
             os.utime(os.path.join(folder, f), (t, t))
     staged = stage_latest_landed(dep)
     assert sorted(r["province"] for r in staged.collect()) == ["Y", "Y", "Y"]
+
+
+def test_command_line_lists_every_job():
+    from seiscat.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"clean_bulletin", "merge_catalog_keep", "event_clusters", "daily_load"} <= set(jobs)
+    assert all(fn.__doc__ for fn in jobs.values())
