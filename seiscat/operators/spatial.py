@@ -89,13 +89,16 @@ def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LI
         }
     )
     cell = ["_cx", "_cy", "_cz", "_ct"]
+    shared_root(points.sparkSession)
+    # Written once: the node table feeds the probes, the pair join and the
+    # membership join.
     nodes = pts.groupBy(*cell).agg(
         F.min("id").alias("_node"),
         *[F.min(c).alias(c + "_lo") for c in ("_x", "_y", "_z")],
         *[F.max(c).alias(c + "_hi") for c in ("_x", "_y", "_z")],
         F.min("t_us").alias("_t_lo"),
         F.max("t_us").alias("_t_hi"),
-    )
+    ).checkpoint()
     members = pts.join(nodes.select(*cell, F.col("_node").alias("node")), cell).select("id", "node", "t_us", "lat", "lon")
 
     offsets = [
@@ -129,7 +132,10 @@ def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LI
         (F.col("a_cz") + F.col("_o.dz")).alias("_cz"),
         (F.col("a_ct") + F.col("_o.dt")).alias("_ct"),
     )
-    pairs = probes.join(nodes.select(*cell, *[F.col(c).alias("b" + c) for c in nodes.columns if c not in cell]), cell)
+    # Spark sizes an explode's output like its input, so the probe side would
+    # look small enough to broadcast; a sort-merge join is requested instead
+    # (adaptive execution may still broadcast a side measured small at run time).
+    pairs = probes.hint("merge").join(nodes.select(*cell, *[F.col(c).alias("b" + c) for c in nodes.columns if c not in cell]), cell)
 
     def axis(a_lo, a_hi, b_lo, b_hi):
         near = F.greatest(F.lit(0.0), F.col(b_lo) - F.col(a_hi), F.col(a_lo) - F.col(b_hi))
@@ -159,12 +165,14 @@ def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LI
     # close enough and their time intervals are at most the limit apart. The
     # number of sites per node is bounded by the node's area, not by how many
     # events happened there.
-    sites = members.groupBy("node", "lat", "lon").agg(F.min("t_us").alias("t_lo"), F.max("t_us").alias("t_hi"))
+    sites = members.groupBy("node", "lat", "lon").agg(F.min("t_us").alias("t_lo"), F.max("t_us").alias("t_hi")).checkpoint()
     a = sites.select(F.col("node").alias("src"), *[F.col(c).alias("a_" + c) for c in ("lat", "lon", "t_lo", "t_hi")])
     b = sites.select(F.col("node").alias("dst"), *[F.col(c).alias("b_" + c) for c in ("lat", "lon", "t_lo", "t_hi")])
     site_gap = F.greatest(F.lit(0), F.col("b_t_lo") - F.col("a_t_hi"), F.col("a_t_lo") - F.col("b_t_hi"))
     checked = (
-        check.join(a, "src")
+        check.hint("merge")
+        .join(a, "src")
+        .hint("merge")
         .join(b, "dst")
         .filter((site_gap <= limit_us) & (haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= limit_km))
         .select("src", "dst")
@@ -257,7 +265,9 @@ def nearest_labels(targets: DataFrame, labels: DataFrame, cells_km: list[float]
             (F.col("_by") + F.col("_o.dy")).alias("_cy"),
             (F.col("_bz") + F.col("_o.dz")).alias("_cz"),
         )
-        cand = probes.join(lab, ["_cx", "_cy", "_cz"]).withColumn(
+        # The probes come from an explode, which Spark underestimates; keep
+        # the join a shuffle join rather than a broadcast of the probes.
+        cand = probes.hint("merge").join(lab, ["_cx", "_cy", "_cz"]).withColumn(
             "_d", haversine_km("lat", "lon", "l_lat", "l_lon")
         )
         best = cand.groupBy("lat", "lon").agg(F.min(F.struct("_d", "label_id", "label")).alias("_b")).select(
