@@ -3,7 +3,8 @@ months to skip and the period that labels a backfill.
 
 "Newest" is the greatest ``fetched_at`` with ties to the smaller ``fetch_id``;
 it is computed as a ``max`` over a struct, an aggregate that combines
-map-side, instead of a ranking window.
+map-side, instead of a ranking window. Page bodies are large; the month
+bookkeeping reads them only for the attempts it needs.
 """
 
 from __future__ import annotations
@@ -58,25 +59,41 @@ def fetch_outcome_summary(pages: DataFrame) -> DataFrame:
     )
 
 
+# Above this many newest attempts the body check joins instead of filtering
+# by a literal id list.
+MAX_ID_FILTER = 10_000
+
+
 def latest_fetch_per_page(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """Per archive month: its newest attempt and whether it succeeded.
 
+    The newest attempt is found from the small columns alone; the page body
+    is then checked only for those attempts (one per archive month, a number
+    bounded by the manifest) through an id filter the Parquet scan can use
+    to skip row groups, instead of reading every stored page.
     Months never fetched keep a row with NULL attempt fields and ``ok`` false.
     """
     newest = (
         pages.filter(F.col("page_seq").isNotNull())
-        .withColumn("_ok", fetch_ok())
         .groupBy("page_seq")
-        .agg(_newest("fetch_id", "status", "fetched_at", "_ok").alias("_last"))
+        .agg(_newest("fetch_id", "status", "fetched_at").alias("_last"))
         .select(
             "page_seq",
             F.col("_last.fetch_id").alias("fetch_id"),
             F.col("_last.status").alias("status"),
             F.col("_last.fetched_at").alias("fetched_at"),
-            F.col("_last._ok").alias("ok"),
         )
     )
-    return manifest.select("page_seq", "year", "month").join(newest, "page_seq", "left").select(
+    ids = [r[0] for r in newest.filter(F.col("status") == 200).select("fetch_id").limit(MAX_ID_FILTER + 1).collect()]
+    if len(ids) <= MAX_ID_FILTER:
+        bodies = pages.filter(F.col("fetch_id").isin(ids)) if ids else pages.limit(0)
+    else:
+        bodies = pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
+    with_body = bodies.filter(F.col("html").isNotNull()).select("fetch_id", F.lit(True).alias("_body"))
+    checked = newest.join(with_body, "fetch_id", "left").withColumn(
+        "ok", (F.col("status") == 200) & F.coalesce("_body", F.lit(False))
+    )
+    return manifest.select("page_seq", "year", "month").join(checked, "page_seq", "left").select(
         "page_seq", "year", "month", "fetch_id", "status", "fetched_at", F.coalesce("ok", F.lit(False)).alias("ok")
     )
 
