@@ -76,24 +76,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_and_path(spark, path)
-    fs.mkdirs(hpath)
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a finished folder into place (one metadata operation on HDFS)."""
-    fs, hsrc = _fs_and_path(spark, src)
-    _, hdst = _fs_and_path(spark, dst)
-    fs.mkdirs(hdst.getParent())
-    if not fs.rename(hsrc, hdst):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging leftovers)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
