@@ -305,6 +305,11 @@ def page_extract_rejects(spark, tables_dir):
     return spark.read.parquet(f"{work}/rejects")
 
 
+def extraction_summary_per_fetch(spark, tables_dir):
+    """Per fetched page: table found, rows extracted and short rows rejected."""
+    return html_tables.extraction_summary(_extracted(spark, tables_dir))
+
+
 def union_archive_rows(spark, tables_dir):
     """Event rows of every successfully fetched archive month, repeats kept."""
     pages = _pages(spark, tables_dir)

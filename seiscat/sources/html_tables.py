@@ -204,3 +204,23 @@ def event_rows_from_parsed(extracted: DataFrame, skip: int = HEADER_ROWS) -> Dat
 def event_rows(pages: DataFrame, css_class: str = TABLE_CLASS, index: int = TABLE_INDEX, skip: int = HEADER_ROWS) -> DataFrame:
     """Pages → named raw fields of every event row (the whole extraction chain)."""
     return project_cells(strip_table_cells(explode_table_rows(extract_tables(pages, css_class, index), skip)))
+
+
+def extraction_summary(extracted: DataFrame, skip: int = HEADER_ROWS) -> DataFrame:
+    """Per parsed page: whether the event table was found, its ``<tr>`` count,
+    event rows extracted and short rows rejected, for monitoring the scraper."""
+    per_row = (
+        extracted.filter(F.col("row_seq") >= skip)
+        .groupBy("fetch_id")
+        .agg(
+            F.count_if(F.size("cells") >= len(RAW_FIELDS)).alias("n_rows"),
+            F.count_if(F.size("cells") < len(RAW_FIELDS)).alias("n_short"),
+        )
+    )
+    return select_html_table(extracted).join(per_row, "fetch_id", "left").select(
+        "fetch_id",
+        "found",
+        "n_tr",
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_short", F.lit(0)).cast("long").alias("n_short"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from seiscat.sources.html_tables import (
     event_rows,
     extract_tables,
+    extraction_summary,
     page_extract_rejects,
     parse_event_table,
     select_html_table,
@@ -63,6 +64,8 @@ def test_rows_rejects_and_projection(spark):
     assert rows[1]["relative_location"].endswith("(Alpha)")
     rejects = sorted((r["fetch_id"], r["reason"], r["row_seq"], r["n_cells"]) for r in page_extract_rejects(ex).collect())
     assert rejects == [(0, "short_row", 3, 5), (1, "no_table", None, None)]
+    summary = {r["fetch_id"]: tuple(r)[1:] for r in extraction_summary(ex).collect()}
+    assert summary == {0: (True, 5, 2, 1), 1: (False, None, 0, 0), 2: (True, 2, 0, 0)}
 
 
 def test_round_trip_render_then_extract(spark):
