@@ -50,3 +50,25 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
 def test_newest_fetch_uses_an_aggregate_not_a_window(spark, small_dir):
     p = plan(jobs.latest_fetch_per_page(spark, small_dir))
     assert "Window" not in p
+
+
+def _partial_before_exchange(p: str) -> bool:
+    """Some aggregate runs below a shuffle, i.e. map-side before it."""
+    tree = p.split("== Physical Plan ==")[1].split("\n\n")[0].splitlines()
+    for i, line in enumerate(tree):
+        if "Exchange" in line and "BroadcastExchange" not in line:
+            if any("Aggregate" in below for below in tree[i + 1 :]):
+                return True
+    return False
+
+
+def test_staging_dedupe_combines_repeats_before_the_shuffle(spark, small_dir):
+    p = plan(jobs.dedupe_staging(spark, small_dir))
+    assert _partial_before_exchange(p)
+
+
+def test_catalog_keys_are_combined_before_the_anti_join(spark, small_dir):
+    batch = dedupe_staging(clean_bulletin(jobs.landing_rows(spark, small_dir)))
+    p = plan(new_keys_for_catalog(batch, read_table(spark, small_dir, "catalog_events")))
+    assert "LeftAnti" in p
+    assert _partial_before_exchange(p)
