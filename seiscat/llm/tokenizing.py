@@ -6,6 +6,9 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
+
+import regex
 
 from seiscat.llm.common import kept_in_worker
 
@@ -16,6 +19,13 @@ REMEMBERED_WORDS = 300_000
 # A space between two white-space characters, or after one at the end of the text.
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
+# How byte-level tokenizers cut text, and the letters they write bytes as:
+# printable Latin-1 stands for itself, the other bytes for letters from U+0100 on.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+OTHER_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(OTHER_BYTES)}
+LATIN_END = "\u0180"
+
 
 def tokenizer_json(path: str | None = None) -> str:
     """The content of a tokenizer file, read where the job is started.
@@ -33,16 +43,27 @@ def vocabulary_size(definition: str) -> int:
     return 1 + max([*data["model"]["vocab"].values(), *(t["id"] for t in data["added_tokens"])])
 
 
+class Remembered(dict):
+    """Results of ``make`` by key. Cleared when full, which only bounds memory."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
     Byte-level tokenizers never join characters across a space that follows a
-    word, so such texts are cut there and the ids of each word are remembered:
-    a word is encoded once, not at each of its occurrences. Texts in which a
-    cut could change the ids (runs of white space around a space, special
-    tokens) and all texts of other kinds of tokenizers are encoded whole.
-    Words not seen for a while are forgotten: ``REMEMBERED_WORDS`` bounds
-    memory and has no effect on results.
+    word, so texts are cut there and the ids of each word are remembered: a
+    word is encoded once, not at each of its occurrences. Texts in which a cut
+    could change the ids (runs of white space around a space, special tokens)
+    and all texts of other kinds of tokenizers are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -53,39 +74,41 @@ class TextEncoder:
         data = json.loads(definition)
         split = data.get("pre_tokenizer") or {}
         self.by_word = (
-            split.get("type") == "ByteLevel"
+            data["model"]["type"] == "BPE"
+            and split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
-            and not data.get("normalizer")
-            and not data.get("truncation")
-            and not data.get("padding")
+            and not any(data.get(part) for part in ("normalizer", "truncation", "padding"))
         )
         self.special = [t["content"] for t in data["added_tokens"]]
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.parts = Remembered(self._part)
+        self.words = Remembered(self._word)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(texts), 4096):
-            found += [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts[i : i + 4096], add_special_tokens=False)]
-        return found
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """A part that the tokenizer's pattern leaves in one piece."""
+        return array("I", [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """A word after a space. The pattern is only used where all versions of
+        Unicode agree on what is a letter."""
+        text = f" {word}"
+        return b"".join(map(self.parts.__getitem__, PARTS.findall(text))) if max(text) < LATIN_END else self._whole(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens added."""
-        if not self.by_word:
-            return self._encode(texts)
-        whole = {i for i, t in enumerate(texts) if INNER_SPACE.search(t) or any(s in t for s in self.special)}
-        cut = [[] if i in whole else t.split(" ") for i, t in enumerate(texts)]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.older, self.words = self.words, {}
-        missing = set().union(*cut) - self.words.keys()
-        again = missing & self.older.keys()
-        self.words.update((w, self.older[w]) for w in again)
-        new = list(missing - again)
-        self.words.update(zip(new, self._encode([f" {w}" for w in new])))
-        heads = self._encode([w[0] if w else t for w, t in zip(cut, texts)])
         known = self.words.__getitem__
-        return [h + b"".join(map(known, w[1:])) for h, w in zip(heads, cut)]
+        found = []
+        for text in texts:
+            if not self.by_word or INNER_SPACE.search(text) or any(s in text for s in self.special):
+                found.append(self._whole(text))
+            else:
+                head, *words = text.split(" ")
+                found.append(self._whole(head) + b"".join(map(known, words)))
+        return found
 
 
 def encoder(definition: str) -> TextEncoder:
