@@ -66,6 +66,23 @@ def power_lengths(total: int) -> list[int]:
     return [1 << i for i in range(total.bit_length() - 1, -1, -1) if total >> i & 1]
 
 
+def repeats_last(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Rows in their order, but those that repeat the one before them, by
+    doc_id, after all others: a text read more than once then doesn't stand
+    next to itself. Holds such rows of one partition."""
+    while True:
+        later, before = [], None
+        for row in rows:
+            if row[0] is not None and row[0] == before:
+                later.append(row)
+            else:
+                before = row[0]
+                yield row
+        if not later:
+            return
+        rows = iter(later)
+
+
 def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS, end_id: int = END_ID) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` ids.
 
@@ -104,20 +121,21 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS,
             columns = zip(*pieces) if pieces else [[]] * 7
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-        for batch in batches:
-            done: list[tuple] = []
-            for doc_id, total, payload in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "payload"))):
-                ids = unpack_ids(payload, bits, 0, total).tobytes()
-                start = 0
-                while start < total:
-                    size = min(length - held, total - start)
-                    open_pieces.append((doc_id, start, size, total, sequence, held, ids[4 * start : 4 * (start + size)]))
-                    start, held = start + size, held + size
-                    if held == length:
-                        done += open_pieces
-                        open_pieces, held, sequence = [], 0, sequence + 1
-            yield batch_of(done)
-        done = []
+        done: list[tuple] = []
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "payload"))))
+        for doc_id, total, payload in repeats_last(rows):
+            ids = unpack_ids(payload, bits, 0, total).tobytes()
+            start = 0
+            while start < total:
+                size = min(length - held, total - start)
+                open_pieces.append((doc_id, start, size, total, sequence, held, ids[4 * start : 4 * (start + size)]))
+                start, held = start + size, held + size
+                if held == length:
+                    done += open_pieces
+                    open_pieces, held, sequence = [], 0, sequence + 1
+                    if len(done) >= 2000:
+                        yield batch_of(done)
+                        done = []
         sizes = power_lengths(held)
         offset = 0
         for doc_id, start, size, total, _, _, ids in open_pieces:
