@@ -1,40 +1 @@
 """Column → Column building blocks: cleaning, keys and ids, geometry, naming."""
-
-from seiscat.functions.cleaning import (
-    cast_coordinate,
-    cast_magnitude,
-    clean_location,
-    collapse_spaces,
-    correct_province,
-    delete_control_chars,
-    expand_month_names,
-    extract_province,
-    guard_depth,
-    parse_event_time,
-    strip_cell_text,
-    strip_cells,
-)
-from seiscat.functions.geo import haversine_km
-from seiscat.functions.keys import event_id, event_month, key_text, location_point
-from seiscat.functions.naming import snapshot_name
-
-__all__ = [
-    "cast_coordinate",
-    "cast_magnitude",
-    "clean_location",
-    "collapse_spaces",
-    "correct_province",
-    "delete_control_chars",
-    "event_id",
-    "event_month",
-    "expand_month_names",
-    "extract_province",
-    "guard_depth",
-    "haversine_km",
-    "key_text",
-    "location_point",
-    "parse_event_time",
-    "snapshot_name",
-    "strip_cell_text",
-    "strip_cells",
-]

@@ -11,24 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Three-letter month abbreviations and the full English names they expand to.
-# "May" is already whole and needs no entry.
-MONTH_ABBREVIATIONS = [
-    ("Jan", "January"),
-    ("Feb", "February"),
-    ("Mar", "March"),
-    ("Apr", "April"),
-    ("Jun", "June"),
-    ("Jul", "July"),
-    ("Aug", "August"),
-    ("Sep", "September"),
-    ("Oct", "October"),
-    ("Nov", "November"),
-    ("Dec", "December"),
+# English months as the bulletin should name them. It also writes their first
+# three letters.
+MONTHS = [
+    "January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December",
 ]
 
-# Any of the abbreviations as a whole word.
-_ANY_ABBREVIATION = r"\b(" + "|".join(short for short, _ in MONTH_ABBREVIATIONS) + r")\b"
+# A text as words (letters, digits, underscores of any script) and what stands between.
+_WORDS_AND_GAPS = r"([\p{L}\p{N}_]+|[^\p{L}\p{N}_]+)"
 
 # The bulletin's 12-hour time layout, e.g. "05 March 2024 - 01:07 PM".
 EVENT_TIME_PATTERN = "dd MMMM yyyy - hh:mm a"
@@ -37,6 +27,9 @@ EVENT_TIME_PATTERN = "dd MMMM yyyy - hh:mm a"
 # misses (a one-digit hour, stray spaces); this guard rejects them.
 _EVENT_TIME_SHAPE = r"^[0-9]{2} [A-Za-z]+ [0-9]{4} - [0-9]{2}:[0-9]{2} [AaPp][Mm]\z"
 
+# A plain decimal number; an exponent and outer white space are let through.
+_DECIMAL = r"^[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
+
 # Known wrong province captures and their corrections, applied in order.
 PROVINCE_FIXES = [("Municipality Of Sarangani", "Davao Occidental")]
 
@@ -50,16 +43,10 @@ def _col(c) -> Column:
 
 
 def expand_month_names(c) -> Column:
-    """Replace whole-word, case-sensitive month abbreviations with full names.
-
-    One search decides whether any abbreviation occurs; only such text goes
-    through the replacements.
-    """
-    text = _col(c)
-    out = text
-    for short, full in MONTH_ABBREVIATIONS:
-        out = F.regexp_replace(out, rf"\b{short}\b", full)
-    return F.when(text.rlike(_ANY_ABBREVIATION), out).otherwise(text)
+    """Write out months that stand abbreviated as words of their own; case counts."""
+    full = F.create_map(*[F.lit(text) for month in MONTHS for text in (month[:3], month)])
+    pieces = F.regexp_extract_all(_col(c), F.lit(_WORDS_AND_GAPS), F.lit(1))
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(full, piece), piece)), "")
 
 
 def parse_event_time(c) -> Column:
@@ -68,14 +55,20 @@ def parse_event_time(c) -> Column:
     return F.when(text.rlike(_EVENT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
 
 
+def _number(c, kind: str) -> Column:
+    """Text with digits on both sides of any point, cast; the cast alone takes more."""
+    text = _col(c)
+    return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+
+
 def cast_coordinate(c) -> Column:
     """Decimal text to decimal(5,2), half away from zero, NULL on junk or overflow."""
-    return _col(c).try_cast("decimal(5,2)")
+    return _number(c, "decimal(5,2)")
 
 
 def cast_magnitude(c) -> Column:
     """Decimal text to decimal(3,1), half away from zero, NULL on junk or overflow."""
-    return _col(c).try_cast("decimal(3,1)")
+    return _number(c, "decimal(3,1)")
 
 
 def guard_depth(c) -> Column:

@@ -184,14 +184,13 @@ def merge_update(catalog: DataFrame, clean_with_time: DataFrame) -> DataFrame:
 def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:
     """Keys stored more than once, with the row count and ascending ids.
 
-    Grouping NULLs together is ``groupBy``'s own behaviour. The id list is
-    bounded by the number of copies of one event, not by the table.
+    Keys are counted first, so ids are gathered only for those that repeat.
+    NULLs count as equal, as ``groupBy`` has it.
     """
-    return (
-        catalog.groupBy(*CATALOG_KEY)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("id")).alias("ids"))
-        .filter(F.col("n_rows") >= 2)
-    )
+    repeated = catalog.groupBy(*CATALOG_KEY).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    rows = catalog.select(*[F.col(c).alias(f"_{c}") for c in CATALOG_KEY], "id")
+    same = [repeated[c].eqNullSafe(rows[f"_{c}"]) for c in CATALOG_KEY]
+    return repeated.join(rows, same).groupBy(*CATALOG_KEY, "n_rows").agg(F.array_sort(F.collect_list("id")).alias("ids"))
 
 
 def catalog_dedupe_repair(catalog: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ the input tables available as views under their own names. The tests run
 both and compare.
 """
 
-from seiscat.functions.cleaning import MONTH_ABBREVIATIONS
+from seiscat.functions.cleaning import MONTHS
 
 
 def _expand_months(expr: str) -> str:
-    for short, full in MONTH_ABBREVIATIONS:
+    for short, full in ((month[:3], month) for month in MONTHS if len(month) > 3):
         expr = rf"regexp_replace({expr}, '\b{short}\b', '{full}', 'g')"
     return expr
 

@@ -128,8 +128,9 @@ def snapshot_new_keys(clean: DataFrame, files: DataFrame, catalog: DataFrame, fo
         .groupBy(F.col("_first.snapshot").alias("snapshot"))
         .agg(F.count(F.lit(1)).alias("n_new_keys"))
     )
-    return counts.join(new, "snapshot", "left").select(
-        "snapshot", "modification_time", "n_records", "n_keys", F.coalesce("n_new_keys", F.lit(0)).cast("long").alias("n_new_keys")
+    found = snap_time.join(counts.drop("modification_time"), "snapshot", "left").join(new, "snapshot", "left")
+    return found.select(
+        "snapshot", "modification_time", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_records", "n_keys")], F.coalesce("n_new_keys", F.lit(0)).cast("long").alias("n_new_keys")
     )
 
 

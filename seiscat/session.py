@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "seiscat", shuffle_
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # A batch of rows sent to Python holds whole pages or texts.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:

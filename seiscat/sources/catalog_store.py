@@ -44,10 +44,6 @@ def declare_catalog_table(spark: SparkSession, database: str, table: str, locati
     )
     return f"{database}.{table}"
 
-# Upper bound on distinct month values a batch may carry before the partition
-# filter is dropped in favour of a full scan (12 months x 1,000 years).
-MAX_FILTER_MONTHS = 12_000
-
 
 class CatalogStore:
     """A month-partitioned catalog table at ``path`` with a staging area beside it."""
@@ -87,20 +83,16 @@ class CatalogStore:
     def read(self) -> DataFrame:
         return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.path).select(*CATALOG_COLUMNS)
 
-    def read_months(self, months: list[str] | None) -> DataFrame:
+    def read_months(self, months: list[str]) -> DataFrame:
         """Only the given month partitions (pruned at listing time)."""
         df = self.read()
-        if months is None:
-            return df
         return df.filter(F.col(PARTITION_COLUMN).isin(months))
 
     @staticmethod
-    def batch_months(batch_conformed_months: DataFrame) -> list[str] | None:
+    def batch_months(batch_conformed_months: DataFrame) -> list[str]:
         """Distinct month values of a batch: one string per calendar month, so
         the list is bounded by the calendar, not by the data volume."""
-        rows = batch_conformed_months.select(PARTITION_COLUMN).distinct().limit(MAX_FILTER_MONTHS + 1).collect()
-        months = sorted(r[0] for r in rows)
-        return None if len(months) > MAX_FILTER_MONTHS else months
+        return sorted(r[0] for r in batch_conformed_months.select(PARTITION_COLUMN).distinct().collect())
 
     # -- merging ----------------------------------------------------------
     def _stage(self, df: DataFrame, name: str) -> DataFrame:

@@ -112,8 +112,7 @@ def parse_event_table(html: str, css_class: str = TABLE_CLASS, index: int = TABL
     builder.feed(html)
     builder.close()
     bodies = _find_all(builder.root, "body")
-    scope = bodies[0] if bodies else builder.root
-    tables = [t for t in _find_all(scope, "table") if css_class in (t.attrs.get("class") or "").split()]
+    tables = [t for body in bodies[:1] for t in _find_all(body, "table") if css_class in (t.attrs.get("class") or "").split()]
     if len(tables) <= index:
         return False, []
     return True, [[_text(td) for td in _find_all(tr, "td")] for tr in _find_all(tables[index], "tr")]
@@ -143,18 +142,8 @@ def _extract_batches(batches: Iterator[pd.DataFrame], css_class: str, index: int
         yield pd.DataFrame(out, columns=list(out))
 
 
-# Pages per Arrow batch sent to a Python worker. Bulletin pages run to tens of
-# kilobytes, so the default of 10,000 records per batch could hold hundreds of
-# megabytes in one worker.
-PAGES_PER_BATCH = 256
-
-
 def extract_tables(pages: DataFrame, css_class: str = TABLE_CLASS, index: int = TABLE_INDEX) -> DataFrame:
     """Parse every page with a body: status rows plus one row per ``<tr>``."""
-    spark = pages.sparkSession
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current <= 0 or current > PAGES_PER_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGES_PER_BATCH))
     src = pages.filter(F.col("html").isNotNull()).select("fetch_id", "html")
     return src.mapInPandas(lambda it: _extract_batches(it, css_class, index), EXTRACT_SCHEMA)
 

@@ -62,7 +62,7 @@ def decode_page(body: bytes, content_type: str = "") -> str:
     if m:
         declared = m.group(1)
     else:
-        mm = _META_CHARSET.search(body[:4096])
+        mm = _META_CHARSET.search(body)
         if mm:
             declared = mm.group(1).decode("ascii", "ignore")
     for enc in [e for e in (declared, "utf-8") if e]:

@@ -34,8 +34,9 @@ from seiscat.sources.snapshots import CSV_READ_OPTIONS
 DEFAULT_FILES_PER_TRIGGER = 64
 # The file source skips files whose modification time is older than this,
 # measured from the newest file it has seen (Spark's default is a week). A
-# backfill snapshot copied in with its original time must still be read.
-DEFAULT_MAX_FILE_AGE = "36500d"
+# backfill snapshot copied in with its original time must still be read, so
+# this is close to the longest span that fits Spark's milliseconds.
+DEFAULT_MAX_FILE_AGE = "100000000000d"
 
 
 def landing_stream(

@@ -154,3 +154,21 @@ def test_composed_and_decomposed_letters_stay_different(spark):
         raw = raw.withColumn(name, F.lit(None).cast("string"))
     ids = [r["id"] for r in with_key_text(clean_bulletin(raw)).orderBy("line_no").collect()]
     assert ids[0] != ids[1]
+
+
+def test_months_are_expanded_only_as_whole_words(spark):
+    cases = {
+        "05 Mar 2024": "05 March 2024",
+        "Jan-Feb March MAR Sept": "January-February March MAR Sept",
+        "Jané éJan Jan_ Jan1 May": "Jané éJan Jan_ Jan1 May",
+        "": "",
+        None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert [r[0] for r in df.select(C.expand_month_names("t")).collect()] == list(cases.values())
+
+
+def test_numbers_need_digits_on_both_sides_of_the_point(spark):
+    df = spark.createDataFrame([(t,) for t in (".5", "5.", "１.５", "5", " -7.25 ", "1e1")], "t string")
+    got = [r[0] if r[0] is None else float(r[0]) for r in df.select(C.cast_coordinate("t")).collect()]
+    assert got == [None, None, None, 5.0, -7.25, 10.0]
