@@ -23,61 +23,76 @@ from pyspark.sql import functions as F
 from seiscat.llm.common import documents, text_slices, written
 
 LENGTH = 50
-# Segments are dealt out by the least hash of the 16-byte strings in a window.
+# Segments are dealt out by the 16-byte string with the least hash in a window.
 GRAM = 16
-MOST_WINDOWS = 64
-# A sketch of fixed size tells which hashes only one document has.
+# Bits for a place in the texts that are handled at once.
+PLACE_BITS = 28
+# A sketch of fixed size tells which strings only one document has.
 SLOT_BITS = 28
 SKETCH_PARTS = 64
 GROUP_BYTES = 2_000_000
 
 
-def window_hashes(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For each window of ``length`` bytes, the least hash of its grams."""
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position on."""
     words = data.astype(np.uint64)
     for size in (1, 2, 4):
         words = words[:-size] << np.uint64(8 * size) | words[size:]
     mixed = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + (words[8:] ^ words[8:] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    least = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+
+
+def leading_grams(grams: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """For each window of ``length`` bytes, the place of its gram with the least
+    hash, the leftmost if several have it."""
+    place = np.uint64((1 << PLACE_BITS) - 1)
+    least = grams & ~place | np.arange(len(grams), dtype=np.uint64)
     width, span = length - GRAM + 1, 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    return np.minimum(least[: len(least) - (width - span)], least[width - span :]) if width > span else least
+    return (np.minimum(least[: len(least) - (width - span)], least[width - span :]) & place).astype(np.int64)
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one hash: text number, first window, number of
-    windows and hash. Windows never cross texts."""
+    """Runs of windows led by one gram: text number, first window, number of
+    windows, hash of the gram, and a slot for what stands left and right of it.
+
+    Windows never cross texts. A window that two documents share holds the gram
+    and at least half of its other bytes on one side, so the documents also
+    share that side's slot. Slots are -1 where a side leaves the text.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
+    if len(data) >> PLACE_BITS:
+        raise ValueError(f"texts of more than {1 << PLACE_BITS} bytes can't be compared")
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
+        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    hashes = window_hashes(data)
-    owner = np.repeat(np.arange(len(texts)), sizes)[: len(hashes)]
-    usable = np.arange(len(hashes)) + LENGTH <= ends[owner]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]) | (usable[1:] != usable[:-1])
+    grams = gram_hashes(data)
+    leads = leading_grams(grams)
+    owner = np.repeat(np.arange(len(texts)), sizes)[: len(leads)]
+    usable = np.arange(len(leads)) + LENGTH <= ends[owner]
+    new = np.ones(len(leads), bool)
+    new[1:] = (leads[1:] != leads[:-1]) | (owner[1:] != owner[:-1]) | (usable[1:] != usable[:-1])
     first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(hashes)))
-    # Long runs, as in text that repeats itself, are cut.
-    pieces = -(-count // MOST_WINDOWS)
-    part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first, count = np.repeat(first, pieces) + part * MOST_WINDOWS, np.minimum(np.repeat(count, pieces) - part * MOST_WINDOWS, MOST_WINDOWS)
-    keep = usable[first]
-    first, count = first[keep], count[keep]
-    return owner[first], first - (ends - sizes)[owner[first]], count, hashes[first]
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    count = np.diff(np.append(first, len(leads)))
+    first, count = first[usable[first]], count[usable[first]]
+    lead, own = leads[first], owner[first]
+    begin, half = (ends - sizes)[own], (LENGTH - GRAM) // 2
+    sides = []
+    for low, high, inside in ((lead - half, lead - half + GRAM, lead - half >= begin), (lead, lead + GRAM, lead + 2 * GRAM <= ends[own])):
+        both = grams[np.clip(low, 0, len(grams) - 1)] * np.uint64(0x9E3779B97F4A7C15) ^ grams[np.clip(high, 0, len(grams) - 1)]
+        both = (both ^ both >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        sides.append(np.where(inside, (both >> np.uint64(64 - SLOT_BITS)).astype(np.int64), -1))
+    return own, first - begin, count, grams[lead], np.column_stack(sides)
 
 
 def _slot_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slots of each part of the texts; those of two documents or more stand twice."""
     for _, texts in text_slices(batches):
-        owner, _, _, hashes = segments([t.encode() for t in texts])
-        pairs = np.unique(_slots(hashes) * (len(texts) + 1) + owner) // (len(texts) + 1)
+        owner, _, _, _, slots = segments([t.encode() for t in texts])
+        pairs = (slots * len(texts) + owner[:, None])[slots >= 0]
+        pairs = np.unique(pairs) // len(texts)
         seen, times = np.unique(pairs, return_counts=True)
         seen = np.repeat(seen, np.minimum(times, 2))
         cuts = np.searchsorted(seen, np.arange(SKETCH_PARTS + 1) << SLOT_BITS - 6)
@@ -97,20 +112,26 @@ def _shared_slots(lists: pa.Table) -> pa.Table:
 def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffixes of all segments in order; ``left`` counts the symbols up to each
     segment's end. Equal ones stand in order of their segments."""
-    rank, known = text.astype(np.int64), 1
+    # Seven symbols fit in one number; 0 stands for the end.
+    rank, known = np.zeros(len(text), np.int64), 7
+    for i in range(known):
+        symbol = np.zeros(len(text), np.int64)
+        symbol[: max(0, len(text) - i)] = text[i:]
+        rank = rank << 9 | np.where(left > i, symbol + 1, 0)
     while True:
+        last = known >= left.max()
+        # Equal suffixes need an order only in the end.
+        order = np.argsort(rank, kind="stable" if last else None)
+        if last:
+            return order
+        step = np.zeros(len(rank), np.int64)
+        step[1:] = rank[order][1:] != rank[order][:-1]
+        place = np.empty_like(rank)
+        place[order] = np.cumsum(step) + 1
         after = np.zeros_like(rank)
-        after[:-known] = rank[known:] + 1 if known < len(rank) else 0
+        after[:-known] = place[known:]
         after[left <= known] = 0
-        keys = rank * (int(after.max()) + 1) + after
-        order = np.argsort(keys, kind="stable")
-        step = np.zeros(len(keys), np.int64)
-        step[1:] = keys[order][1:] != keys[order][:-1]
-        rank = np.empty_like(keys)
-        rank[order] = np.cumsum(step)
-        known *= 2
-        if known >= left.max():
-            return order
+        rank, known = place * (len(rank) + 2) + after, 2 * known
 
 
 def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +179,7 @@ def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH
 
 def _covered(group: pa.Table) -> pa.Table:
     """Spans of a group's documents that an earlier document has too."""
-    doc, text_hash, start, count = (np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in group[c]]) for c in ("docs", "hashes", "starts", "counts"))
+    doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in group[c]]) for c in ("docs", "hashes", "starts", "counts", "grams"))
     blob = b"".join(v.as_py() for v in group["body"])
     ends = np.cumsum(count + LENGTH - 1)
     # Copies of a segment count once, with the smallest doc_id that has it.
@@ -167,17 +188,24 @@ def _covered(group: pa.Table) -> pa.Table:
     least = np.full(len(single), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, doc)
     sizes = np.array([len(s) for s in single])
-    text = np.frombuffer(b"".join(single), np.uint8)
     stops = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    left = stops[owner] - np.arange(len(text))
-    order, new = long_string_classes(text, left)
-    number = np.cumsum(new) - 1
-    firsts = np.full(number[-1] + 1, np.iinfo(np.int64).max)
-    whole = left[order] >= LENGTH
-    np.minimum.at(firsts, number[whole], least[owner[order[whole]]])
-    earliest = np.full(len(text), np.iinfo(np.int64).max)
-    earliest[order[whole]] = firsts[number[whole]]
+    earliest = np.repeat(least, sizes)
+    # Only segments led by the same gram can share a window.
+    lead = np.zeros(len(single), np.int64)
+    lead[kind] = gram
+    _, same, times = np.unique(lead, return_inverse=True, return_counts=True)
+    crowd = times[same] > 1
+    if crowd.any():
+        text = np.frombuffer(b"".join(s for s, c in zip(single, crowd.tolist()) if c), np.uint8)
+        left = (np.repeat(stops, sizes) - np.arange(sizes.sum()))[np.repeat(crowd, sizes)]
+        order, new = long_string_classes(text, left)
+        number = np.cumsum(new) - 1
+        whole = left[order] >= LENGTH
+        own = earliest[np.repeat(crowd, sizes)]
+        firsts = np.full(number[-1] + 1, np.iinfo(np.int64).max)
+        np.minimum.at(firsts, number[whole], own[order[whole]])
+        own[order[whole]] = firsts[number[whole]]
+        earliest[np.repeat(crowd, sizes)] = own
     # Every place of a segment compares its own doc_id with the earliest of each window.
     at = np.repeat((stops - sizes)[kind], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     hit = earliest[at] < np.repeat(doc, count)
@@ -215,21 +243,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         bits = np.frombuffer(shared.value, np.uint8)
         for part, texts in text_slices(batches):
             data = [t.encode() for t in texts]
-            owner, start, count, hashes = segments(data)
-            slots = _slots(hashes)
-            keep = bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0
+            owner, start, count, hashes, slots = segments(data)
+            keep = ((bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0) & (slots >= 0)).any(axis=1)
             owner, start, count = owner[keep], start[keep], count[keep]
-            group = (hashes[keep] % np.uint64(groups)).astype(np.int64)
+            group, grams = (hashes[keep] % np.uint64(groups)).astype(np.int64), hashes[keep].view(np.int64)
             sort = np.argsort(group, kind="stable")
-            owner, start, count, group = owner[sort], start[sort], count[sort], group[sort]
+            owner, start, count, group, grams = owner[sort], start[sort], count[sort], group[sort], grams[sort]
             doc_ids, text_hashes = (part.column(c).to_numpy() for c in ("doc_id", "text_hash"))
             bodies = [data[o][s : s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
             cuts = [*np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist(), len(group)] if len(group) else [0]
             pack = lambda values: pa.array([values[a:b].astype(np.int64).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-            columns = [pa.array(group[cuts[:-1]], pa.int64()), pack(doc_ids[owner]), pack(text_hashes[owner]), pack(start), pack(count)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(bodies[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "body"])
+            columns = [pa.array(group[cuts[:-1]], pa.int64()), pack(doc_ids[owner]), pack(text_hashes[owner]), pack(start), pack(count), pack(grams)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(bodies[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "grams", "body"])
 
-    dealt = rows.mapInArrow(deal, "group long, docs binary, hashes binary, starts binary, counts binary, body binary")
+    dealt = rows.mapInArrow(deal, "group long, docs binary, hashes binary, starts binary, counts binary, grams binary, body binary")
     return dealt.groupBy("group").applyInArrow(_covered, "doc_id long, text_hash long, spans binary")
 
 
