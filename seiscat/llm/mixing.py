@@ -21,7 +21,7 @@ from seiscat.llm.common import documents
 BLOCK_CHARS = 1 << 16
 FRAME_SLOTS = 1 << 13
 FLATTEN = 0.7
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 512
 
 
 def frame(shares: list[int]) -> list[int]:

@@ -92,9 +92,10 @@ def _slot_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
         owner, _, _, _, slots = segments([t.encode() for t in texts])
         pairs = (slots * len(texts) + owner[:, None])[slots >= 0]
-        pairs = np.unique(pairs) // len(texts)
-        seen, times = np.unique(pairs, return_counts=True)
-        seen = np.repeat(seen, np.minimum(times, 2))
+        pairs.sort()
+        seen = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]] // len(texts)
+        # Twice is enough: drop a slot's third document and those after it.
+        seen = seen[np.append([True, True], seen[2:] != seen[:-2])[: len(seen)]]
         cuts = np.searchsorted(seen, np.arange(SKETCH_PARTS + 1) << SLOT_BITS - 6)
         lists = [seen[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(lists, pa.binary())], ["part", "slots"])

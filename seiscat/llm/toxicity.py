@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -205,9 +206,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 words = set(WORD.findall(text.lower()))
                 if len(known) > 300_000:  # only bounds memory
                     known.clear()
-                for word in words - known.keys():
+                for word in words.difference(known):
                     known[word] = shared.value.word_weight(word)
-                sums.append(sum(map(known.__getitem__, sorted(words))))
+                sums.append(fsum(map(known.__getitem__, words)))
             scores = 1 / (1 + np.exp(-np.clip(np.array(sums) + shared.value.base, -30, 30)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array((scores >= DECIDED).astype(np.int32))], ["doc_id", "score", "predicted"])
 
