@@ -31,6 +31,8 @@ PLACE_BITS = 28
 SLOT_BITS = 28
 SKETCH_PARTS = 64
 GROUP_BYTES = 2_000_000
+# What goes along with each segment, in as few bytes as it needs.
+PACKED = {"docs": np.int64, "hashes": np.int64, "starts": np.uint32, "counts": np.uint8, "grams": np.uint32}
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -180,7 +182,7 @@ def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH
 
 def _covered(group: pa.Table) -> pa.Table:
     """Spans of a group's documents that an earlier document has too."""
-    doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), np.int64) for v in group[c]]) for c in ("docs", "hashes", "starts", "counts", "grams"))
+    doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in group[c]]).astype(np.int64) for c, kind in PACKED.items())
     blob = b"".join(v.as_py() for v in group["body"])
     ends = np.cumsum(count + LENGTH - 1)
     # Copies of a segment count once, with the smallest doc_id that has it.
@@ -247,14 +249,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             owner, start, count, hashes, slots = segments(data)
             keep = ((bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0) & (slots >= 0)).any(axis=1)
             owner, start, count = owner[keep], start[keep], count[keep]
-            group, grams = (hashes[keep] % np.uint64(groups)).astype(np.int64), hashes[keep].view(np.int64)
+            group, grams = (hashes[keep] % np.uint64(groups)).astype(np.int64), hashes[keep] >> np.uint64(32)
             sort = np.argsort(group, kind="stable")
             owner, start, count, group, grams = owner[sort], start[sort], count[sort], group[sort], grams[sort]
             doc_ids, text_hashes = (part.column(c).to_numpy() for c in ("doc_id", "text_hash"))
             bodies = [data[o][s : s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
             cuts = [*np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist(), len(group)] if len(group) else [0]
-            pack = lambda values: pa.array([values[a:b].astype(np.int64).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-            columns = [pa.array(group[cuts[:-1]], pa.int64()), pack(doc_ids[owner]), pack(text_hashes[owner]), pack(start), pack(count), pack(grams)]
+            values = zip((doc_ids[owner], text_hashes[owner], start, count, grams), PACKED.values())
+            packed = [pa.array([v.astype(kind)[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for v, kind in values]
+            columns = [pa.array(group[cuts[:-1]], pa.int64()), *packed]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(bodies[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "grams", "body"])
 
     dealt = rows.mapInArrow(deal, "group long, docs binary, hashes binary, starts binary, counts binary, grams binary, body binary")
