@@ -10,13 +10,13 @@ is still undivided shares a string at least that long.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +99,8 @@ def _slot_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Twice is enough: drop a slot's third document and those after it.
         seen = seen[np.append([True, True], seen[2:] != seen[:-2])[: len(seen)]]
         cuts = np.searchsorted(seen, np.arange(SKETCH_PARTS + 1) << SLOT_BITS - 6)
-        lists = [seen[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
+        # Sorted numbers: their differences are small and pack well.
+        lists = [zstandard.compress(np.diff(seen[a:b], prepend=0).astype(np.uint32).tobytes(), 1) for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(lists, pa.binary())], ["part", "slots"])
 
 
@@ -107,7 +108,7 @@ def _shared_slots(lists: pa.Table) -> pa.Table:
     part, size = lists["part"][0].as_py(), 1 << SLOT_BITS - 6
     times = np.zeros(size, np.uint8)
     for own in lists["slots"]:
-        seen, count = np.unique(np.frombuffer(own.as_py(), np.uint32).astype(np.int64) - part * size, return_counts=True)
+        seen, count = np.unique(np.cumsum(np.frombuffer(zstandard.decompress(own.as_py()), np.uint32), dtype=np.int64) - part * size, return_counts=True)
         times[seen] = np.minimum(times[seen] + count, 2)
     return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(times > 1).tobytes()], pa.binary())})
 
@@ -183,7 +184,7 @@ def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH
 def _covered(group: pa.Table) -> pa.Table:
     """Spans of a group's documents that an earlier document has too."""
     doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in group[c]]).astype(np.int64) for c, kind in PACKED.items())
-    blob = b"".join(v.as_py() for v in group["body"])
+    blob = b"".join(zstandard.decompress(v.as_py()) for v in group["body"])
     ends = np.cumsum(count + LENGTH - 1)
     # Copies of a segment count once, with the smallest doc_id that has it.
     single: dict[bytes, int] = {}
@@ -258,7 +259,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             values = zip((doc_ids[owner], text_hashes[owner], start, count, grams), PACKED.values())
             packed = [pa.array([v.astype(kind)[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for v, kind in values]
             columns = [pa.array(group[cuts[:-1]], pa.int64()), *packed]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([b"".join(bodies[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "grams", "body"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([zstandard.compress(b"".join(bodies[a:b]), 3) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "grams", "body"])
 
     dealt = rows.mapInArrow(deal, "group long, docs binary, hashes binary, starts binary, counts binary, grams binary, body binary")
     return dealt.groupBy("group").applyInArrow(_covered, "doc_id long, text_hash long, spans binary")
