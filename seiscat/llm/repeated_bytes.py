@@ -30,7 +30,7 @@ PLACE_BITS = 28
 # A sketch of fixed size tells which strings only one document has.
 SLOT_BITS = 28
 SKETCH_PARTS = 64
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 3_000_000
 # What goes along with each segment, in as few bytes as it needs.
 PACKED = {"docs": np.int64, "hashes": np.int64, "starts": np.uint32, "counts": np.uint8, "grams": np.uint32}
 
