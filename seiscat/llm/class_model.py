@@ -142,13 +142,14 @@ def fit_class_model(texts: DataFrame) -> ClassModel:
     rare = int(tokens - counts[: len(clustered)].sum())
     sizes[own[-1]] = rare
     inside = np.log10(np.maximum(counts, 1) / np.maximum(sizes[classes[:-1]], 1))
-    inside[len(clustered) :] += seen_share(rare, once)
+    inside[len(clustered) :] += np.log10(1 - unseen_share(rare, once))
     return ClassModel({w.encode(): i for i, w in enumerate(words)}, np.append(counts, 0), classes, np.append(inside, 0), links, tokens, types, rare, once, table)
 
 
-def seen_share(rare: int, once: int) -> float:
-    """Log share of known words in the class of rare ones; the rest is for unseen words."""
-    return float(np.log10(1 - (once + 1) / (rare + 2)))
+def unseen_share(rare: int, once: int) -> float:
+    """Share of unseen words in the class of rare ones: half of it at most, which
+    matters only where most words seen once are clustered."""
+    return min(0.5, (once + 1) / (rare + 2))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -180,7 +181,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     schema = "doc_id long, row long, n_tokens long, n_known long, base double, class_score double, others array<string>"
     scored = written(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, schema), "scored")
     count = F.coalesce("count", F.lit(0))
-    inside = F.when(count > 0, F.log10(count / F.lit(float(max(model.rare, 1)))) + seen_share(model.rare, model.once)).otherwise(float(np.log10((model.once + 1) / (model.rare + 2))))
+    unseen = unseen_share(model.rare, model.once)
+    inside = F.when(count > 0, F.log10(count / F.lit(float(max(model.rare, 1)))) + float(np.log10(1 - unseen))).otherwise(float(np.log10(unseen)))
     others = scored.select("row", F.explode("others").alias("word")).join(model.table, "word", "left")
     others = others.groupBy("row").agg(
         F.count_if(count > 0).alias("more_known"),

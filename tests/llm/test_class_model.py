@@ -50,4 +50,4 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r.n_tokens for r in got if r.doc_id in (0, 1, 2)} == {1}
     assert score_texts(no_docs, model).collect() == []
     unseen = score_texts(odd_docs, fit_class_model(no_docs)).collect()
-    assert len(unseen) == len(got) and all(r.n_known == 0 for r in unseen)
+    assert len(unseen) == len(got) and all(r.n_known == 0 and r.score <= 0 for r in unseen)
