@@ -1,5 +1,7 @@
-"""Run one job from the command line and write its result.
+"""Load a deployment, or run one job and write its result, from the command line.
 
+    python -m seiscat backfill hdfs:///quakes URL_TEMPLATE --years 2024 2025
+    python -m seiscat daily hdfs:///quakes https://bulletins.example/
     python -m seiscat list
     python -m seiscat run clean_bulletin /data/tables /data/out/clean --format parquet
 """
@@ -7,10 +9,12 @@
 from __future__ import annotations
 
 import argparse
+import calendar
 import inspect
 import sys
 
 from seiscat import jobs
+from seiscat.plans import loads
 from seiscat.session import build_session
 
 
@@ -25,6 +29,26 @@ def available_jobs() -> dict:
     return out
 
 
+def backfill(dep: loads.Deployment, years: list[str], months: list[str], template: str, transport=None) -> int:
+    """Load the archive months and print those that failed."""
+    run_id = loads.new_run_id()
+    loads.backfill_from_web(dep, years, months, template, transport, run_id)
+    report = dep.month_report(run_id).orderBy("page_seq")
+    for month in report.filter("outcome <> 'loaded'").toLocalIterator():
+        print(f"{month['year']} {month['month']}: {month['outcome']} {month['error'] or ''}".rstrip())
+    return 0
+
+
+def daily(dep: loads.Deployment, url: str, transport=None) -> int:
+    """Load the newest bulletin; a failure is printed and leaves the catalog as it was."""
+    try:
+        loads.daily_from_web(dep, url, transport)
+    except loads.ScrapeError as failure:
+        print(f"daily load failed, catalog unchanged: {failure}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="seiscat")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -34,7 +58,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("output", help="where to write the result")
     run.add_argument("--format", default="parquet")
-    run.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    archive = sub.add_parser("backfill", help="load archive months into a deployment's catalog")
+    archive.add_argument("root", help="the deployment's folder")
+    archive.add_argument("template", help="page address with {year} and {month}")
+    archive.add_argument("--years", nargs="+", required=True)
+    archive.add_argument("--months", nargs="+", default=list(calendar.month_name)[1:])
+    newest = sub.add_parser("daily", help="load the newest bulletin into a deployment's catalog")
+    newest.add_argument("root", help="the deployment's folder")
+    newest.add_argument("url", help="address of the newest bulletin")
+    for command in (run, archive, newest):
+        command.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -42,6 +75,10 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(registry.items()):
             print(f"{name:36s} {(inspect.getdoc(fn) or '').splitlines()[0] if inspect.getdoc(fn) else ''}")
         return 0
+    if args.command == "backfill":
+        return backfill(loads.Deployment(build_session(args.master), args.root), args.years, args.months, args.template)
+    if args.command == "daily":
+        return daily(loads.Deployment(build_session(args.master), args.root), args.url)
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m seiscat list'")
     spark = build_session(args.master)

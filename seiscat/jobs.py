@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seiscat.functions import cleaning as C
 from seiscat.functions.keys import location_point as point_of
-from seiscat.operators import analytics, fetches, landing, spatial
+from seiscat.operators import analytics, fetches, hazard, landing, partners, provinces, spatial
 from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
@@ -121,11 +121,13 @@ def parse_quality_report(spark, tables_dir):
 
 
 def bad_value_quarantine(spark, tables_dir):
-    """Quarantine rows are written beside the load and read back."""
-    work = new_work_dir(spark, "quarantine")
+    """Stage every record, bad values as NULL, and set the records that have
+    such values aside as landed; returns the latter."""
+    dep = loads.Deployment(spark, new_work_dir(spark, "quarantine"))
     rows = _rows(spark, tables_dir)
-    _quarantine(rows).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine")
+    loads.stage_rows(dep, rows, "load")
+    _quarantine(rows).write.mode("overwrite").parquet(f"{dep.root}/quarantine")
+    return spark.read.parquet(f"{dep.root}/quarantine")
 
 
 # -- keys, ids and catalog shape -------------------------------------------
@@ -165,14 +167,14 @@ def repartition_catalog_by_month(spark, tables_dir):
 def repair_location_points(spark, tables_dir):
     """Rebuild every point of a month-partitioned catalog copy; read it back."""
     store = CatalogStore(spark, f"{new_work_dir(spark, 'catalog')}/catalog").load_from(_catalog(spark, tables_dir))
-    store.rewrite(cat_ops.repair_location_points(store.read()), "points")
+    store.rewrite(cat_ops.repair_location_points)
     return store.read()
 
 
 def catalog_dedupe_repair(spark, tables_dir):
     """Rewrite a month-partitioned catalog with one row per key; read it back."""
     store = CatalogStore(spark, f"{new_work_dir(spark, 'catalog')}/catalog").load_from(_catalog(spark, tables_dir))
-    store.rewrite(cat_ops.catalog_dedupe_repair(store.read()), "repair")
+    store.rewrite(cat_ops.catalog_dedupe_repair)
     return store.read()
 
 
@@ -193,6 +195,24 @@ def merge_catalog_update(spark, tables_dir):
     return store.read()
 
 
+def create_catalog(spark, tables_dir):
+    """Name a stored catalog, merge the landed events, and count its rows by
+    that name per month before and after."""
+    work = new_work_dir(spark, "catalog")
+    store = CatalogStore(spark, f"{work}/catalog").load_from(_catalog(spark, tables_dir))
+    store.declare("quakes", "events_" + work.rsplit("-", 1)[-1])
+
+    def rows_by_month(count: str) -> DataFrame:
+        path = f"{work}/{count}"
+        spark.table(store.table).groupBy("event_month").agg(F.count(F.lit(1)).alias(count)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    before = rows_by_month("n_before")
+    store.merge_keep(cat_ops.dedupe_staging(_clean(landing_rows(spark, tables_dir))), "landing")
+    after = rows_by_month("n_after")
+    return after.join(before, "event_month", "left").select("event_month", F.coalesce("n_before", F.lit(0)).alias("n_before"), "n_after")
+
+
 # -- catalog reports ---------------------------------------------------------
 def monthly_province_counts(spark, tables_dir):
     """Catalog rows, distinct events and largest magnitude per month and province."""
@@ -239,6 +259,19 @@ def _manifest(spark, tables_dir):
     return read_table(spark, tables_dir, "archive_manifest")
 
 
+ARCHIVE_URL = "https://bulletins.quakewatch.invalid/monthly/{year}/{year}_{month}.html"
+
+
+def archive_manifest(spark, tables_dir):
+    """Every year with every month, both in their stored order, and the page of each."""
+
+    def in_order(column: str) -> list[str]:
+        first = _manifest(spark, tables_dir).groupBy(column).agg(F.min("page_seq").alias("_first"))
+        return [r[0] for r in first.orderBy("_first").collect()]
+
+    return http.archive_manifest(spark, in_order("year"), in_order("month"), ARCHIVE_URL)
+
+
 def fetch_outcome_summary(spark, tables_dir):
     """Per URL: attempts, successes, HTTP and connection failures, latest outcome."""
     return fetches.fetch_outcome_summary(_pages(spark, tables_dir))
@@ -313,12 +346,10 @@ def extraction_summary_per_fetch(spark, tables_dir):
 def union_archive_rows(spark, tables_dir):
     """Event rows of every successfully fetched archive month, repeats kept."""
     pages = _pages(spark, tables_dir)
-    kept = fetches.skip_failed_pages(fetches.latest_fetch_per_page(_manifest(spark, tables_dir), pages))
-    used = pages.join(kept.select("fetch_id", "page_seq"), ["fetch_id", "page_seq"], "left_semi")
-    rows = html_tables.event_rows(used)
-    return rows.join(kept.select("fetch_id", "page_seq"), "fetch_id").select(
-        "page_seq", "row_seq", *RAW_FIELDS
-    )
+    attempts = loads.note_attempts(spark, _manifest(spark, tables_dir), pages, f"{new_work_dir(spark, 'archive')}/attempts")
+    kept = fetches.skip_failed_pages(attempts).select("fetch_id", "page_seq")
+    rows = html_tables.event_rows(loads.pages_of_months(pages, kept))
+    return rows.join(kept, "fetch_id").select("page_seq", "row_seq", *RAW_FIELDS)
 
 
 # -- snapshots ----------------------------------------------------------------
@@ -404,6 +435,21 @@ def backfill_load(spark, tables_dir):
     return loads.backfill_load(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
 
 
+def backfill_month_report(spark, tables_dir):
+    """Run a backfill and return its account of every archive month."""
+    dep = _deployment(spark, tables_dir, "backfill")
+    loads.backfill_load(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir), run_id="backfill")
+    return dep.month_report("backfill")
+
+
+def bootstrap_catalog(spark, tables_dir):
+    """A new catalog from the archive of 2020 to 2025 and the newest bulletin."""
+    dep = loads.Deployment(spark, new_work_dir(spark, "bootstrap"))
+    years = [str(year) for year in range(2020, 2026)]
+    manifest = _manifest(spark, tables_dir).filter(F.col("year").isin(years))
+    return loads.bootstrap_catalog(dep, manifest, _pages(spark, tables_dir))
+
+
 # -- landing-folder reports ---------------------------------------------------
 def _timed_landing(spark, tables_dir):
     return landing.with_file_times(_clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir))
@@ -450,3 +496,34 @@ def event_clusters(spark, tables_dir):
 def province_from_coordinates(spark, tables_dir):
     """Provinces for events without one, from the nearest labelled event."""
     return spatial.province_from_coordinates(_catalog(spark, tables_dir))
+
+
+def decluster_catalog(spark, tables_dir):
+    """Mainshocks, and the parents of fore- and aftershocks."""
+    return hazard.decluster_catalog(_catalog(spark, tables_dir))
+
+
+def seismicity_rate_map(spark, tables_dir):
+    """Smoothed yearly rates of mainshocks on a grid of 0.1 degrees."""
+    return hazard.seismicity_rate_map(_catalog(spark, tables_dir))
+
+
+# -- a second agency ------------------------------------------------------------
+def _partner(spark, tables_dir):
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "partner_events")
+
+
+def match_partner_events(spark, tables_dir):
+    """Each partner report with the catalog event it describes."""
+    return partners.match_partner_events(_partner(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def unified_catalog(spark, tables_dir):
+    """Catalog events and those that only the partner has, on one magnitude scale."""
+    return partners.unified_catalog(_catalog(spark, tables_dir), _partner(spark, tables_dir))
+
+
+def province_spelling_variants(spark, tables_dir):
+    """Provinces spelled in several ways, with the spelling to prefer."""
+    return provinces.province_spelling_variants(_catalog(spark, tables_dir), _partner(spark, tables_dir))

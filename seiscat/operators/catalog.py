@@ -94,8 +94,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def new_keys_for_catalog(batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Batch records (already one per key) whose key the catalog lacks, conformed.
+def missing_keys(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Cleaned records whose six-field key the catalog lacks.
 
     Only the catalog's key columns are read for the anti-join. They are made
     distinct first: the aggregate combines copies map-side, so an event stored
@@ -104,8 +104,12 @@ def new_keys_for_catalog(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     b = batch_match_key(batch)
     c = catalog_match_key(catalog.select(*CATALOG_KEY)).select(*MATCH_KEY).distinct()
-    fresh = b.join(c, _null_safe_on(b, c, MATCH_KEY), "left_anti").drop(*MATCH_KEY)
-    return conform_to_catalog(fresh, keep=[])
+    return b.join(c, _null_safe_on(b, c, MATCH_KEY), "left_anti").drop(*MATCH_KEY)
+
+
+def new_keys_for_catalog(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Batch records (already one per key) whose key the catalog lacks, conformed."""
+    return conform_to_catalog(missing_keys(batch, catalog), keep=[])
 
 
 def merge_keep(catalog: DataFrame, batch: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@ months to skip and the period that labels a backfill.
 
 "Newest" is the greatest ``fetched_at`` with ties to the smaller ``fetch_id``;
 it is computed as a ``max`` over a struct, an aggregate that combines
-map-side, instead of a ranking window. Page bodies are large; the month
-bookkeeping reads them only for the attempts it needs.
+map-side, instead of a ranking window. Page bodies are large and never
+shuffled: pages stored with a ``has_html`` flag are not read for them at all,
+others only to see whether there is one.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from seiscat.functions.naming import snapshot_name as name_of
 
 
-def fetch_ok(status="status", html="html") -> "F.Column":
-    """A usable fetch: HTTP 200 with a body."""
-    return (F.col(status) == 200) & F.col(html).isNotNull()
+def has_body(pages: DataFrame) -> "F.Column":
+    """Whether a fetch brought a page, from the stored flag where there is one."""
+    return F.col("has_html") if "has_html" in pages.columns else F.col("html").isNotNull()
 
 
 def _newest(*fields: str) -> "F.Column":
@@ -42,7 +43,7 @@ def fetch_outcome_summary(pages: DataFrame) -> DataFrame:
         pages.groupBy("url")
         .agg(
             F.count(F.lit(1)).alias("n_attempts"),
-            count_if(fetch_ok()).alias("n_ok"),
+            count_if((F.col("status") == 200) & has_body(pages)).alias("n_ok"),
             count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("n_http_error"),
             count_if(F.col("status").isNull()).alias("n_conn_error"),
             _newest("status", "fetched_at").alias("_last"),
@@ -59,42 +60,48 @@ def fetch_outcome_summary(pages: DataFrame) -> DataFrame:
     )
 
 
-# Above this many newest attempts the body check joins instead of filtering
-# by a literal id list.
-MAX_ID_FILTER = 10_000
+def month_attempts(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per archive month: its newest attempt, with error text and ``ok``.
 
-
-def latest_fetch_per_page(manifest: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per archive month: its newest attempt and whether it succeeded.
-
-    The newest attempt is found from the small columns alone; the page body
-    is then checked only for those attempts (one per archive month, a number
-    bounded by the manifest) through an id filter the Parquet scan can use
-    to skip row groups, instead of reading every stored page.
     Months never fetched keep a row with NULL attempt fields and ``ok`` false.
     """
     newest = (
-        pages.filter(F.col("page_seq").isNotNull())
+        pages.withColumn("has_html", has_body(pages))
+        .filter(F.col("page_seq").isNotNull())
         .groupBy("page_seq")
-        .agg(_newest("fetch_id", "status", "fetched_at").alias("_last"))
-        .select(
-            "page_seq",
-            F.col("_last.fetch_id").alias("fetch_id"),
-            F.col("_last.status").alias("status"),
-            F.col("_last.fetched_at").alias("fetched_at"),
-        )
+        .agg(_newest("fetch_id", "status", "fetched_at", "error", "has_html").alias("_last"))
+        .select("page_seq", *[F.col(f"_last.{c}").alias(c) for c in ("fetch_id", "status", "fetched_at", "error", "has_html")])
     )
-    ids = [r[0] for r in newest.filter(F.col("status") == 200).select("fetch_id").limit(MAX_ID_FILTER + 1).collect()]
-    if len(ids) <= MAX_ID_FILTER:
-        bodies = pages.filter(F.col("fetch_id").isin(ids)) if ids else pages.limit(0)
-    else:
-        bodies = pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
-    with_body = bodies.filter(F.col("html").isNotNull()).select("fetch_id", F.lit(True).alias("_body"))
-    checked = newest.join(with_body, "fetch_id", "left").withColumn(
-        "ok", (F.col("status") == 200) & F.coalesce("_body", F.lit(False))
+    ok = F.coalesce((F.col("status") == 200) & F.col("has_html"), F.lit(False))
+    return manifest.select("page_seq", "year", "month").join(newest, "page_seq", "left").withColumn("ok", ok)
+
+
+def latest_fetch_per_page(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per archive month: its newest attempt and whether it succeeded."""
+    return month_attempts(manifest, pages).select("page_seq", "year", "month", "fetch_id", "status", "fetched_at", "ok")
+
+
+def month_report(attempts: DataFrame, extraction: DataFrame, new_events: DataFrame) -> DataFrame:
+    """What became of every archive month of a backfill.
+
+    ``extraction`` holds ``(fetch_id, found, n_rows, n_short)`` and
+    ``new_events`` ``(fetch_id, n_new_events)`` of the fetches that were read.
+    ``outcome`` is ``loaded`` or the first thing that went wrong; only loaded
+    months have counts.
+    """
+    outcome = (
+        F.when(F.col("fetch_id").isNull(), "never_fetched")
+        .when(F.col("status").isNull(), "no_answer")
+        .when(F.col("status") != 200, "http_error")
+        .when(~F.col("has_html"), "no_body")
+        .when(~F.coalesce("found", F.lit(False)), "no_table")
+        .otherwise("loaded")
     )
-    return manifest.select("page_seq", "year", "month").join(checked, "page_seq", "left").select(
-        "page_seq", "year", "month", "fetch_id", "status", "fetched_at", F.coalesce("ok", F.lit(False)).alias("ok")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_short", "n_new_events")]
+    return (
+        attempts.join(extraction.select("fetch_id", "found", "n_rows", "n_short"), "fetch_id", "left")
+        .join(new_events, "fetch_id", "left")
+        .select("page_seq", "year", "month", "fetch_id", "status", "error", outcome.alias("outcome"), *counts)
     )
 
 
@@ -109,9 +116,11 @@ def last_fetched_period(kept: DataFrame) -> DataFrame:
 
 
 def latest_bulletin_fetch(pages: DataFrame) -> DataFrame:
-    """The newest attempt at the latest-bulletin page (no archive position)."""
+    """The newest attempt at the latest-bulletin page (no archive position),
+    without its body."""
     return (
         pages.filter(F.col("page_seq").isNull())
+        .select("fetch_id", "status", "fetched_at", has_body(pages).alias("has_html"))
         .orderBy(F.col("fetched_at").desc(), F.col("fetch_id").asc())
         .limit(1)
     )

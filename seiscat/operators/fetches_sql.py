@@ -38,3 +38,11 @@ SELECT fetch_id,
        || CAST(day(fetched_at {UTC}) AS VARCHAR) || '_' || strftime(fetched_at {UTC}, '%H') || '_'
        || strftime(fetched_at {UTC}, '%M') || '_earthquake_data.csv' AS snapshot_name
 FROM bulletin_pages"""
+
+ARCHIVE_MANIFEST_SQL = """
+WITH years AS (SELECT year, min(page_seq) AS y FROM archive_manifest GROUP BY year),
+months AS (SELECT month, min(page_seq) AS m FROM archive_manifest GROUP BY month)
+SELECT row_number() OVER (ORDER BY y, m) - 1 AS page_seq, year, month,
+    'https://bulletins.quakewatch.invalid/monthly/' || year || '/' || year || '_' || month || '.html' AS url
+FROM years CROSS JOIN months
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seiscat.functions.keys import event_month
 from seiscat.operators.catalog import MATCH_KEY, batch_match_key, catalog_match_key
 from seiscat.schemas import CLEAN_KEY, PARTITION_COLUMN
+from seiscat.session import shared_root
 from seiscat.sources.snapshots import list_snapshots, snapshot_of
 
 MICROS_PER_MINUTE = 60 * 1_000_000
@@ -114,8 +115,11 @@ def snapshot_new_keys(clean: DataFrame, files: DataFrame, catalog: DataFrame, fo
     """
     listing = list_snapshots(files, folder).withColumn("snapshot", snapshot_of(F.col("path")))
     snap_time = listing.groupBy("snapshot").agg(F.max("modification_time").alias("modification_time"))
-    rows = clean.join(listing.select("path", "snapshot"), "path", "inner").join(snap_time, "snapshot")
-    keyed = batch_match_key(rows)
+    shared_root(clean.sparkSession)
+    # Checkpointed, so that its partitioning isn't reused for the records and
+    # Spark can split a large file's.
+    times = listing.select("path", "snapshot").join(snap_time, "snapshot").checkpoint()
+    keyed = batch_match_key(clean.join(times, "path"))
     per_key_snapshot = keyed.groupBy(*MATCH_KEY, "snapshot", "modification_time").agg(F.count(F.lit(1)).alias("_n"))
     counts = per_key_snapshot.groupBy("snapshot", "modification_time").agg(
         F.sum("_n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_keys")

@@ -191,7 +191,9 @@ def event_clusters(catalog: DataFrame, link_km: float = LINK_KM, link_hours: int
     labelled = members.join(comps, F.col("node") == F.col("comp_node"), "left").select(
         "id", F.coalesce("root", "node").alias("cluster_id")
     )
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # Checkpointed, so that both sides are shuffled anew and Spark can split the
+    # partition of a cluster that holds much of the catalog.
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return labelled.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 
 

@@ -5,6 +5,8 @@ A deployment folder holds::
     landing/            CSV snapshots, one per scrape
     staging/{run}/      cleaned rows of one run (Parquet, replaced on rerun)
     rejects/{run}/      pages without an event table and short rows
+    attempts/{run}/     a backfill's newest fetch of every archive month
+    months/{run}/       a backfill's report: every month loaded, or why not
     catalog/            the event catalog, partitioned by event_month
 
 Every step reads what the previous one wrote, so a failed step can be rerun
@@ -15,33 +17,37 @@ the parser runs on executors and its output feeds rows, rejects and checks.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.functions.naming import snapshot_name
-from seiscat.operators.catalog import dedupe_staging
+from seiscat.operators.catalog import missing_keys, dedupe_staging
 from seiscat.operators.cleaning import clean_bulletin
 from seiscat.operators.fetches import (
     last_fetched_period,
     latest_bulletin_fetch,
-    latest_fetch_per_page,
+    month_attempts,
+    month_report,
     skip_failed_pages,
 )
-from seiscat.schemas import RAW_FIELDS
+from seiscat.schemas import CLEAN_KEY, RAW_FIELDS
 from seiscat.session import ensure_utc
 from seiscat.sources.catalog_store import CatalogStore, overwrite_staging
 from seiscat.sources.html_tables import (
+    event_rows_from_parsed,
     extract_tables,
+    extraction_summary,
     page_extract_rejects,
-    project_cells,
-    strip_table_cells,
-    explode_table_rows,
 )
 from seiscat.sources.snapshots import read_snapshot_csv, write_snapshot
 
 
+log = logging.getLogger(__name__)
+
+
 class ScrapeError(RuntimeError):
     """The page a run depends on could not be fetched or has no event table."""
 
@@ -64,6 +70,16 @@ class Deployment:
     def parsed(self, run_id: str) -> str:
         return f"{self.root}/parsed/{run_id}"
 
+    def attempts(self, run_id: str) -> str:
+        return f"{self.root}/attempts/{run_id}"
+
+    def months(self, run_id: str) -> str:
+        return f"{self.root}/months/{run_id}"
+
+    def month_report(self, run_id: str) -> DataFrame:
+        """What a backfill did with every archive month."""
+        return self.spark.read.parquet(self.months(run_id))
+
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
@@ -94,7 +110,7 @@ def scrape_latest_bulletin(dep: Deployment, pages: DataFrame, run_id: str | None
     """
     ensure_utc(dep.spark)
     run_id = run_id or new_run_id()
-    newest = latest_bulletin_fetch(pages).select("fetch_id", "status", "fetched_at", F.col("html").isNotNull().alias("has_html")).collect()
+    newest = latest_bulletin_fetch(pages).collect()
     if not newest:
         raise ScrapeError("no fetch of the latest-bulletin page")
     fetch = newest[0]
@@ -108,11 +124,26 @@ def scrape_latest_bulletin(dep: Deployment, pages: DataFrame, run_id: str | None
     _write_rejects(dep, parsed, run_id, strict)
     name = dep.spark.range(1).select(snapshot_name(F.lit(fetch["fetched_at"]))).first()[0]
     target = f"{dep.landing}/{name}"
-    rows = project_cells(strip_table_cells(explode_table_rows(parsed)))
+    rows = event_rows_from_parsed(parsed)
     write_snapshot(rows.sortWithinPartitions("fetch_id", "row_seq"), target)
     return target
 
 
+def note_attempts(spark: SparkSession, manifest: DataFrame, pages: DataFrame, path: str) -> DataFrame:
+    """Write every month's newest attempt to ``path`` and read it back.
+
+    Spark then knows the size of this small table and sends it to the pages
+    when they are joined, instead of shuffling page bodies.
+    """
+    month_attempts(manifest, pages).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def pages_of_months(pages: DataFrame, kept: DataFrame) -> DataFrame:
+    """The fetched pages of the kept months."""
+    return pages.join(kept.select("fetch_id", "page_seq"), ["fetch_id", "page_seq"], "left_semi")
+
+
 def scrape_archive_months(
     dep: Deployment,
     manifest: DataFrame,
@@ -125,22 +156,20 @@ def scrape_archive_months(
 
     Months whose newest fetch failed are skipped. The snapshot is named from
     the run time with the year and month of the last fetched period; when no
-    month succeeded nothing is written and ``None`` is returned.
+    month succeeded nothing is landed and ``None`` is returned.
     """
     ensure_utc(dep.spark)
     run_id = run_id or new_run_id()
-    kept = skip_failed_pages(latest_fetch_per_page(manifest, pages))
+    attempts = note_attempts(dep.spark, manifest, pages, dep.attempts(run_id))
+    kept = skip_failed_pages(attempts)
+    parsed = _parse_once(dep, pages_of_months(pages, kept), run_id)
+    _write_rejects(dep, parsed, run_id, strict)
     label = last_fetched_period(kept).collect()
     if not label:
         return None
-    used = pages.join(kept.select("fetch_id", "page_seq"), ["fetch_id", "page_seq"], "left_semi")
     if run_ts is None:
-        run_ts = used.agg(F.max("fetched_at")).first()[0]
-    parsed = _parse_once(dep, used, run_id)
-    _write_rejects(dep, parsed, run_id, strict)
-    rows = project_cells(strip_table_cells(explode_table_rows(parsed))).join(
-        kept.select("fetch_id", "page_seq"), "fetch_id"
-    )
+        run_ts = attempts.filter("ok").agg(F.max("fetched_at")).first()[0]
+    rows = event_rows_from_parsed(parsed).join(kept.select("fetch_id", "page_seq"), "fetch_id")
     name = dep.spark.range(1).select(
         snapshot_name(F.lit(run_ts), F.lit(label[0]["year"]), F.lit(label[0]["month"]))
     ).first()[0]
@@ -149,10 +178,26 @@ def scrape_archive_months(
     return target
 
 
+def report_months(dep: Deployment, run_id: str) -> DataFrame:
+    """Write what the run did with every archive month, before its merge.
+
+    New events are keys of the month's rows that the catalog lacks so far; a
+    key found in two months counts in both.
+    """
+    parsed = dep.spark.read.parquet(dep.parsed(run_id))
+    # An empty cell lands as an empty CSV field, which reads back as NULL.
+    cells = event_rows_from_parsed(parsed).select("fetch_id", *[F.nullif(c, F.lit("")).alias(c) for c in RAW_FIELDS])
+    keys = clean_bulletin(cells, keep=["fetch_id"]).select("fetch_id", *CLEAN_KEY).distinct()
+    new_events = missing_keys(keys, dep.catalog.read()).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_new_events"))
+    report = month_report(dep.spark.read.parquet(dep.attempts(run_id)), extraction_summary(parsed), new_events)
+    report.write.mode("overwrite").parquet(dep.months(run_id))
+    return dep.month_report(run_id)
+
+
 def stage_snapshot(dep: Deployment, snapshot_path: str, run_id: str) -> DataFrame:
     """Clean one landed snapshot and replace this run's staging table with it."""
     ensure_utc(dep.spark)
-    raw = read_snapshot_csv(dep.spark, snapshot_path, with_position=True)
+    raw = read_snapshot_csv(dep.spark, snapshot_path)
     return stage_rows(dep, raw, run_id)
 
 
@@ -185,16 +230,34 @@ def daily_load(dep: Deployment, pages: DataFrame, run_id: str | None = None, str
 def backfill_load(
     dep: Deployment, manifest: DataFrame, pages: DataFrame, run_ts=None, run_id: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """All archive months → one snapshot → staging → catalog; failed months skipped."""
+    """All archive months → one snapshot → staging → catalog.
+
+    Failed months are skipped; ``dep.month_report(run_id)`` accounts for every
+    month.
+    """
     run_id = run_id or new_run_id()
+    dep.catalog.create()
     snapshot = scrape_archive_months(dep, manifest, pages, run_ts, run_id, strict)
+    report_months(dep, run_id)
     if snapshot is not None:
         staged = stage_snapshot(dep, snapshot, run_id)
         merge_staging(dep, staged, run_id)
-    dep.catalog.create()
     return dep.catalog.read()
 
 
+def bootstrap_catalog(dep: Deployment, manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """A new catalog: the backfill, then the first daily load.
+
+    A daily load that fails is logged and leaves the backfill's catalog.
+    """
+    catalog = backfill_load(dep, manifest, pages)
+    try:
+        return daily_load(dep, pages)
+    except ScrapeError as failure:
+        log.warning("daily load failed, catalog unchanged: %s", failure)
+        return catalog
+
+
 def read_landed(dep: Deployment, snapshot_path: str) -> DataFrame:
     """The six raw fields of a landed snapshot as written."""
     return read_snapshot_csv(dep.spark, snapshot_path).select(*RAW_FIELDS)
@@ -210,9 +273,8 @@ def fetch_once(dep: Deployment, manifest: DataFrame, run_id: str, transport=None
 
     path = f"{dep.root}/pages/{run_id}"
     fetched = fetch_pages(manifest, transport, parallelism or DEFAULT_PARALLELISM)
-    fetched.withColumn("fetch_id", F.xxhash64(F.lit(run_id), F.col("url"), F.col("page_seq"))).write.mode(
-        "overwrite"
-    ).parquet(path)
+    ids = F.xxhash64(F.lit(run_id), F.col("url"), F.col("page_seq"))
+    fetched.withColumns({"fetch_id": ids, "has_html": F.col("html").isNotNull()}).write.mode("overwrite").parquet(path)
     return dep.spark.read.parquet(path)
 
 

@@ -78,3 +78,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, to note that a step is complete."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

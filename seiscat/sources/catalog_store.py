@@ -5,17 +5,21 @@ Plain Parquet has no MERGE, so the two merge modes are written as:
 - keep: the unseen keys are computed by an anti-join against only the batch's
   months (partition pruning), written to a staging folder, then appended. A
   replay finds them present and appends nothing.
-- update: the affected months are recomputed in full, written to a staging
-  folder, then swapped in with dynamic partition overwrite; other months are
+- update: the affected months are recomputed in full, written to a swap
+  folder, then put in place with dynamic partition overwrite; other months are
   never touched.
 
-Staging first means the catalog is never read and written by the same job,
-and a failed run leaves the catalog as it was or with complete months. One
-writer at a time is assumed.
+An overwrite deletes the old rows before the new ones are in place. A crash in
+between leaves them in the swap folder alone, complete but not marked as
+applied. Every later merge or rewrite first puts such a swap in place, so no
+row is lost. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,7 @@ from seiscat.operators.catalog import (
     with_event_month,
 )
 from seiscat.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, PARTITION_COLUMN
-from seiscat.session import path_exists
+from seiscat.session import child_folders, path_exists, write_marker
 
 
 def overwrite_staging(df: DataFrame, target: str, format: str = "parquet", options: dict | None = None) -> None:
@@ -33,18 +37,6 @@ def overwrite_staging(df: DataFrame, target: str, format: str = "parquet", optio
     df.write.format(format).options(**(options or {})).mode("overwrite").save(target)
 
 
-def declare_catalog_table(spark: SparkSession, database: str, table: str, location: str) -> str:
-    """Register the month-partitioned catalog in the session catalog (no rows
-    are written; an existing declaration is kept). Returns the table name."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
-    )
-    return f"{database}.{table}"
-
-
 class CatalogStore:
     """A month-partitioned catalog table at ``path`` with a staging area beside it."""
 
@@ -52,6 +44,8 @@ class CatalogStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging_root = self.path + "__staging"
+        self.swap_root = self.path + "__swaps"
+        self.table: str | None = None
 
     # -- creation ---------------------------------------------------------
     def exists(self) -> bool:
@@ -64,6 +58,30 @@ class CatalogStore:
             empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(self.path)
         return self
 
+    def declare(self, database: str, table: str) -> "CatalogStore":
+        """Name this catalog ``database.table`` in the session catalog.
+
+        Creates the database and the table where they are absent; an existing
+        declaration is kept. Stored months are visible by name at once, and so
+        are the months that this store merges later.
+        """
+        self.create()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CATALOG_SCHEMA.fields)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.path}__database'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
+            f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{self.path}'"
+        )
+        self.table = f"`{database}`.`{table}`"
+        self._publish()
+        return self
+
+    def _publish(self) -> None:
+        """Register new month folders with the declared table, if there is one."""
+        if self.table:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.table} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(self.table)
+
     def load_from(self, catalog: DataFrame) -> "CatalogStore":
         """Migrate an unpartitioned catalog into this table, every row unchanged.
 
@@ -77,6 +95,7 @@ class CatalogStore:
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path)
         )
+        self._publish()
         return self
 
     # -- reading ----------------------------------------------------------
@@ -111,6 +130,7 @@ class CatalogStore:
 
         Returns the number of rows inserted.
         """
+        self.finish_swaps()
         batch = self._stage(batch, f"batch-{batch_id}")
         months = self.batch_months(self._months_of(batch))
         if months == []:
@@ -123,37 +143,52 @@ class CatalogStore:
         n = staged_rows.count()
         if n:
             staged_rows.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path)
+            self._publish()
         return n
 
     def merge_update(self, clean_with_time: DataFrame, batch_id: str) -> None:
         """Rewrite the batch's months with revised rows replacing matched ones."""
+        self.finish_swaps()
         clean_with_time = self._stage(clean_with_time, f"batch-{batch_id}")
         months = self.batch_months(self._months_of(clean_with_time))
-        if months == []:
-            return
-        current = self.read_months(months)
-        merged = merge_update(current, clean_with_time)
-        staged = f"{self.staging_root}/update-{batch_id}"
-        merged.select(*CATALOG_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
+        if months:
+            self._swap(merge_update(self.read_months(months), clean_with_time), "months")
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the whole table with ``change`` of its rows."""
+        self.finish_swaps()
+        self._swap(change(self.read()), "table")
+
+    # -- swapping ---------------------------------------------------------
+    def _swap(self, rows: DataFrame, scope: str) -> None:
+        """Write ``rows`` aside in full, then put them in place of the months
+        they cover (scope ``months``) or of every month (scope ``table``)."""
+        name = f"{scope}-{uuid.uuid4().hex}"
+        staged = f"{self.swap_root}/{name}"
+        rows.select(*CATALOG_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(staged)
+        write_marker(self.spark, f"{staged}/_COMPLETE")
+        self._apply(name)
+
+    def _apply(self, name: str) -> None:
+        """Put one complete swap in place; doing it again changes nothing."""
+        staged = f"{self.swap_root}/{name}"
+        overwrite = "dynamic" if name.startswith("months-") else "static"
         (
-            self.spark.read.parquet(staged)
-            .select(*CATALOG_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.path)
-        )
-
-    def rewrite(self, rows: DataFrame, batch_id: str) -> None:
-        """Replace the whole table with ``rows`` (staged first, then swapped)."""
-        staged = f"{self.staging_root}/rewrite-{batch_id}"
-        rows.select(*CATALOG_COLUMNS).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
-        (
-            self.spark.read.parquet(staged)
+            self.spark.read.schema(CATALOG_SCHEMA)
+            .parquet(staged)
             .select(*CATALOG_COLUMNS)
             .hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path)
         )
-
+        write_marker(self.spark, f"{staged}/_APPLIED")
+        self._publish()
+
+    def finish_swaps(self) -> None:
+        """Put in place what a crashed run had written in full but not applied."""
+        for name in child_folders(self.spark, self.swap_root):
+            staged = f"{self.swap_root}/{name}"
+            if path_exists(self.spark, f"{staged}/_COMPLETE") and not path_exists(self.spark, f"{staged}/_APPLIED"):
+                self._apply(name)

@@ -17,7 +17,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["archive_manifest", "bulletin_pages", "snapshot_files", "snapshot_rows", "catalog_events", "events"]
+TABLES = ["archive_manifest", "bulletin_pages", "snapshot_files", "snapshot_rows", "catalog_events", "partner_events", "events"]
 
 
 def data_root() -> str:

@@ -58,6 +58,25 @@ def test_backfill_skips_failed_months_and_is_replay_safe(spark):
     assert again.count() == 2
 
 
+def test_backfill_accounts_for_every_month(spark, capsys):
+    from seiscat.__main__ import backfill, daily
+
+    dep = Deployment(spark, new_work_dir(spark, "test-web"))
+    template = "https://bulletins.example/monthly/{year}/{year}_{month}.html"
+    assert backfill(dep, ["2024"], ["January", "February", "April"], template, FakeTransport()) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[:2] for line in printed] == [["2024 February", " http_error 404 Error for url"], ["2024 April", " no_answer OSError"]]
+    rows = spark.read.parquet(f"{dep.root}/months/*").orderBy("page_seq").collect()
+    assert [(r["month"], r["outcome"], r["n_rows"], r["n_short"], r["n_new_events"]) for r in rows] == [
+        ("January", "loaded", 1, 0, 1),
+        ("February", "http_error", 0, 0, 0),
+        ("April", "no_answer", 0, 0, 0),
+    ]
+    assert daily(dep, "https://bulletins.example/missing/", FakeTransport()) == 1
+    assert "catalog unchanged" in capsys.readouterr().err
+    assert dep.catalog.read().count() == 1
+
+
 def test_daily_run_and_failed_fetch(spark):
     dep = Deployment(spark, new_work_dir(spark, "test-web"))
     out = daily_from_web(dep, "https://bulletins.example/latest/", FakeTransport())

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from seiscat.operators.catalog import dedupe_staging
+from seiscat.operators.catalog import catalog_dedupe_repair, dedupe_staging
 from seiscat.schemas import CATALOG_FIELDS, CLEAN_SCHEMA
 from seiscat.session import new_work_dir
 from seiscat.sources.catalog_store import CatalogStore
@@ -70,3 +71,65 @@ def test_update_replaces_and_keeps_id(spark):
     assert april == [(T2, 1.0, 2.0, 3, 1.0, "Other", "", 9, "POINT(2.0 1.0)", "2024-04")]
     store.merge_update(revised, "u2")
     assert snapshot_of(store) == rows
+
+
+class Crash(Exception):
+    pass
+
+
+def lose_months(monkeypatch, store):
+    """Let the next swap end after the old rows are gone and before the new
+    ones are in place."""
+
+    def crash(name):
+        store.spark.createDataFrame([], store.read().schema).write.mode("overwrite").partitionBy("event_month").parquet(store.path)
+        raise Crash
+
+    monkeypatch.setattr(store, "_apply", crash)
+
+
+def three_events(spark):
+    return catalog(spark, [
+        (T1, 14.25, 121.5, 1, 2.5, "Town (A)", "A", 7, "POINT(121.5 14.25)"),
+        (T1, 15.0, 121.5, 1, 2.5, "Town (A)", "A", 8, "POINT(121.5 15.0)"),
+        (T1, 15.0, 121.5, 1, 2.5, "Town (A)", "A", 9, "POINT(121.5 15.0)"),
+    ])
+
+
+def test_an_update_after_a_crash_gets_every_row_back(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'test-merge')}/catalog"
+    store = CatalogStore(spark, path).load_from(three_events(spark))
+    revised = clean_rows(spark, [
+        (T1, Decimal("14.25"), Decimal("121.50"), 1, Decimal("3.1"), "Town (A)", "A"),
+    ]).withColumn("modification_time", F.lit(dt.datetime(2025, 1, 1)))
+    lose_months(monkeypatch, store)
+    with pytest.raises(Crash):
+        store.merge_update(revised, "u1")
+    assert snapshot_of(store) == []
+    again = CatalogStore(spark, path)
+    again.merge_update(revised, "u1")
+    assert [(r[7], r[4]) for r in snapshot_of(again)] == [(7, 3.1), (8, 2.5), (9, 2.5)]
+
+
+def test_a_rewrite_after_a_crash_gets_every_row_back(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'test-merge')}/catalog"
+    store = CatalogStore(spark, path).load_from(three_events(spark))
+    lose_months(monkeypatch, store)
+    with pytest.raises(Crash):
+        store.rewrite(catalog_dedupe_repair)
+    again = CatalogStore(spark, path)
+    again.rewrite(catalog_dedupe_repair)
+    assert [r[7] for r in snapshot_of(again)] == [7, 8]
+
+
+def test_a_named_catalog_shows_stored_and_merged_months(spark):
+    path = f"{new_work_dir(spark, 'test-merge')}/catalog"
+    name = "events_" + path.split("-")[-1].split("/")[0]
+    store = CatalogStore(spark, path).declare("test_quakes", name)
+    assert spark.table(store.table).count() == 0
+    store.load_from(three_events(spark))
+    assert spark.table(store.table).count() == 3
+    late = clean_rows(spark, [(T2, None, None, None, None, None, None)])
+    store.merge_keep(dedupe_staging(late), "b1")
+    assert spark.table(store.table).count() == 4
+    assert CatalogStore(spark, path).declare("test_quakes", name).read().count() == 4

@@ -72,3 +72,10 @@ def test_catalog_keys_are_combined_before_the_anti_join(spark, small_dir):
     p = plan(new_keys_for_catalog(batch, read_table(spark, small_dir, "catalog_events")))
     assert "LeftAnti" in p
     assert _partial_before_exchange(p)
+
+
+def test_page_bodies_are_not_shuffled(spark, small_dir):
+    p = plan(jobs.union_archive_rows(spark, small_dir))
+    parse = [i for i, line in enumerate(p.splitlines()) if "MapInPandas" in line][0]
+    below = p.split("\n\n")[0].splitlines()[parse:]
+    assert not [line for line in below if "Exchange" in line and "BroadcastExchange" not in line]

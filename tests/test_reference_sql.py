@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from seiscat import jobs
-from seiscat.operators import analytics_sql, catalog_sql, cleaning_sql, fetches_sql, landing_sql
+from seiscat.operators import analytics_sql, catalog_sql, cleaning_sql, fetches_sql, hazard_sql, landing_sql, partners_sql
 from seiscat.sources import snapshots_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -55,6 +55,11 @@ CASES = {
     "write_snapshot": (jobs.write_snapshot, snapshots_sql.WRITE_SNAPSHOT_SQL),
     "transform_latest_snapshot": (jobs.transform_latest_snapshot, snapshots_sql.TRANSFORM_LATEST_SNAPSHOT_SQL),
     "merge_latest_staging": (jobs.merge_latest_staging, snapshots_sql.MERGE_LATEST_STAGING_SQL),
+    "match_partner_events": (jobs.match_partner_events, partners_sql.MATCH_PARTNER_EVENTS_SQL),
+    "unified_catalog": (jobs.unified_catalog, partners_sql.UNIFIED_CATALOG_SQL),
+    "decluster_catalog": (jobs.decluster_catalog, hazard_sql.DECLUSTER_CATALOG_SQL),
+    "seismicity_rate_map": (jobs.seismicity_rate_map, hazard_sql.SEISMICITY_RATE_MAP_SQL),
+    "archive_manifest": (jobs.archive_manifest, fetches_sql.ARCHIVE_MANIFEST_SQL),
 }
 
 
