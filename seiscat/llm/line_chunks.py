@@ -19,18 +19,21 @@ from seiscat.llm.common import documents, written
 MIN_LINES = 2
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_doc`` to tell documents apart: doc_id, those without one last,
+    then a hash of the text."""
+    return docs.withColumn("_doc", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")))
+
+
 def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``_chunks``, the ``number, n_lines`` and ``body`` of each chunk, and
-    ``_doc`` to tell documents apart: doc_id, those without one last, then a
-    hash of the text.
+    """Add ``_chunks``, the ``number, n_lines`` and ``body`` of each chunk.
 
     Arrays that a later step looks into by position are columns of their own:
     inside a lambda they would be computed again for every element.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
     pair, before, after = (lambda i, step=step: F.get("_pairs", i + step) for step in (0, -1, 1))
     last = F.size("_lines") - 1
-    cut = docs.withColumns({"_doc": key, "_lines": F.split(F.coalesce("text", F.lit("")), "\n", -1)})
+    cut = docs.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     cut = cut.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
     cut = cut.withColumn("_pairs", F.transform("_hashes", lambda h, i: F.xxhash64(F.get("_hashes", i - 1), h)))
     cut = cut.withColumn("_ends", F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((pair(i) < before(i)) & (pair(i) < after(i)))))
@@ -47,7 +50,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``_doc`` and ``_removed``, the numbers of its chunks that an earlier
     document, or the same one further up, holds too."""
     chunks = (
-        with_chunks(docs.select("doc_id", "text"))
+        with_chunks(with_key(docs.select("doc_id", "text")))
         # A plain explode would add a filter on the chunks and, to push it to the
         # scan, compute them again inside it, nested lambdas and all.
         .select("_doc", F.explode_outer("_chunks").alias("c"))
@@ -56,7 +59,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     )
     # Most chunks are unique: their hashes show it, and their texts stay put.
     suspects = written(chunks.groupBy("body_hash").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter("a <> b").select("body_hash"), "suspects")
-    copies = written(chunks.join(suspects, "body_hash"), "copies")
+    # Suspects grow with the corpus, so they are never broadcast.
+    copies = written(chunks.join(suspects.hint("merge"), "body_hash"), "copies")
     firsts = written(copies.groupBy("body_hash", "body").agg(F.min("place").alias("first")), "firsts")
     later = copies.join(firsts, ["body_hash", "body"]).filter(F.col("place") > F.col("first"))
     return later.groupBy(F.col("place._doc").alias("_doc")).agg(F.collect_set("place.number").alias("_removed"))
@@ -70,7 +74,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     Rows alike in doc_id and text are one document and are cut alike.
     """
     removed = repeated_chunks(docs).withColumnRenamed("_doc", "_removed_doc")
-    joined = with_chunks(docs).join(removed, F.col("_doc") == F.col("_removed_doc"), "left")
+    # Texts are cut after the join, which then moves each of them once.
+    joined = with_chunks(with_key(docs).join(removed.hint("merge"), F.col("_doc") == F.col("_removed_doc"), "left"))
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
     kept = F.filter("_chunks", lambda c: ~F.array_contains(gone, c["number"]))
     count = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + c["n_lines"]).cast("long")
