@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.llm.common import documents, written
-from seiscat.llm.line_chunks import drop_repeated_chunks
+from seiscat.llm.line_chunks import drop_repeated_lines
 from seiscat.llm.line_quality import keep_good_documents, line_model
 from seiscat.llm.mixing import mix_sources
 from seiscat.llm.packing import pack_documents
@@ -26,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out runs of lines that an earlier document has; ``n_chars`` follows."""
-    return drop_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Removing runs of lines that repeat across a corpus.
 
-Each text is cut into chunks of two or more lines at places its own content
-chooses: a hash rolls over pairs of neighbouring lines, and a chunk ends where
-that hash is lower than before and after. The same run of lines is therefore
-cut alike wherever it stands, whatever precedes it. Chunks met before are
-removed once their texts are found equal byte by byte; single lines stay.
+Any two neighbouring lines that stood together before go, so a repeated run of
+two lines or more goes from its first line to its last, whatever surrounds it.
+Hashes of the pairs tell which may repeat; those are then compared byte by byte.
+Single lines stay.
 
 Everything is made of built-in functions, so no row leaves the JVM.
 """
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from seiscat.llm.common import documents, written
 
-MIN_LINES = 2
-
 
 def with_key(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` to tell documents apart: doc_id, those without one last,
@@ -25,65 +22,60 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_doc", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")))
 
 
-def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``_chunks``, the ``number, n_lines`` and ``body`` of each chunk.
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``pair_hash, _doc`` and ``at`` for every line and the next, unless both are blank.
 
     Arrays that a later step looks into by position are columns of their own:
     inside a lambda they would be computed again for every element.
     """
-    pair, before, after = (lambda i, step=step: F.get("_pairs", i + step) for step in (0, -1, 1))
-    last = F.size("_lines") - 1
-    cut = docs.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-    cut = cut.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    cut = cut.withColumn("_pairs", F.transform("_hashes", lambda h, i: F.xxhash64(F.get("_hashes", i - 1), h)))
-    cut = cut.withColumn("_ends", F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((pair(i) < before(i)) & (pair(i) < after(i)))))
-    cut = cut.withColumn("_starts", F.transform("_ends", lambda end, k: F.coalesce(F.get("_ends", k - 1) + 1, F.lit(0))))
-    chunk = lambda end, k: F.struct(
-        k.alias("number"),
-        (end - F.get("_starts", k) + 1).alias("n_lines"),
-        F.array_join(F.slice("_lines", F.get("_starts", k) + 1, end - F.get("_starts", k) + 1), "\n").alias("body"),
-    )
-    return cut.withColumn("_chunks", F.transform("_ends", chunk)).drop("_lines", "_hashes", "_pairs", "_ends", "_starts")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``_doc`` and ``_removed``, the numbers of its chunks that an earlier
-    document, or the same one further up, holds too."""
-    chunks = (
-        with_chunks(with_key(docs.select("doc_id", "text")))
-        # A plain explode would add a filter on the chunks and, to push it to the
-        # scan, compute them again inside it, nested lambdas and all.
-        .select("_doc", F.explode_outer("_chunks").alias("c"))
-        .filter((F.col("c.n_lines") >= MIN_LINES) & F.col("c.body").rlike(r"\S"))
-        .select(F.xxhash64("c.body").alias("body_hash"), F.struct("_doc", "c.number").alias("place"), "c.body")
-    )
-    # Most chunks are unique: their hashes show it, and their texts stay put.
-    suspects = written(chunks.groupBy("body_hash").agg(F.min("place").alias("a"), F.max("place").alias("b")).filter("a <> b").select("body_hash"), "suspects")
+    cut = with_key(docs).withColumn("_lines", F.split("text", "\n", -1))
+    cut = cut.withColumn("_hashes", F.transform("_lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("full"))))
+    pair = lambda line, i: F.when(line["full"] | F.get("_hashes", i + 1)["full"], F.xxhash64(line["hash"], F.get("_hashes", i + 1)["hash"]))
+    cut = cut.withColumn("_pairs", F.transform("_hashes", lambda line, i: F.when(i + 1 < F.size("_hashes"), pair(line, i))))
+    # A plain explode would add a filter on the pairs and, to push it to the
+    # scan, compute them again inside it, nested lambdas and all.
+    return cut.select("_doc", F.posexplode_outer("_pairs").alias("at", "pair_hash")).filter("pair_hash is not null")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``_doc`` and ``_removed``, the places of its lines that stand in a pair which
+    an earlier document, or the same one further up, holds too."""
+    docs = docs.select("doc_id", "text")
+    pairs = line_pairs(docs)
+    # Most pairs are unique: their hashes show it, and their texts stay put.
+    suspects = written(pairs.groupBy("pair_hash").count().filter("count > 1").select("pair_hash"), "suspects")
     # Suspects grow with the corpus, so they are never broadcast.
-    copies = written(chunks.join(suspects.hint("merge"), "body_hash"), "copies")
+    places = pairs.join(suspects.hint("merge"), "pair_hash").groupBy(F.col("_doc").alias("_at_doc")).agg(F.collect_set("at").alias("_at"))
+    found = with_key(docs).join(places.hint("merge"), F.col("_doc") == F.col("_at_doc")).withColumn("_lines", F.split("text", "\n", -1))
+    body = lambda at: F.struct(at.alias("at"), F.concat(F.get("_lines", at), F.lit("\n"), F.get("_lines", at + 1)).alias("body"))
+    copies = found.select("_doc", F.explode_outer(F.transform("_at", body)).alias("p"))
+    copies = written(copies.select(F.xxhash64("p.body").alias("body_hash"), F.struct("_doc", "p.at").alias("place"), "p.body"), "copies")
     firsts = written(copies.groupBy("body_hash", "body").agg(F.min("place").alias("first")), "firsts")
     later = copies.join(firsts, ["body_hash", "body"]).filter(F.col("place") > F.col("first"))
-    return later.groupBy(F.col("place._doc").alias("_doc")).agg(F.collect_set("place.number").alias("_removed"))
+    at = F.col("place.at")
+    # In a row of equal lines, the second pair shares a line with the first, which stays.
+    overlaps = (F.col("place._doc") == F.col("first._doc")) & (at == F.col("first.at") + 1)
+    gone = later.select(F.col("place._doc").alias("_doc"), F.explode(F.when(overlaps, F.array(at + 1)).otherwise(F.array(at, at + 1))).alias("line"))
+    return gone.groupBy("_doc").agg(F.collect_set("line").alias("_removed"))
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows, with repeated runs of lines cut out of ``text``.
 
     The first occurrence stays: the one in the smallest doc_id. Added columns:
     ``n_lines`` of the input and ``n_removed_lines``. A null text stays null.
     Rows alike in doc_id and text are one document and are cut alike.
     """
-    removed = repeated_chunks(docs).withColumnRenamed("_doc", "_removed_doc")
-    # Texts are cut after the join, which then moves each of them once.
-    joined = with_chunks(with_key(docs).join(removed.hint("merge"), F.col("_doc") == F.col("_removed_doc"), "left"))
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    kept = F.filter("_chunks", lambda c: ~F.array_contains(gone, c["number"]))
-    count = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + c["n_lines"]).cast("long")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda c: c["body"]), "\n"))
+    removed = repeated_lines(docs).withColumnRenamed("_doc", "_removed_doc")
+    joined = with_key(docs).join(removed.hint("merge"), F.col("_doc") == F.col("_removed_doc"), "left")
+    joined = joined.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
     own = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    return joined.select(*own, count(F.col("_chunks")).alias("n_lines"), (count(F.col("_chunks")) - count(kept)).alias("n_removed_lines"))
+    n_removed = F.coalesce(F.array_size("_removed"), F.lit(0)).cast("long")
+    return joined.select(*own, F.size("_lines").cast("long").alias("n_lines"), n_removed.alias("n_removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without repeated runs of lines."""
-    return drop_repeated_chunks(documents(spark, tables_dir)).select("doc_id", "text", "n_lines", "n_removed_lines")
+    return drop_repeated_lines(documents(spark, tables_dir)).select("doc_id", "text", "n_lines", "n_removed_lines")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from seiscat.llm.line_chunks import drop_repeated_chunks, with_chunks
+from seiscat.llm.line_chunks import drop_repeated_lines
 from seiscat.llm.mixing import frame, mix_sources, plan
 
 
@@ -14,50 +14,53 @@ def lines(prefix, n):
     return [f"{prefix} line {i}" for i in range(n)]
 
 
-def test_chunks_cover_the_text_and_have_two_lines_inside(spark, odd_docs):
-    long = "\n".join(lines("x", 400))
-    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(99, long)], "doc_id long, text string"))
-    for r in with_chunks(docs).collect():
-        assert "\n".join(c.body for c in r._chunks) == (r.text or "")
-        assert all(c.n_lines == c.body.count("\n") + 1 for c in r._chunks)
-        assert all(c.n_lines >= 2 for c in r._chunks[:-1])
+def cut_by_loop(rows):
+    """Texts and numbers of lines after a plain loop over all pairs of lines."""
+    first, found = {}, {}
+    for doc_id, text in sorted(rows):
+        own, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(own, own[1:])):
+            if "".join(pair).strip() and first.setdefault(pair, (doc_id, i)) != (doc_id, i):
+                gone |= {i + 1} if first[pair] == (doc_id, i - 1) else {i, i + 1}
+        found[doc_id] = "\n".join(line for i, line in enumerate(own) if i not in gone), len(own), len(gone)
+    return found
 
 
-def test_repeated_passage_goes_wherever_it_stands(spark):
-    passage = lines("shared", 30)
+def cut_by_spark(docs):
+    return {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in drop_repeated_lines(docs).collect()}
+
+
+@pytest.mark.parametrize("size", [2, 3, 4, 5, 30])
+def test_repeated_passage_goes_wherever_it_stands(spark, size):
+    passage = lines("shared", size)
     rows = [(i, "\n".join(lines(f"own{i}", i + 2) + passage + lines(f"tail{i}", 3))) for i in range(5)]
-    got = {r.doc_id: r for r in drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[0].text == rows[0][1] and got[0].n_removed_lines == 0
+    got = cut_by_spark(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got[0] == (rows[0][1], size + 5, 0)
     for i in range(1, 5):
-        left = got[i].text.split("\n")
-        assert len(left) == got[i].n_lines - got[i].n_removed_lines
-        # All of it goes but for lines next to its two ends, whose chunks also hold other text.
-        assert sum(line in passage for line in left) <= 12
-        assert [line for line in left if line not in passage] == lines(f"own{i}", i + 2) + lines(f"tail{i}", 3)
+        assert got[i] == ("\n".join(lines(f"own{i}", i + 2) + lines(f"tail{i}", 3)), size + i + 5, size)
+
+
+def test_lines_repeated_within_a_text(spark):
+    texts = ["a\na\na\na\na", "b\nc\nd\nb\nc", "\n\n\n\n", "x\n\n\n\ny", "b\nx\nc", "d\nb", "a\na", "long\n" * 400]
+    rows = list(enumerate(texts))
+    got = cut_by_spark(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got == cut_by_loop(rows)
+    assert [got[i][0] for i in (0, 1, 4, 6)] == ["a\na", "b\nc\nd", "b\nx\nc", ""]
 
 
 def test_result_matches_a_plain_loop(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
-    seen, want = set(), {}
-    for r in with_chunks(docs).orderBy("doc_id").collect():
-        left = []
-        for c in r._chunks:
-            if c.n_lines < 2 or not c.body.strip() or c.body not in seen:
-                left.append(c.body)
-            if c.n_lines >= 2:
-                seen.add(c.body)
-        want[r.doc_id] = "\n".join(left)
-    got = drop_repeated_chunks(docs)
-    assert {r.doc_id: r.text for r in got.collect()} == want
-    assert got.columns == [*docs.columns, "n_lines", "n_removed_lines"]
+    want = cut_by_loop([(r.doc_id, r.text) for r in docs.collect()])
+    assert cut_by_spark(docs) == want and sum(n for _, _, n in want.values()) > 0
+    assert drop_repeated_lines(docs).columns == [*docs.columns, "n_lines", "n_removed_lines"]
 
 
 def test_odd_rows_keep_their_number(odd_docs, no_docs):
-    got = drop_repeated_chunks(odd_docs).collect()
+    got = drop_repeated_lines(odd_docs).collect()
     assert len(got) == odd_docs.count()
     texts = {(r.doc_id, r.text) for r in got}
     assert {(0, None), (1, ""), (3, "\n\n \n"), (3, "again three"), (None, "no id")} <= texts
-    assert drop_repeated_chunks(no_docs).collect() == []
+    assert drop_repeated_lines(no_docs).collect() == []
 
 
 @pytest.mark.parametrize("shares", [[1], [3, 1], [7, 5, 3, 1], [50, 1, 1, 1, 1], [13, 17, 19, 23, 29]])
