@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
 from seiscat.llm.line_chunks import drop_repeated_lines
-from seiscat.llm.mixing import frame, mix_sources, plan
+from seiscat.llm.mixing import frame, frame_starts, mix_sources, plan
 
 
 def lines(prefix, n):
@@ -78,6 +79,35 @@ def test_plan_places_every_block():
     assert frames * shares["a"] >= 100_000 and shares["a"] == shares["b"]
 
 
+@pytest.mark.parametrize("weights", [[0.31, 0.23, 0.19, 0.14, 0.0803, 0.0497], [1, 0.00001], [1 / 3, 1 / 7, 1e-4]])
+def test_given_weights_hold_over_many_frames(weights):
+    frames, shares = plan({i: 150_000 if i == 0 else 1 for i in range(len(weights))}, dict(enumerate(weights)))
+    slots, total = int(sum(shares.values())), sum(map(Fraction, weights))
+    assert frames > 10 and all(share == slots * Fraction(w) / total for share, w in zip(shares.values(), weights))
+    parts = [int(Fraction(w) * 2**80) for w in weights]
+    starts = frame_starts(parts, frames, slots)
+    count = [0] * len(weights)
+    for n, start in enumerate(starts[:-1]):
+        assert start == count
+        for t, i in enumerate(frame(parts, n * slots, slots, start), n * slots + 1):
+            count[i] += 1
+            if t % 97 == 0 or t % slots < 2:
+                assert all(abs(c - t * w / float(total)) < 1 + 1e-6 for c, w in zip(count, weights))
+    assert count == starts[-1] and count[0] >= 150_000 and min(count) >= 1
+
+
+def test_mix_over_many_frames(spark, monkeypatch):
+    monkeypatch.setattr("seiscat.llm.mixing.plan", lambda blocks, weights: plan(blocks, weights, most_slots=16))
+    rows = [(i, "x" * 99, "abc"[(i % 10 > 5) + (i % 10 > 8)]) for i in range(3000)]
+    weights = {"a": 0.617, "b": 0.3721, "c": 0.0109}
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=100).orderBy("slot").collect()
+    assert {r.doc_id for r in got} == set(range(3000)) and [r.slot for r in got] == list(range(len(got)))
+    count = Counter()
+    for t, r in enumerate(got, 1):
+        count[r.source] += 1
+        assert all(abs(count[s] - t * w) < 1 + 1e-9 for s, w in weights.items())
+
+
 def test_mix_has_the_target_weights_and_every_document(spark):
     rows = [(i, "word " * (10 + i % 7), "ab"[i % 4 == 0]) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
