@@ -25,7 +25,8 @@ from seiscat.llm.common import documents, text_slices, written
 LENGTH = 50
 # Segments are dealt out by the 16-byte string with the least hash in a window.
 GRAM = 16
-# Bits for a place in the texts that are handled at once.
+# Bits for a place in the texts that are handled at once. Longer ones are handled
+# in stretches of a sixteenth of that, which need less memory.
 PLACE_BITS = 28
 # A sketch of fixed size tells which strings only one document has.
 SLOT_BITS = 28
@@ -63,9 +64,9 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     and at least half of its other bytes on one side, so the documents also
     share that side's slot. Slots are -1 where a side leaves the text.
     """
+    if sum(map(len, texts)) >> PLACE_BITS:
+        return _segments_by_stretch(texts, 1 << PLACE_BITS - 4)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) >> PLACE_BITS:
-        raise ValueError(f"texts of more than {1 << PLACE_BITS} bytes can't be compared")
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))
     sizes = np.array([len(t) for t in texts])
@@ -89,6 +90,17 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return own, first - begin, count, grams[lead], np.column_stack(sides)
 
 
+def _segments_by_stretch(texts: list[bytes], stretch: int) -> tuple[np.ndarray, ...]:
+    """Segments of texts cut into stretches. Each has the bytes that its last windows
+    need from the next one, so every window is in exactly one stretch."""
+    parts = []
+    for i, text in enumerate(texts):
+        for begin in range(0, max(1, len(text) - LENGTH + 1), stretch):
+            own, start, *others = segments([text[begin : begin + stretch + LENGTH - 1]])
+            parts.append((own + i, start + begin, *others))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
 def _slot_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slots of each part of the texts; those of two documents or more stand twice."""
     for _, texts in text_slices(batches):

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from seiscat.llm.repeated_bytes import cut_repeated_bytes, long_string_classes
+from seiscat.llm.repeated_bytes import cut_repeated_bytes, long_string_classes, segments
 
 
 def slow_cut(rows):
@@ -45,6 +45,24 @@ def test_stored_documents(spark, small_dir):
     check(spark.read.parquet(f"{small_dir}/documents.parquet"))
 
 
+def test_texts_too_long_to_handle_at_once(monkeypatch):
+    pick = random.Random(4)
+    texts = [pick.randbytes(9_000), b"", b"short", pick.randbytes(4096 + 49), b"ab" * 3_000]
+
+    def windows():
+        own, start, count, grams, slots = segments(texts)
+        assert ((slots >= 0).any(axis=1)).all()
+        return sorted((i, s + k, g) for i, s, n, g in zip(own.tolist(), start.tolist(), count.tolist(), grams.tolist()) for k in range(n))
+
+    want = windows()
+    assert [(i, s) for i, s, _ in want] == [(i, s) for i, t in enumerate(texts) for s in range(len(t) - 49)]
+    monkeypatch.setattr("seiscat.llm.repeated_bytes.PLACE_BITS", 12)
+    # A place takes fewer bits of the hash then, which may change which gram leads.
+    got = windows()
+    assert [(i, s) for i, s, _ in got] == [(i, s) for i, s, _ in want]
+    assert sum(a != b for a, b in zip(got, want)) < len(want) / 100
+
+
 def test_classes_share_their_first_symbols():
     pick = random.Random(3)
     for _ in range(100):
