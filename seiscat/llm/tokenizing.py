@@ -5,26 +5,22 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable
+from itertools import islice, pairwise
 
-import regex
+import numpy as np
 
 from seiscat.llm.common import kept_in_worker
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 
 # A space between two white-space characters, or after one at the end of the text.
 INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
-# How byte-level tokenizers cut text, and the letters they write bytes as:
-# printable Latin-1 stands for itself, the other bytes for letters from U+0100 on.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-OTHER_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(OTHER_BYTES)}
-LATIN_END = "\u0180"
+# The letter that byte-level vocabularies write a space as.
+SPACE_LETTER = "\u0120"
+WORDS_AT_ONCE = 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -43,19 +39,6 @@ def vocabulary_size(definition: str) -> int:
     return 1 + max([*data["model"]["vocab"].values(), *(t["id"] for t in data["added_tokens"])])
 
 
-class Remembered(dict):
-    """Results of ``make`` by key. Cleared when full, which only bounds memory."""
-
-    def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[key] = self.make(key)
-        return value
-
-
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -64,6 +47,10 @@ class TextEncoder:
     word is encoded once, not at each of its occurrences. Texts in which a cut
     could change the ids (runs of white space around a space, special tokens)
     and all texts of other kinds of tokenizers are encoded whole.
+
+    Words are kept in two generations. When the recent one is full it becomes
+    the older one, whose words move back as they are met again: memory stays
+    bounded, and frequent words are never forgotten.
     """
 
     def __init__(self, definition: str):
@@ -81,34 +68,39 @@ class TextEncoder:
             and not any(data.get(part) for part in ("normalizer", "truncation", "padding"))
         )
         self.special = [t["content"] for t in data["added_tokens"]]
-        self.model = self.tokenizer.model
-        self.parts = Remembered(self._part)
-        self.words = Remembered(self._word)
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _part(self, part: str) -> bytes:
-        """A part that the tokenizer's pattern leaves in one piece."""
-        return array("I", [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """A word after a space. The pattern is only used where all versions of
-        Unicode agree on what is a letter."""
-        text = f" {word}"
-        return b"".join(map(self.parts.__getitem__, PARTS.findall(text))) if max(text) < LATIN_END else self._whole(text)
+        self.starts_word = np.zeros(vocabulary_size(definition), bool)
+        if self.by_word:
+            self.starts_word[[i for token, i in data["model"]["vocab"].items() if token.startswith(SPACE_LETTER)]] = True
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words as they stand after a space, many at a time: each word's
+        ids begin at a token that holds its space."""
+        plain = [word for word in words if word.split() == [word]]
+        joined = ["".join(f" {word}" for word in plain[i : i + WORDS_AT_ONCE]) for i in range(0, len(plain), WORDS_AT_ONCE)]
+        ids = np.frombuffer(b"".join(self._whole(joined)), "<u4")
+        ends = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)]
+        raw = ids.tobytes()
+        self.recent.update((word, raw[start:end]) for word, (start, end) in zip(plain, pairwise(ends), strict=True))
+        others = list(words.difference(plain))
+        self.recent.update(zip(others, self._whole([f" {word}" for word in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, without special tokens added."""
-        known = self.words.__getitem__
-        found = []
-        for text in texts:
-            if not self.by_word or INNER_SPACE.search(text) or any(s in text for s in self.special):
-                found.append(self._whole(text))
-            else:
-                head, *words = text.split(" ")
-                found.append(self._whole(head) + b"".join(map(known, words)))
-        return found
+        if len(self.recent) >= REMEMBERED_WORDS:
+            self.recent, self.older = {}, self.recent
+        whole = [not self.by_word or bool(INNER_SPACE.search(text)) or any(s in text for s in self.special) for text in texts]
+        cut = [[text] if uncut else text.split(" ") for text, uncut in zip(texts, whole)]
+        new = {word for words in cut for word in islice(words, 1, None) if word not in self.recent}
+        known = new & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in known)
+        self._learn(new - known)
+        ids_of = self.recent.__getitem__
+        return [head + b"".join(map(ids_of, islice(words, 1, None))) for head, words in zip(self._whole([words[0] for words in cut]), cut)]
 
 
 def encoder(definition: str) -> TextEncoder:
