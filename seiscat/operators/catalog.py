@@ -146,15 +146,25 @@ def pick_revisions(clean_with_time: DataFrame) -> DataFrame:
     )
 
 
+def without_place_or_time(clean: DataFrame) -> DataFrame:
+    """Cleaned records with a NULL time or coordinate, one per six-field key."""
+    return dedupe_staging(clean.filter(F.col("datetime").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()))
+
+
 def merge_update(catalog: DataFrame, clean_with_time: DataFrame) -> DataFrame:
+    """The catalog after an update merge of cleaned records; see ``merge_revisions``."""
+    return merge_revisions(catalog, pick_revisions(clean_with_time), without_place_or_time(clean_with_time))
+
+
+def merge_revisions(catalog: DataFrame, picked: DataFrame, partial: DataFrame) -> DataFrame:
     """The catalog after an update merge.
 
-    A batch record with a full (time, latitude, longitude) key replaces every
-    catalog row with that time and those 2-decimal coordinates and takes the
-    smallest of their ids; an unmatched one is inserted with its key id.
-    Records with a NULL in that key merge as ``merge_keep``.
+    A picked record replaces every catalog row with its time and 2-decimal
+    coordinates and takes the smallest of their ids; an unmatched one is
+    inserted with its key id. Partial records, those with a NULL in that key,
+    merge as ``merge_keep``. Picked records are read three times: write them
+    first.
     """
-    picked = pick_revisions(clean_with_time)
     cat = with_event_month(catalog).withColumns(
         {"_n_time": F.col("date_time"), "_n_lat": F.round("latitude", 2), "_n_lon": F.round("longitude", 2)}
     )
@@ -177,11 +187,7 @@ def merge_update(catalog: DataFrame, clean_with_time: DataFrame) -> DataFrame:
     conformed = conform_to_catalog(replacements.drop(*narrow), keep=["_old_id"])
     replaced = conformed.withColumn("id", F.coalesce("_old_id", "id")).drop("_old_id")
     kept = cat.join(p.select(*narrow), narrow, "left_anti").drop(*narrow).select(*CATALOG_COLUMNS)
-
-    partial = clean_with_time.filter(
-        F.col("datetime").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
-    )
-    inserted = new_keys_for_catalog(dedupe_staging(partial), catalog)
+    inserted = new_keys_for_catalog(partial, catalog)
     return kept.unionByName(replaced.select(*CATALOG_COLUMNS)).unionByName(inserted.select(*CATALOG_COLUMNS))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -43,20 +44,25 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@cache
+def _local_root(application: str) -> str:
+    """The temporary folder of a local application."""
+    return tempfile.mkdtemp(prefix="seiscat-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Read from ``spark.checkpoint.dir``. When it is unset and the session runs
-    in local mode, a fresh temporary folder is created and registered as the
-    checkpoint folder; on a cluster an unset value is an error.
+    in local mode, the application gets a temporary folder of its own; on a
+    cluster an unset value is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster (master={master})")
-        root = tempfile.mkdtemp(prefix="seiscat-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _local_root(spark.sparkContext.applicationId)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")
@@ -88,7 +94,39 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
 
 
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes in bytes of the data files directly in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [f.getLen() for f in fs.listStatus(hpath) if f.isFile() and f.getPath().getName()[0] not in "_."]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, to note that a step is complete."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+class ScratchFolders:
+    """Folders of intermediate tables, removed once they have been used.
+
+    Only folders that this object named itself can be removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.named: set[str] = set()
+
+    def new(self, root: str, name: str) -> str:
+        """A path below ``root`` that no other run uses."""
+        path = f"{root}/{name}-{uuid.uuid4().hex}"
+        self.named.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Delete a folder named here; others are left alone."""
+        if path in self.named:
+            fs, hpath = _fs_and_path(self.spark, path)
+            fs.delete(hpath, True)
+            self.named.discard(path)

@@ -32,6 +32,8 @@ from seiscat.sources.html_tables import extract_tables, page_extract_rejects, ev
 from seiscat.sources.snapshots import CSV_READ_OPTIONS
 
 DEFAULT_FILES_PER_TRIGGER = 64
+# Small files that a month may gather from micro-batches before it is rewritten.
+SPARE_FILES = 16
 # The file source skips files whose modification time is older than this,
 # measured from the newest file it has seen (Spark's default is a week). A
 # backfill snapshot copied in with its original time must still be read, so
@@ -72,11 +74,15 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 # -- catalog ingest -----------------------------------------------------------
 def ingest_batch(store: CatalogStore):
-    """foreachBatch body: clean, keep one record per key, insert unseen keys."""
+    """foreachBatch body: clean, keep one record per key, insert unseen keys.
+
+    Months that gathered many small files are then rewritten as few.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_bulletin(batch.select(*RAW_FIELDS), keep=[])
-        store.merge_keep(dedupe_staging(clean), f"stream-{batch_id}")
+        staged = dedupe_staging(clean_bulletin(batch.select(*RAW_FIELDS), keep=[]))
+        if store.merge_keep(staged, f"stream-{batch_id}"):
+            store.compact(spare_files=SPARE_FILES)
 
     return merge
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from seiscat.operators.catalog import catalog_dedupe_repair, dedupe_staging
 from seiscat.schemas import CATALOG_FIELDS, CLEAN_SCHEMA
-from seiscat.session import new_work_dir
+from seiscat.session import child_folders, new_work_dir
+from seiscat.sources import catalog_store
 from seiscat.sources.catalog_store import CatalogStore
 
 T1 = dt.datetime(2024, 3, 5, 13, 7)
@@ -105,7 +106,8 @@ def test_an_update_after_a_crash_gets_every_row_back(spark, monkeypatch):
     lose_months(monkeypatch, store)
     with pytest.raises(Crash):
         store.merge_update(revised, "u1")
-    assert snapshot_of(store) == []
+    # Readers find every row meanwhile.
+    assert [(r[7], r[4]) for r in snapshot_of(store)] == [(7, 3.1), (8, 2.5), (9, 2.5)]
     again = CatalogStore(spark, path)
     again.merge_update(revised, "u1")
     assert [(r[7], r[4]) for r in snapshot_of(again)] == [(7, 3.1), (8, 2.5), (9, 2.5)]
@@ -117,11 +119,46 @@ def test_a_rewrite_after_a_crash_gets_every_row_back(spark, monkeypatch):
     lose_months(monkeypatch, store)
     with pytest.raises(Crash):
         store.rewrite(catalog_dedupe_repair)
+    assert [r[7] for r in snapshot_of(store)] == [7, 8]
     again = CatalogStore(spark, path)
     again.rewrite(catalog_dedupe_repair)
     assert [r[7] for r in snapshot_of(again)] == [7, 8]
 
 
+def month_batch(spark, minute):
+    at = dt.datetime(2024, 3, 5, 13, minute)
+    return clean_rows(spark, [(at, Decimal("14.25"), Decimal("121.50"), 1, Decimal("2.5"), "Town (A)", "A")])
+
+
+def test_merges_leave_no_copies_and_compacting_leaves_one_file(spark):
+    store = CatalogStore(spark, f"{new_work_dir(spark, 'test-merge')}/catalog").load_from(three_events(spark))
+    for minute in range(10, 20):
+        assert store.merge_keep(month_batch(spark, minute), "again") == 1
+    store.merge_update(month_batch(spark, 30).withColumn("modification_time", F.lit(T2)), "u")
+    assert child_folders(spark, store.staging_root) == child_folders(spark, store.swap_root) == []
+    for minute in range(40, 44):
+        store.merge_keep(month_batch(spark, minute), "again")
+    rows = snapshot_of(store)
+    assert len(rows) == 18
+    assert len(store.month_files()["2024-03"]) == 5
+    assert store.compact(spare_files=4) == []
+    assert store.compact() == ["2024-03"]
+    assert len(store.month_files()["2024-03"]) == 1
+    assert snapshot_of(store) == rows
+    assert store.compact() == []
+
+
+def test_large_months_keep_several_files(spark, monkeypatch):
+    monkeypatch.setattr(catalog_store, "FILE_BYTES", 50_000)
+    many = spark.range(4000).selectExpr("timestamp'2024-03-05 13:07:00' as date_time", "id / 100 as latitude", "id / 77 as longitude", "id as depth", "1d as magnitude", "cast(id as string) as relative_location", "'' as province", "id", "'' as location_point")
+    store = CatalogStore(spark, f"{new_work_dir(spark, 'test-merge')}/catalog").load_from(many)
+    many.withColumn("event_month", F.lit("2024-03")).repartition(80).write.mode("append").partitionBy("event_month").parquet(store.path)
+    needed = catalog_store.files_for(store.month_files()["2024-03"])
+    assert store.compact() == ["2024-03"]
+    assert 1 < len(store.month_files()["2024-03"]) <= needed
+    assert store.read().count() == 8000
+
+
 def test_a_named_catalog_shows_stored_and_merged_months(spark):
     path = f"{new_work_dir(spark, 'test-merge')}/catalog"
     name = "events_" + path.split("-")[-1].split("/")[0]
