@@ -2,6 +2,9 @@
 
     python -m seiscat backfill hdfs:///quakes URL_TEMPLATE --years 2024 2025
     python -m seiscat daily hdfs:///quakes https://bulletins.example/
+    python -m seiscat scrape hdfs:///quakes https://bulletins.example/
+    python -m seiscat transform hdfs:///quakes --staging-format orc
+    python -m seiscat merge hdfs:///quakes --staging-format orc
     python -m seiscat list
     python -m seiscat run clean_bulletin /data/tables /data/out/clean --format parquet
 """
@@ -49,6 +52,21 @@ def daily(dep: loads.Deployment, url: str, transport=None) -> int:
     return 0
 
 
+def step(dep: loads.Deployment, name: str, url: str | None = None, transport=None) -> int:
+    """Run one step of a daily load; a failure is printed, and the step can be repeated."""
+    try:
+        if name == "scrape":
+            print(f"landed {loads.scrape_from_web(dep, url, transport)}")
+        elif name == "transform":
+            print(f"staged {loads.transform_step(dep).count()} records")
+        else:
+            print(f"merged {loads.merge_step(dep)} new events")
+    except (loads.ScrapeError, loads.StepError) as failure:
+        print(f"{name} failed: {failure}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="seiscat")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -66,7 +84,14 @@ def main(argv: list[str] | None = None) -> int:
     newest = sub.add_parser("daily", help="load the newest bulletin into a deployment's catalog")
     newest.add_argument("root", help="the deployment's folder")
     newest.add_argument("url", help="address of the newest bulletin")
-    for command in (run, archive, newest):
+    scrape = sub.add_parser("scrape", help="first step of a daily load: land the newest bulletin as a snapshot")
+    transform = sub.add_parser("transform", help="second step: clean the newest snapshot into the staging table")
+    merge = sub.add_parser("merge", help="third step: merge the staging table into the catalog")
+    for command in (scrape, transform, merge):
+        command.add_argument("root", help="the deployment's folder")
+        command.add_argument("--staging-format", default="parquet", help="file format of the staging table")
+    scrape.add_argument("url", help="address of the newest bulletin")
+    for command in (run, archive, newest, scrape, transform, merge):
         command.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     args = parser.parse_args(argv)
 
@@ -79,6 +104,9 @@ def main(argv: list[str] | None = None) -> int:
         return backfill(loads.Deployment(build_session(args.master), args.root), args.years, args.months, args.template)
     if args.command == "daily":
         return daily(loads.Deployment(build_session(args.master), args.root), args.url)
+    if args.command in ("scrape", "transform", "merge"):
+        dep = loads.Deployment(build_session(args.master), args.root, args.staging_format)
+        return step(dep, args.command, getattr(args, "url", None))
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m seiscat list'")
     spark = build_session(args.master)

@@ -20,6 +20,8 @@ MONTHS = [
 # A text as words (letters, digits, underscores of any script) and what stands between.
 _WORDS_AND_GAPS = r"([\p{L}\p{N}_]+|[^\p{L}\p{N}_]+)"
 
+_SHORT_MONTH = rf"(?<![\p{{L}}\p{{N}}_])({'|'.join(month[:3] for month in MONTHS if len(month) > 3)})(?![\p{{L}}\p{{N}}_])"
+
 # The bulletin's 12-hour time layout, e.g. "05 March 2024 - 01:07 PM".
 EVENT_TIME_PATTERN = "dd MMMM yyyy - hh:mm a"
 
@@ -43,10 +45,14 @@ def _col(c) -> Column:
 
 
 def expand_month_names(c) -> Column:
-    """Write out months that stand abbreviated as words of their own; case counts."""
+    """Write out months that stand abbreviated as words of their own; case counts.
+
+    Only texts that hold such a word are taken apart.
+    """
     full = F.create_map(*[F.lit(text) for month in MONTHS for text in (month[:3], month)])
     pieces = F.regexp_extract_all(_col(c), F.lit(_WORDS_AND_GAPS), F.lit(1))
-    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(full, piece), piece)), "")
+    expanded = F.array_join(F.transform(pieces, lambda piece: F.coalesce(F.try_element_at(full, piece), piece)), "")
+    return F.when(_col(c).rlike(_SHORT_MONTH), expanded).otherwise(_col(c))
 
 
 def parse_event_time(c) -> Column:

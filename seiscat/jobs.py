@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seiscat.functions import cleaning as C
 from seiscat.functions.keys import location_point as point_of
-from seiscat.operators import analytics, fetches, hazard, landing, partners, provinces, spatial
+from seiscat.operators import analytics, fetches, hazard, landing, partners, provinces, rates, spatial, versions
 from seiscat.operators import catalog as cat_ops
 from seiscat.operators.cleaning import bad_value_quarantine as _quarantine
 from seiscat.operators.cleaning import clean_bulletin as _clean
@@ -343,6 +343,13 @@ def extraction_summary_per_fetch(spark, tables_dir):
     return html_tables.extraction_summary(_extracted(spark, tables_dir))
 
 
+def event_table_by_content(spark, tables_dir):
+    """Event rows of each page's event table, found by what the tables hold."""
+    path = f"{new_work_dir(spark, 'tables')}/rows"
+    html_tables.all_table_rows(_pages(spark, tables_dir)).write.parquet(path)
+    return html_tables.event_table_by_content(spark.read.parquet(path))
+
+
 def union_archive_rows(spark, tables_dir):
     """Event rows of every successfully fetched archive month, repeats kept."""
     pages = _pages(spark, tables_dir)
@@ -450,6 +457,12 @@ def bootstrap_catalog(spark, tables_dir):
     return loads.bootstrap_catalog(dep, manifest, _pages(spark, tables_dir))
 
 
+def retry_failed_months(spark, tables_dir):
+    """Write the table of archive months that need another fetch, and read it back."""
+    dep = loads.Deployment(spark, new_work_dir(spark, "retries"))
+    return loads.note_retries(dep, _manifest(spark, tables_dir), _pages(spark, tables_dir))
+
+
 # -- landing-folder reports ---------------------------------------------------
 def _timed_landing(spark, tables_dir):
     return landing.with_file_times(_clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir))
@@ -487,6 +500,16 @@ def catalog_landing_reconcile(spark, tables_dir):
     return landing.catalog_landing_reconcile(dedupe_staging(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def catalog_as_of(spark, tables_dir):
+    """Write every published version of each landed event, with the time it
+    held, and read the table back; ``versions.as_of`` gives the events known at
+    a moment."""
+    published = landing.with_snapshot_times(_clean(landing_rows(spark, tables_dir)), _files(spark, tables_dir), LANDING_PREFIX)
+    path = f"{new_work_dir(spark, 'versions')}/event_versions"
+    versions.event_versions(published).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- spatial ------------------------------------------------------------------
 def event_clusters(spark, tables_dir):
     """Space-time clusters of catalog events (20 km, 48 h links)."""
@@ -508,6 +531,21 @@ def seismicity_rate_map(spark, tables_dir):
     return hazard.seismicity_rate_map(_catalog(spark, tables_dir))
 
 
+def completeness_map(spark, tables_dir):
+    """The magnitude above which the catalog is complete, in cells of adaptive size."""
+    return rates.completeness_map(_catalog(spark, tables_dir))
+
+
+def rate_change_points(spark, tables_dir):
+    """Periods of constant rate of each province's mainshocks."""
+    return rates.rate_change_points(_catalog(spark, tables_dir))
+
+
+def triggering_probabilities(spark, tables_dir):
+    """Each event's chance of being background activity instead of an aftershock."""
+    return rates.triggering_probabilities(_catalog(spark, tables_dir))
+
+
 # -- a second agency ------------------------------------------------------------
 def _partner(spark, tables_dir):
     ensure_utc(spark)

@@ -81,6 +81,38 @@ def latest_fetch_per_page(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return month_attempts(manifest, pages).select("page_seq", "year", "month", "fetch_id", "status", "fetched_at", "ok")
 
 
+# The wait after a first failure, doubled for each further one, and the longest.
+FIRST_WAIT_MINUTES, LONGEST_WAIT_MINUTES = 1, 24 * 60
+
+
+def months_to_retry(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Archive months that need another fetch, why, and when it is due.
+
+    ``never_fetched`` months are due at once (``due_at`` is NULL); ``failed``
+    ones after a wait that doubles with each failure since the last success;
+    ``incomplete`` ones, fetched before their month had ended, once it has.
+    """
+    tried = pages.filter(F.col("page_seq").isNotNull()).select(
+        "page_seq", F.struct("fetched_at", F.bitwise_not("fetch_id").alias("i")).alias("at"), F.coalesce((F.col("status") == 200) & has_body(pages), F.lit(False)).alias("ok")
+    )
+    last_ok = tried.filter("ok").groupBy("page_seq").agg(F.max("at").alias("last_ok"))
+    since = tried.join(last_ok, "page_seq", "left").filter("last_ok is null or at > last_ok")
+    failures = since.groupBy("page_seq").agg(F.count(F.lit(1)).alias("n_failures"))
+    named = F.when(F.col("year").rlike(r"^[0-9]{4}\z"), F.try_to_timestamp(F.concat_ws(" ", F.lit("01"), "month", "year"), F.lit("dd MMMM yyyy")))
+    month_end = named + F.expr("INTERVAL 1 MONTH")
+    months = month_attempts(manifest, pages).join(manifest.select("page_seq", "url"), "page_seq").join(failures, "page_seq", "left").withColumn("month_end", month_end)
+    reason = F.when(F.col("fetched_at").isNull(), "never_fetched").when(~F.col("ok"), "failed").when(F.col("fetched_at") < F.col("month_end"), "incomplete")
+    wait = F.least(F.lit(LONGEST_WAIT_MINUTES), FIRST_WAIT_MINUTES * F.pow(F.lit(2), F.least(F.col("n_failures") - 1, F.lit(20))))
+    retry_at = F.timestamp_micros(F.unix_micros("fetched_at") + (wait * 60_000_000).cast("long"))
+    return months.withColumn("reason", reason).filter("reason is not null").select(
+        "page_seq",
+        "url",
+        "reason",
+        F.when(F.col("reason") == "failed", F.col("n_failures")).otherwise(0).cast("long").alias("n_failures"),
+        F.when(F.col("reason") == "failed", retry_at).when(F.col("reason") == "incomplete", F.col("month_end")).alias("due_at"),
+    )
+
+
 def month_report(attempts: DataFrame, extraction: DataFrame, new_events: DataFrame) -> DataFrame:
     """What became of every archive month of a backfill.
 

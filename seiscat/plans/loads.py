@@ -7,16 +7,19 @@ A deployment folder holds::
     rejects/{run}/      pages without an event table and short rows
     attempts/{run}/     a backfill's newest fetch of every archive month
     months/{run}/       a backfill's report: every month loaded, or why not
+    retries/            archive months that need another fetch, and when
     catalog/            the event catalog, partitioned by event_month
 
 Every step reads what the previous one wrote, so a failed step can be rerun
-alone, and each run stages to its own folder so overlapping runs do not
-overwrite each other's staging rows. Parsed pages are written once per run:
+alone: ``scrape_latest_bulletin``, ``transform_step`` and ``merge_step`` make up a
+daily load in separately started steps. A load in one go stages to a folder of
+its own, so overlapping runs do not overwrite each other's staging rows. Parsed pages are written once per run:
 the parser runs on executors and its output feeds rows, rejects and checks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -31,10 +34,11 @@ from seiscat.operators.fetches import (
     latest_bulletin_fetch,
     month_attempts,
     month_report,
+    months_to_retry,
     skip_failed_pages,
 )
 from seiscat.schemas import CLEAN_KEY, RAW_FIELDS
-from seiscat.session import ensure_utc
+from seiscat.session import ensure_utc, path_exists, write_marker
 from seiscat.sources.catalog_store import CatalogStore, overwrite_staging
 from seiscat.sources.html_tables import (
     event_rows_from_parsed,
@@ -47,17 +51,26 @@ from seiscat.sources.snapshots import read_snapshot_csv, write_snapshot
 
 log = logging.getLogger(__name__)
 
+# The staging table that separately started steps share, and what marks it as complete.
+CURRENT = "current"
+STAGED = "_STAGED"
+
 
 class ScrapeError(RuntimeError):
     """The page a run depends on could not be fetched or has no event table."""
 
 
+class StepError(RuntimeError):
+    """A step was started before the one that it continues had finished."""
+
+
 class Deployment:
-    """Paths of one deployment folder."""
+    """Paths of one deployment folder, and the file format of its staging tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, staging_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.staging_format = staging_format
         self.landing = f"{self.root}/landing"
         self.catalog = CatalogStore(spark, f"{self.root}/catalog")
 
@@ -188,7 +201,9 @@ def report_months(dep: Deployment, run_id: str) -> DataFrame:
     # An empty cell lands as an empty CSV field, which reads back as NULL.
     cells = event_rows_from_parsed(parsed).select("fetch_id", *[F.nullif(c, F.lit("")).alias(c) for c in RAW_FIELDS])
     keys = clean_bulletin(cells, keep=["fetch_id"]).select("fetch_id", *CLEAN_KEY).distinct()
-    new_events = missing_keys(keys, dep.catalog.read()).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_new_events"))
+    # Only the months of the fetched events can hold them already.
+    months = dep.catalog.batch_months(dep.catalog.months_of(keys))
+    new_events = missing_keys(keys, dep.catalog.read_months(months)).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_new_events"))
     report = month_report(dep.spark.read.parquet(dep.attempts(run_id)), extraction_summary(parsed), new_events)
     report.write.mode("overwrite").parquet(dep.months(run_id))
     return dep.month_report(run_id)
@@ -202,10 +217,15 @@ def stage_snapshot(dep: Deployment, snapshot_path: str, run_id: str) -> DataFram
 
 
 def stage_rows(dep: Deployment, raw: DataFrame, run_id: str) -> DataFrame:
-    """Clean raw records and overwrite the run's staging table; read it back."""
+    """Clean raw records and overwrite the run's staging table; read it back.
+
+    The table is marked as complete last. Overwriting removes the mark with the
+    old rows, so a table that broke off while it was written has none.
+    """
     path = dep.staging(run_id)
-    overwrite_staging(clean_bulletin(raw), path)
-    return dep.spark.read.parquet(path)
+    overwrite_staging(clean_bulletin(raw), path, dep.staging_format)
+    write_marker(dep.spark, f"{path}/{STAGED}")
+    return dep.spark.read.format(dep.staging_format).load(path)
 
 
 def merge_staging(dep: Deployment, staged: DataFrame, run_id: str) -> int:
@@ -278,6 +298,26 @@ def fetch_once(dep: Deployment, manifest: DataFrame, run_id: str, transport=None
     return dep.spark.read.parquet(path)
 
 
+def note_retries(dep: Deployment, manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Replace the table of archive months that need another fetch; read it back."""
+    path = f"{dep.root}/retries"
+    months_to_retry(manifest, pages).write.mode("overwrite").parquet(path)
+    return dep.spark.read.parquet(path)
+
+
+def retry_due_months(dep: Deployment, manifest: DataFrame, now: dt.datetime, transport=None) -> DataFrame:
+    """Fetch again the archive months that are due by ``now``, and no others.
+
+    Months never fetched are due at once. All fetches so far lie below
+    ``pages/``; the table of months to retry is updated from them afterwards
+    and returned.
+    """
+    retries = dep.spark.read.parquet(f"{dep.root}/retries")
+    due = retries.filter(F.col("due_at").isNull() | (F.col("due_at") <= F.lit(now))).select("page_seq")
+    fetch_once(dep, manifest.join(due, "page_seq", "left_semi"), new_run_id(), transport)
+    return note_retries(dep, manifest, dep.spark.read.parquet(f"{dep.root}/pages/*"))
+
+
 def backfill_from_web(
     dep: Deployment, years: list[str], months: list[str], template: str, transport=None, run_id: str | None = None
 ) -> DataFrame:
@@ -291,21 +331,30 @@ def backfill_from_web(
     return backfill_load(dep, manifest, pages, run_id=run_id)
 
 
-def daily_from_web(dep: Deployment, url: str, transport=None, run_id: str | None = None) -> DataFrame:
-    """Daily run from the live bulletin page: fetch it, then ``daily_load``."""
-    run_id = run_id or new_run_id()
+def fetch_latest_bulletin(dep: Deployment, url: str, run_id: str, transport=None) -> DataFrame:
+    """Fetch the live bulletin page."""
     manifest = dep.spark.createDataFrame(
         [(None, None, None, url)], "page_seq long, year string, month string, url string"
     )
-    pages = fetch_once(dep, manifest, run_id, transport, parallelism=1)
-    return daily_load(dep, pages, run_id=run_id)
+    return fetch_once(dep, manifest, run_id, transport, parallelism=1)
+
+
+def daily_from_web(dep: Deployment, url: str, transport=None, run_id: str | None = None) -> DataFrame:
+    """Daily run from the live bulletin page: fetch it, then ``daily_load``."""
+    run_id = run_id or new_run_id()
+    return daily_load(dep, fetch_latest_bulletin(dep, url, run_id, transport), run_id=run_id)
+
+
+def scrape_from_web(dep: Deployment, url: str, transport=None) -> str:
+    """Fetch the live bulletin page and land it as a snapshot; returns its path."""
+    run_id = new_run_id()
+    return scrape_latest_bulletin(dep, fetch_latest_bulletin(dep, url, run_id, transport), run_id)
 
 
 def stage_latest_landed(dep: Deployment, run_id: str | None = None) -> DataFrame | None:
     """Transform step on the landing folder itself: the newest snapshot by
     update time (a folder of part files counts as one) is read with the
     all-text schema, cleaned and staged. Returns None when nothing has landed."""
-    from seiscat.session import path_exists
     from seiscat.sources.snapshots import latest_snapshot, list_folder, list_snapshots
 
     ensure_utc(dep.spark)
@@ -317,3 +366,22 @@ def stage_latest_landed(dep: Deployment, run_id: str | None = None) -> DataFrame
         return None
     relative = newest[0][0][len(folder):].rstrip("/")
     return stage_snapshot(dep, f"{dep.landing}/{relative}", run_id or new_run_id())
+
+
+def transform_step(dep: Deployment) -> DataFrame:
+    """Replace the shared staging table with the newest landed snapshot."""
+    staged = stage_latest_landed(dep, CURRENT)
+    if staged is None:
+        raise StepError(f"no snapshot has landed in {dep.landing}")
+    return staged
+
+
+def merge_step(dep: Deployment) -> int:
+    """Merge the shared staging table into the catalog; returns the rows inserted.
+
+    A table that was only partly written is refused.
+    """
+    path = dep.staging(CURRENT)
+    if not path_exists(dep.spark, f"{path}/{STAGED}"):
+        raise StepError(f"the staging table {path} is missing or incomplete; repeat the transform step")
+    return merge_staging(dep, dep.spark.read.format(dep.staging_format).load(path), CURRENT)

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seiscat.functions.cleaning import strip_cells
+from seiscat.functions.cleaning import cast_coordinate, cast_magnitude, expand_month_names, guard_depth, parse_event_time, strip_cells
 from seiscat.schemas import EXTRACT_SCHEMA, RAW_FIELDS
 
 # The functions below run in Python workers; ship them with the task instead
@@ -93,6 +93,21 @@ def _find_all(node: _Node, tag: str) -> list:
     return found
 
 
+def _own(node: _Node, tag: str, owner: str) -> list:
+    """Descendants with this tag that have no other ``owner`` element around them."""
+    found = []
+    todo = list(reversed(node.children))
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            continue
+        if item.tag == tag:
+            found.append(item)
+        if item.tag != owner:
+            todo.extend(reversed(item.children))
+    return found
+
+
 def _text(node: _Node) -> str:
     parts = []
     todo = list(reversed(node.children))
@@ -119,27 +134,17 @@ def parse_event_table(html: str, css_class: str = TABLE_CLASS, index: int = TABL
 
 
 def _extract_batches(batches: Iterator[pd.DataFrame], css_class: str, index: int) -> Iterator[pd.DataFrame]:
+    """What each page holds, one page after another: a task never keeps several."""
+    columns = EXTRACT_SCHEMA.fieldNames()
     for pdf in batches:
-        out = {k: [] for k in ("fetch_id", "found", "n_tr", "row_seq", "cells", "error")}
-
-        def emit(fid, found, n_tr, seq, cells, err):
-            out["fetch_id"].append(fid)
-            out["found"].append(found)
-            out["n_tr"].append(n_tr)
-            out["row_seq"].append(seq)
-            out["cells"].append(cells)
-            out["error"].append(err)
-
         for fid, html in zip(pdf["fetch_id"], pdf["html"]):
             try:
                 found, rows = parse_event_table(html, css_class, index)
             except Exception as exc:  # a page the tokenizer cannot read is a reject
-                emit(fid, False, None, None, None, f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame([(fid, False, None, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
                 continue
-            emit(fid, found, len(rows) if found else None, None, None, None if found else "no_table")
-            for seq, cells in enumerate(rows):
-                emit(fid, True, None, seq, cells, None)
-        yield pd.DataFrame(out, columns=list(out))
+            status = (fid, found, len(rows) if found else None, None, None, None if found else "no_table")
+            yield pd.DataFrame([status, *((fid, True, None, seq, cells, None) for seq, cells in enumerate(rows))], columns=columns)
 
 
 def extract_tables(pages: DataFrame, css_class: str = TABLE_CLASS, index: int = TABLE_INDEX) -> DataFrame:
@@ -213,3 +218,45 @@ def extraction_summary(extracted: DataFrame, skip: int = HEADER_ROWS) -> DataFra
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce("n_short", F.lit(0)).cast("long").alias("n_short"),
     )
+
+
+# -- tables chosen by what they hold ----------------------------------------------
+def _own_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every table's own rows with their own cells; those of inner tables are theirs."""
+    for pdf in batches:
+        for fid, html in zip(pdf["fetch_id"], pdf["html"]):
+            builder = _TreeBuilder()
+            try:
+                builder.feed(html)
+                builder.close()
+            except AssertionError:  # markup that the tokenizer gives up on: keep what came before it
+                pass
+            rows = [
+                (fid, place, seq, [_text(td) for td in _own(tr, "td", "tr")])
+                for place, table in enumerate(_find_all(builder.root, "table"))
+                for seq, tr in enumerate(_own(table, "tr", "table"))
+            ]
+            yield pd.DataFrame(rows, columns=["fetch_id", "table_seq", "row_seq", "cells"])
+
+
+def all_table_rows(pages: DataFrame) -> DataFrame:
+    """``fetch_id, table_seq, row_seq`` and stripped ``cells`` of all tables of all pages."""
+    rows = pages.filter(F.col("html").isNotNull()).select("fetch_id", "html").mapInPandas(_own_rows, "fetch_id long, table_seq int, row_seq int, cells array<string>")
+    return rows.withColumn("cells", strip_cells("cells"))
+
+
+def event_table_by_content(table_rows: DataFrame) -> DataFrame:
+    """Event rows of the table that holds them, wherever it stands on the page.
+
+    A page's event table is the one with the most rows that begin with an event
+    time, the first of equal ones. Its rows with six cells and at least one
+    usable value are returned; headings have none. ``table_rows`` is read
+    twice: write it first.
+    """
+    cell = lambda i: F.get("cells", F.lit(i))
+    time = parse_event_time(expand_month_names(cell(0)))
+    scored = table_rows.withColumn("time", time).filter("time is not null").groupBy("fetch_id", "table_seq").agg(F.count(F.lit(1)).alias("n"))
+    chosen = scored.groupBy("fetch_id").agg((-F.max(F.struct("n", (-F.col("table_seq")).alias("first")))["first"]).alias("table_seq"))
+    usable = F.coalesce(time.cast("string"), *[cast_coordinate(cell(i)).cast("string") for i in (1, 2)], guard_depth(cell(3)).cast("string"), cast_magnitude(cell(4)).cast("string"))
+    rows = table_rows.join(chosen, ["fetch_id", "table_seq"]).filter((F.size("cells") >= len(RAW_FIELDS)) & usable.isNotNull())
+    return rows.select("fetch_id", "row_seq", *[cell(i).alias(name) for i, name in enumerate(RAW_FIELDS)])

@@ -55,6 +55,9 @@ class UrllibTransport:
             return err.code, err.read() if err.fp else b"", err.headers.get("Content-Type", "") if err.headers else ""
 
 
+PAGES_AT_ONCE = 16
+
+
 def decode_page(body: bytes, content_type: str = "") -> str:
     """Declared charset (header, then meta tag), else UTF-8, else Windows-1252."""
     declared = None
@@ -74,9 +77,13 @@ def decode_page(body: bytes, content_type: str = "") -> str:
 
 
 def _fetch_batches(batches: Iterator[pd.DataFrame], transport: Transport) -> Iterator[pd.DataFrame]:
+    """Pages are returned a few at a time, so that a task holds few of them."""
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
+            if len(out) == PAGES_AT_ONCE:
+                yield _fetched(out)
+                out = []
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             status, html, error = None, None, None
             try:
@@ -89,9 +96,13 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], transport: Transport) -> Ite
             except Exception as exc:  # connection failures become rows
                 error = f"{type(exc).__name__}: {exc}"
             out.append((row.page_seq, row.year, row.month, row.url, fetched_at, status, html, error))
-        frame = pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
-        frame["status"] = frame["status"].astype("Int32")
-        yield frame
+        yield _fetched(out)
+
+
+def _fetched(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
+    frame["status"] = frame["status"].astype("Int32")
+    return frame
 
 
 def fetch_pages(manifest: DataFrame, transport: Transport | None = None, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:

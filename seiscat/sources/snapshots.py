@@ -28,6 +28,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+RECORDS_PER_FILE = 1_000_000
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -125,8 +126,12 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_snapshot(raw: DataFrame, path: str) -> None:
-    """Write the six raw fields as a CSV snapshot, replacing one of that name."""
-    raw.select(*RAW_FIELDS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write the six raw fields as a CSV snapshot, replacing one of that name.
+
+    A part file is read by one task, so each has a limited number of records.
+    """
+    writer = raw.select(*RAW_FIELDS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:

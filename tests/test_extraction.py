@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from seiscat.operators.cleaning import clean_bulletin
 from seiscat.sources.html_tables import (
+    all_table_rows,
+    event_table_by_content,
     event_rows,
     extract_tables,
     extraction_summary,
@@ -11,6 +14,7 @@ from seiscat.sources.html_tables import (
     select_html_table,
 )
 from seiscat.sources.http import decode_page
+from seiscat.sources.tables import read_table
 
 HEAD = (
     '<html><body><table class="MsoNormalTable"><tr><td>banner<br></td></tr></table>'
@@ -78,3 +82,37 @@ def test_round_trip_render_then_extract(spark):
 def test_windows_1252_page_decodes():
     body = "<html><body>6° E</body></html>".encode("cp1252")
     assert "6° E" in decode_page(body, "text/html")
+
+
+# -- tables found by what they hold ---------------------------------------------
+EVENT_ROW = "<tr><td> 05 Mar 2024 - 01:07 PM </td><td>14.25</td><td>121.50</td><td>010</td><td>2.5</td><td>Town (Alpha)</td></tr>"
+
+
+def found_by_content(spark, *pages):
+    df = spark.createDataFrame(list(enumerate(pages)), "fetch_id long, html string")
+    return sorted(tuple(r) for r in event_table_by_content(all_table_rows(df)).collect())
+
+
+def test_the_event_table_is_found_wherever_it_stands(spark):
+    """Made-up layouts: another class, a table before, tables inside, no table, broken markup."""
+    heading = "<tr><td>Time</td><td>Lat</td><td>Lon</td><td>Depth</td><td>Mag</td><td>Place</td></tr>"
+    no_time = "<tr><td>unknown</td><td>-</td><td>-</td><td>-</td><td>3.0</td><td></td></tr>"
+    events = f"<table class=new>{heading}{EVENT_ROW}{no_time}{EVENT_ROW}</table>"
+    news = f"<table>{EVENT_ROW}</table>"
+    want = ["05 Mar 2024 - 01:07 PM", "14.25", "121.50", "010", "2.5", "Town (Alpha)"]
+    rows = lambda page: [(page, 1, *want), (page, 2, "unknown", "-", "-", "-", "3.0", ""), (page, 3, *want)]
+    pages = [news + events, f"<table><tr><td>{events}</td></tr></table>", "<p>no table</p>", None, f"{news}{news.replace('14.25', '1.00')}", "<![x<table>" + EVENT_ROW]
+    got = found_by_content(spark, *pages)
+    assert [r for r in got if r[0] < 4] == rows(0) + rows(1)
+    assert [r for r in got if r[0] == 4] == [(4, 0, *want)]
+
+
+def test_usual_pages_give_the_same_rows_by_content(spark, mid_dir):
+    pages = read_table(spark, mid_dir, "bulletin_pages")
+    by_place = event_rows(pages)
+    usable = clean_bulletin(by_place.withColumnRenamed("fetch_id", "path").withColumnRenamed("row_seq", "line_no"))
+    usable = usable.filter("coalesce(cast(datetime as string), cast(latitude as string), cast(longitude as string), cast(depth_km as string), cast(magnitude as string)) is not null")
+    want = by_place.join(usable.selectExpr("path as fetch_id", "line_no as row_seq"), ["fetch_id", "row_seq"], "left_semi")
+    found = event_table_by_content(all_table_rows(pages))
+    placed = want.select("fetch_id").distinct()
+    assert sorted(map(tuple, found.join(placed, "fetch_id", "left_semi").collect())) == sorted(map(tuple, want.collect()))

@@ -6,11 +6,12 @@ from __future__ import annotations
 import pytest
 
 from seiscat import jobs
-from seiscat.operators import analytics_sql, catalog_sql, cleaning_sql, fetches_sql, hazard_sql, landing_sql, partners_sql
+from seiscat.operators import analytics_sql, catalog_sql, cleaning_sql, fetches_sql, hazard_sql, landing_sql, partners_sql, versions_sql
 from seiscat.sources import snapshots_sql
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
+    "catalog_as_of": (jobs.catalog_as_of, versions_sql.CATALOG_AS_OF_SQL),
     "expand_month_names": (jobs.expand_month_names, cleaning_sql.EXPAND_MONTH_NAMES_SQL),
     "parse_event_time": (jobs.parse_event_time, cleaning_sql.PARSE_EVENT_TIME_SQL),
     "cast_coordinates": (jobs.cast_coordinates, cleaning_sql.CAST_COORDINATES_SQL),
