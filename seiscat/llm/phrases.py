@@ -38,7 +38,7 @@ BLOCK_BYTES = 4_000_000
 ID_BITS = 21
 WINDOW_WORDS = (1 << ID_BITS) - BLOCK_BYTES // 4
 # Ranges grow in number with the corpus, so that each stays this large.
-RANGE_WORDS = 8_000_000
+RANGE_WORDS = 4_000_000
 
 WORD, BLANK, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -187,33 +187,41 @@ def to_row(levels: list[Level]) -> tuple[bytes, ...]:
     return (words.tobytes(), *map(packed, arcs), *map(packed, labels), *(packed(level.weight) for level in levels))
 
 
-def from_row(row: tuple[bytes, ...]) -> list[Level]:
+def level_of(row: tuple[bytes, ...], depth: int) -> Level:
+    """One level of an automaton that is kept as bytes."""
     words = np.frombuffer(row[0], np.uint64)
-    arcs, labels, weights = row[1:4], row[4:7], row[7:10]
-    before = [words[unpacked(arcs[0])], *(np.cumsum(unpacked(arc)) for arc in arcs[1:])]
-    return [Level(b, words[unpacked(label)], unpacked(weight)) for b, label, weight in zip(before, labels, weights)]
-
-
-def united(parts: list[list[Level]], least: int) -> list[Level]:
-    """One automaton with the summed weights of all, without states below ``least``."""
-    firsts, before = np.unique(np.concatenate([part[0].before for part in parts]), return_inverse=True)
-    result = []
-    kept_as: list[np.ndarray] = []
-    for depth in range(len(parts[0])):
-        if depth:
-            before = np.concatenate([known[part[depth].before] for known, part in zip(kept_as, parts)])
-        alive = before >= 0
-        words, label = np.unique(np.concatenate([part[depth].word for part in parts])[alive], return_inverse=True)
-        paths, state = np.unique(before[alive] << 32 | label, return_inverse=True)
+    arcs, label, weight = (unpacked(row[1 + part * (MAX_WORDS - 1) + depth]) for part in range(3))
+    return Level(np.cumsum(arcs) if depth else words[arcs], words[label], weight)
+
+
+def united(rows: list[tuple[bytes, ...]], least: int) -> list[Level]:
+    """One automaton with the summed weights of all, without states below ``least``.
+
+    Levels are read one after another, and only what follows a state that is
+    still there, so most of the automata never leave their bytes.
+    """
+    result: list[Level] = []
+    numbers: list[np.ndarray] = []
+    for depth in range(MAX_WORDS - 1):
+        levels, alive = [], []
+        for i, row in enumerate(rows):
+            level = level_of(row, depth)
+            before = numbers[i][level.before] if depth else level.before
+            alive.append(before >= 0 if depth else np.ones(len(before), bool))
+            levels.append(Level(before[alive[-1]], level.word[alive[-1]], level.weight[alive[-1]]))
+        befores, before = np.unique(np.concatenate([level.before for level in levels]), return_inverse=True)
+        words, word = np.unique(np.concatenate([level.word for level in levels]), return_inverse=True)
+        paths, state = np.unique(before << 32 | word, return_inverse=True)
         weight = np.zeros(len(paths), np.int64)
-        np.add.at(weight, state, np.concatenate([part[depth].weight for part in parts])[alive])
+        np.add.at(weight, state, np.concatenate([level.weight for level in levels]))
         keep = weight >= least
-        number = np.where(keep, np.cumsum(keep) - 1, -1)
+        number = np.where(keep, np.cumsum(keep) - 1, -1)[state]
         paths = paths[keep]
-        result.append(Level(firsts[paths >> 32] if not depth else paths >> 32, words[paths & 0xFFFFFFFF], weight[keep]))
-        mapped = np.full(len(alive), -1)
-        mapped[alive] = number[state]
-        kept_as = np.split(mapped, np.cumsum([len(part[depth].word) for part in parts])[:-1])
+        result.append(Level(befores[paths >> 32], words[paths & 0xFFFFFFFF], weight[keep]))
+        numbers = []
+        for own, part in zip(alive, np.split(number, np.cumsum([len(level.word) for level in levels])[:-1])):
+            numbers.append(np.full(len(own), -1))
+            numbers[-1][own] = part
     return result
 
 
@@ -244,7 +252,7 @@ def frequent_phrases(docs: DataFrame, ranges: int, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), *(pa.array([data], pa.binary()) for data in to_row(part))], ["prefix_range", *RANGE_FIELDS])
 
     def unite(table: pa.Table) -> pa.Table:
-        levels = united([from_row(row) for row in zip(*(table.column(name).to_pylist() for name in RANGE_FIELDS))], least)
+        levels = united([*zip(*(table.column(name).to_pylist() for name in RANGE_FIELDS))], least)
         paths = np.stack([levels[0].before, levels[0].word], axis=1).view(np.int64)
         counts = levels[0].weight[:, None]
         rows = [*zip(paths.tolist(), counts.tolist())]
