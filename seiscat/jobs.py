@@ -510,6 +510,12 @@ def catalog_as_of(spark, tables_dir):
     return spark.read.parquet(path)
 
 
+def snapshot_changes(spark, tables_dir):
+    """Records added, removed or changed from each landed snapshot to the next."""
+    published = landing.snapshot_times(_files(spark, tables_dir), LANDING_PREFIX)
+    return versions.snapshot_changes(landing_rows(spark, tables_dir), published)
+
+
 # -- spatial ------------------------------------------------------------------
 def event_clusters(spark, tables_dir):
     """Space-time clusters of catalog events (20 km, 48 h links)."""

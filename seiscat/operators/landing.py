@@ -27,12 +27,17 @@ def with_file_times(clean: DataFrame, files: DataFrame) -> DataFrame:
     return clean.join(files.select("path", "modification_time"), "path", "inner")
 
 
-def with_snapshot_times(clean: DataFrame, files: DataFrame, folder: str = "landing/") -> DataFrame:
-    """Cleaned records of listed files with ``published_at``, the newest update
-    time among the files of their snapshot."""
+def snapshot_times(files: DataFrame, folder: str = "landing/") -> DataFrame:
+    """``path`` of each listed file and ``published_at``, the newest update time
+    among the files of its snapshot."""
     listing = list_snapshots(files, folder).withColumn("snapshot", snapshot_of(F.col("path")))
     published = listing.groupBy("snapshot").agg(F.max("modification_time").alias("published_at"))
-    return clean.join(listing.join(published, "snapshot").select("path", "published_at"), "path")
+    return listing.join(published, "snapshot").select("path", "published_at")
+
+
+def with_snapshot_times(clean: DataFrame, files: DataFrame, folder: str = "landing/") -> DataFrame:
+    """Cleaned records of listed files with the time their snapshot was published."""
+    return clean.join(snapshot_times(files, folder), "path")
 
 
 def _micros_between(later, earlier):

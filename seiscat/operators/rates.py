@@ -4,11 +4,13 @@ catalog, changes of rate, and the share of background activity."""
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from seiscat.operators.hazard import END_DAY, FIRST_DAY, MICROS_PER_DAY, MIN_MAG
 from seiscat.operators.proximity import CELL, usable_place_and_time, with_cell, with_cells_in_reach
 from seiscat.session import new_work_dir, shared_root
 
+# Functions that run in Python workers travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # -- completeness ------------------------------------------------------------------
 # The mapped region in hundredths of a degree: southern and western edge, and extent.
 SOUTH, WEST, HEIGHT, WIDTH = 400, 11600, 1700, 1100

@@ -3,9 +3,20 @@ alerts on strong ones, and the edits from one bulletin to the next."""
 
 from __future__ import annotations
 
+import sys
+from bisect import bisect_left
+from collections import defaultdict
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seiscat.schemas import RAW_FIELDS
+
+# Functions that run in Python workers travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT = ["datetime", "latitude", "longitude"]
 STATED = ["depth_km", "magnitude", "relative_location"]
 
@@ -79,3 +90,84 @@ def new_alerts(statements: DataFrame, last_alerts: DataFrame) -> DataFrame:
         "magnitude",
         F.col("modification_time").alias("issued_at"),
     )
+
+
+# -- edits between bulletins ---------------------------------------------------------
+PLACE = ["path", "line_no"]
+IN_PAIR = ["published_at", "is_new", *PLACE]
+
+
+def longest_common(old: list, new: list) -> list[tuple[int, int]]:
+    """Positions of the longest common subsequence of two lists.
+
+    Equal elements are points with an old and a new position; the longest chain
+    that rises in both is built by keeping, for every length, the chain that
+    ends earliest in the new list.
+    """
+    places = defaultdict(list)
+    for position, item in enumerate(new):
+        places[item].append(position)
+    ends: list[int] = []
+    chains: list[tuple] = []
+    for i, item in enumerate(old):
+        # From the last place to the first, so that one element is used once.
+        for j in reversed(places.get(item, ())):
+            length = bisect_left(ends, j)
+            chain = (i, j, chains[length - 1] if length else None)
+            if length == len(ends):
+                ends.append(j)
+                chains.append(chain)
+            elif j < ends[length]:
+                ends[length], chains[length] = j, chain
+    found = []
+    chain = chains[-1] if chains else None
+    while chain:
+        found.append(chain[:2])
+        chain = chain[2]
+    return found[::-1]
+
+
+def snapshot_changes(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The shortest list of edits that turns each snapshot into the next.
+
+    ``rows`` are landed records; ``snapshots`` has the files' ``path`` and
+    ``published_at``. A snapshot is the list of its records in the order of
+    ``path`` and ``line_no``; those published at one time are one. Returns one row
+    per edit: ``published_at`` of the newer snapshot, ``change`` (``added``,
+    ``removed``, or ``changed`` for a record replaced by one about the same time
+    and place), ``old`` and ``new`` (the record's place and fields).
+
+    Only records that both snapshots hold are aligned, by hash, in one task for
+    each pair of snapshots; what a long history shares with a daily bulletin is
+    no more than the bulletin.
+    """
+    times = snapshots.select("published_at").distinct()
+    # One row a snapshot: a list as short as the calendar.
+    following = times.select("published_at", F.lead("published_at").over(Window.orderBy("published_at")).alias("next"))
+    # The hash skips NULLs, so it is told where they stand.
+    whole = [part for name in RAW_FIELDS for part in (F.col(name).isNull(), F.col(name))]
+    landed = rows.select(*PLACE, *RAW_FIELDS, F.xxhash64(*whole).alias("hash")).join(snapshots.join(following, "published_at"), "path")
+    sides = F.array(
+        F.struct(F.col("published_at"), F.lit(True).alias("is_new")),
+        F.struct(F.col("next").alias("published_at"), F.lit(False).alias("is_new")),
+    )
+    first = times.agg(F.min("published_at").alias("first"))
+    paired = landed.withColumn("side", F.explode(sides)).select("side.*", *PLACE, "hash", F.struct(*PLACE, *RAW_FIELDS).alias("record"))
+    paired = paired.filter("published_at is not null").join(first, F.col("published_at") > F.col("first")).drop("first")
+    shared = paired.groupBy("published_at", "hash").agg(F.min("is_new").alias("a"), F.max("is_new").alias("b")).filter("a <> b")
+
+    def align(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(PLACE)
+        old, new = part[~part["is_new"]], part[part["is_new"]]
+        kept = longest_common(old["hash"].tolist(), new["hash"].tolist())
+        return pd.concat([old.iloc[[i for i, _ in kept]], new.iloc[[j for _, j in kept]]])[IN_PAIR]
+
+    candidates = paired.select(*IN_PAIR, "hash").join(shared.select("published_at", "hash"), ["published_at", "hash"], "left_semi")
+    kept = candidates.groupBy("published_at").applyInPandas(align, "published_at timestamp, is_new boolean, path string, line_no long")
+    edits = paired.join(kept, IN_PAIR, "left_anti")
+    # The first record removed at a time and place was changed to the first one added there, and so on.
+    event = ["published_at", *(f"record.{name}" for name in EVENT)]
+    numbered = edits.withColumn("nth", F.row_number().over(Window.partitionBy(*event, "is_new").orderBy(*PLACE)))
+    matched = numbered.groupBy(*event, "nth").agg(F.max(F.when(~F.col("is_new"), F.col("record"))).alias("old"), F.max(F.when(F.col("is_new"), F.col("record"))).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return matched.select("published_at", change.alias("change"), "old", "new")

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from seiscat.operators.versions import as_of, event_versions
+from seiscat.operators.versions import as_of, event_versions, longest_common, snapshot_changes
 from seiscat.schemas import RAW_FIELDS
 from seiscat.session import new_work_dir
 from seiscat.streaming.alerts import MagnitudeAlerts, start_magnitude_alerts
@@ -84,3 +84,45 @@ def test_a_repeated_batch_raises_no_alert_twice(spark):
     schema = "path string, modification_time timestamp, " + ", ".join(f"{name} string" for name in RAW_FIELDS)
     alerts.apply(spark.createDataFrame([row for file in FILES[3:] for row in file], schema), 1)
     assert shown(alerts) == ALERTS
+
+
+# -- edits between snapshots ---------------------------------------------------------
+def plain_common(old, new):
+    """Length of the longest common subsequence by the usual table."""
+    table = [[0] * (len(new) + 1) for _ in range(len(old) + 1)]
+    for i, a in enumerate(old):
+        for j, b in enumerate(new):
+            table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+    return table[-1][-1]
+
+
+def test_alignment_is_common_and_longest():
+    pick = random.Random(9)
+    for _ in range(300):
+        old, new = (pick.choices("abcd", k=pick.randrange(12)) for _ in range(2))
+        kept = longest_common(old, new)
+        assert all(old[i] == new[j] for i, j in kept)
+        assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(kept, kept[1:]))
+        assert len(kept) == plain_common(old, new)
+
+
+def test_edits_turn_each_snapshot_into_the_next(spark):
+    """Made-up snapshots with repeated and moved records; the third is empty of news."""
+    pick = random.Random(10)
+    record = lambda name: (f"t{name}", "1", "2", None, pick.choice(["3.0", "3.1"]), "x")
+    lists = [[record(pick.randrange(9)) for _ in range(pick.randrange(1, 14))] for _ in range(5)]
+    lists.insert(2, lists[1])
+    rows = [(f"landing/{day}.csv", line, *fields) for day, listed in enumerate(lists) for line, fields in enumerate(listed)]
+    at = lambda day: dt.datetime(2025, 3, 6) + dt.timedelta(days=day)
+    schema = "path string, line_no long, " + ", ".join(f"{name} string" for name in RAW_FIELDS)
+    files = spark.createDataFrame([(f"landing/{day}.csv", at(day)) for day in range(len(lists))], "path string, published_at timestamp")
+    edits = snapshot_changes(spark.createDataFrame(rows, schema), files).collect()
+    for day in range(1, len(lists)):
+        own = [e for e in edits if e.published_at == at(day)]
+        gone, come = ({e[side].line_no: tuple(e[side])[2:] for e in own if e[side]} for side in ("old", "new"))
+        left = [fields for line, fields in enumerate(lists[day - 1]) if line not in gone]
+        assert left == [fields for line, fields in enumerate(lists[day]) if line not in come]
+        assert len(left) == plain_common(lists[day - 1], lists[day])
+        assert all((e.change == "changed") == bool(e.old and e.new) and (not (e.old and e.new) or e.old.datetime == e.new.datetime) for e in own)
+    assert {e.published_at for e in edits} == {at(day) for day in (1, 3, 4, 5)}
+    assert {e.change for e in edits} == {"added", "removed", "changed"}
