@@ -34,11 +34,13 @@ TOP_PHRASES = 2000
 # A longer phrase stands for those inside it from this share of their occurrences on.
 ABSORBED_PERCENT = 80
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
+# Bits for a word's number inside a window. A window ends with the block that
+# fills it, which has a word in two bytes at most, so its words can be numbered.
 ID_BITS = 21
-WINDOW_WORDS = (1 << ID_BITS) - BLOCK_BYTES // 4
+WINDOW_WORDS = 1_000_000
 # Ranges grow in number with the corpus, so that each stays this large.
-RANGE_WORDS = 4_000_000
+RANGE_WORDS = 2_000_000
 
 WORD, BLANK, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -87,6 +89,7 @@ def word_windows(batches: Iterator[pa.RecordBatch], overlap: int = 0) -> Iterato
             pieces = np.concatenate([pieces for _, pieces in blocks])
             starts = max(0, len(words) - keep)
             yield lang, words, pieces, starts
+            pa.default_memory_pool().release_unused()
             held[lang] = [(pa.concat_arrays([words.slice(starts)]), pieces[starts:])] if keep else []
 
     for part, _ in text_slices(batches):
@@ -122,13 +125,16 @@ class Level:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs, named in front."""
+    """Whole numbers in as few bytes each as the largest needs, named in front.
+    All first bytes come first, then all second ones: high bytes, which hardly
+    differ, then compress to almost nothing."""
     kind = np.min_scalar_type(int(values.max(initial=0)))
-    return kind.str[1:].encode() + values.astype(kind).tobytes()
+    return kind.str[1:].encode() + values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, data[:2].decode(), offset=2).astype(np.int64)
+    kind = np.dtype(data[:2].decode())
+    return np.frombuffer(data, np.uint8, offset=2).reshape(kind.itemsize, -1).T.copy().view(kind).ravel().astype(np.uint64)
 
 
 def window_levels(ids: np.ndarray, pieces: np.ndarray, starts: int, names: np.ndarray, ranges: int) -> tuple[list[Level], np.ndarray]:
@@ -184,13 +190,13 @@ def to_row(levels: list[Level]) -> tuple[bytes, ...]:
     first, *labels = np.split(labels, cuts)
     # States lie in the order of those before them, so steps from one to the next are small.
     arcs = [first, *(np.diff(level.before, prepend=0) for level in levels[1:])]
-    return (words.tobytes(), *map(packed, arcs), *map(packed, labels), *(packed(level.weight) for level in levels))
+    return (packed(np.diff(words, prepend=np.uint64(0))), *map(packed, arcs), *map(packed, labels), *(packed(level.weight) for level in levels))
 
 
 def level_of(row: tuple[bytes, ...], depth: int) -> Level:
     """One level of an automaton that is kept as bytes."""
-    words = np.frombuffer(row[0], np.uint64)
-    arcs, label, weight = (unpacked(row[1 + part * (MAX_WORDS - 1) + depth]) for part in range(3))
+    words = np.cumsum(unpacked(row[0]))
+    arcs, label, weight = (unpacked(row[1 + part * (MAX_WORDS - 1) + depth]).astype(np.int64) for part in range(3))
     return Level(np.cumsum(arcs) if depth else words[arcs], words[label], weight)
 
 
