@@ -1,9 +1,12 @@
 """Removing runs of lines that repeat across a corpus.
 
-Any two neighbouring lines that stood together before go, so a repeated run of
-two lines or more goes from its first line to its last, whatever surrounds it.
-Hashes of the pairs tell which may repeat; those are then compared byte by byte.
-Single lines stay.
+A hash that rolls over the lines of a text, two at a time, tells where to cut it
+into chunks. A cut depends on the lines beside it alone, so a passage is cut alike
+wherever it stands, and lines put in elsewhere move no cut. Chunks that stood
+before, byte for byte, go as a whole. At the edges of a repeated run, and in runs
+shorter than a chunk, neighbouring lines that stood together before go as well. So
+a repeated run of two lines or more goes from its first line to its last, whatever
+surrounds it. Single lines stay.
 
 Everything is made of built-in functions, so no row leaves the JVM.
 """
@@ -15,6 +18,11 @@ from pyspark.sql import functions as F
 
 from seiscat.llm.common import documents, written
 
+# One pair of lines in so many ends a chunk.
+CHUNK_LINES = 4
+# Documents without an id come last.
+NO_ID = (1 << 63) - 1
+
 
 def with_key(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` to tell documents apart: doc_id, those without one last,
@@ -22,8 +30,9 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_doc", F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")))
 
 
-def line_pairs(docs: DataFrame) -> DataFrame:
-    """``pair_hash, _doc`` and ``at`` for every line and the next, unless both are blank.
+def line_runs(docs: DataFrame) -> DataFrame:
+    """``_doc, at, size`` and ``run_hash`` of every chunk of three lines or more, and
+    of every line with the next, unless both are blank.
 
     Arrays that a later step looks into by position are columns of their own:
     inside a lambda they would be computed again for every element.
@@ -32,30 +41,57 @@ def line_pairs(docs: DataFrame) -> DataFrame:
     cut = cut.withColumn("_hashes", F.transform("_lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("full"))))
     pair = lambda line, i: F.when(line["full"] | F.get("_hashes", i + 1)["full"], F.xxhash64(line["hash"], F.get("_hashes", i + 1)["hash"]))
     cut = cut.withColumn("_pairs", F.transform("_hashes", lambda line, i: F.when(i + 1 < F.size("_hashes"), pair(line, i))))
-    # A plain explode would add a filter on the pairs and, to push it to the
+    # A chunk ends before a chosen pair's second line, between blank lines, and with the text.
+    ends = F.transform("_pairs", lambda pair, i: F.when(pair.isNull() | (F.pmod(pair, F.lit(CHUNK_LINES)) == 0), i))
+    cut = cut.withColumn("_ends", F.array_compact(ends))
+    begin = lambda k: F.when(k > 0, F.get("_ends", k - 1) + 1).otherwise(0)
+    chunks = F.transform("_ends", lambda end, k: F.struct(begin(k).alias("at"), (end - begin(k) + 1).alias("size")))
+    cut = cut.withColumn("_chunks", F.filter(chunks, lambda c: c["size"] > 2))
+    run = lambda at, size, run_hash: F.struct(at.alias("at"), size.alias("size"), run_hash.alias("run_hash"))
+    whole = F.transform("_chunks", lambda c: run(c["at"], c["size"], F.xxhash64(F.slice("_hashes", c["at"] + 1, c["size"]))))
+    pairs = F.transform("_pairs", lambda pair, i: run(i, F.lit(2), pair))
+    # A plain explode would add a filter on the runs and, to push it to the
     # scan, compute them again inside it, nested lambdas and all.
-    return cut.select("_doc", F.posexplode_outer("_pairs").alias("at", "pair_hash")).filter("pair_hash is not null")
+    return cut.select("_doc", F.explode_outer(F.concat(whole, pairs)).alias("run")).select("_doc", "run.*").filter("run_hash is not null")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``_doc, at, size`` and ``body`` of the runs to compare byte by byte.
+
+    Pairs within a chunk are left out where an earlier document has the chunk:
+    they go with it. The first document's pairs stay, as others may repeat them alone.
+    """
+    runs = line_runs(docs)
+    # Most runs are unique: their hashes show it, and their texts stay put.
+    first_id = F.min(F.when(F.col("_doc.no_id"), NO_ID).otherwise(F.col("_doc.id"))).alias("first_id")
+    suspects = written(runs.groupBy("run_hash").agg(F.count("*").alias("n"), first_id).filter("n > 1").select("run_hash", "first_id"), "suspects")
+    # Suspects grow with the corpus, so they are never broadcast.
+    found = runs.join(suspects.hint("merge"), "run_hash")
+    chunk, at_first = F.col("size") > 2, F.col("_doc.no_id") | (F.col("_doc.id") == F.col("first_id"))
+    places = found.groupBy(F.col("_doc").alias("_at_doc")).agg(
+        F.collect_list(F.when(~chunk, F.col("at"))).alias("_pairs"),
+        F.collect_list(F.when(chunk, F.struct("at", "size"))).alias("_chunks"),
+        F.collect_list(F.when(chunk & ~at_first, F.sequence("at", F.col("at") + F.col("size") - 2))).alias("_inside"),
+    )
+    alone = F.transform(F.array_except("_pairs", F.flatten("_inside")), lambda at: F.struct(at.alias("at"), F.lit(2).alias("size")))
+    places = places.select("_at_doc", F.array_distinct(F.concat("_chunks", alone)).alias("_runs"))
+    joined = with_key(docs).join(places.hint("merge"), F.col("_doc") == F.col("_at_doc")).withColumn("_lines", F.split("text", "\n", -1))
+    pair = lambda at: F.concat(F.get("_lines", at), F.lit("\n"), F.get("_lines", at + 1))
+    body = lambda r: F.when(r["size"] == 2, pair(r["at"])).otherwise(F.array_join(F.slice("_lines", r["at"] + 1, r["size"]), "\n"))
+    return joined.select("_doc", F.explode_outer(F.transform("_runs", lambda r: F.struct(r["at"].alias("at"), r["size"].alias("size"), body(r).alias("body")))).alias("r")).select("_doc", "r.*").filter("body is not null")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``_doc`` and ``_removed``, the places of its lines that stand in a pair which
+    """``_doc`` and ``_removed``, the places of its lines that stand in a run which
     an earlier document, or the same one further up, holds too."""
-    docs = docs.select("doc_id", "text")
-    pairs = line_pairs(docs)
-    # Most pairs are unique: their hashes show it, and their texts stay put.
-    suspects = written(pairs.groupBy("pair_hash").count().filter("count > 1").select("pair_hash"), "suspects")
-    # Suspects grow with the corpus, so they are never broadcast.
-    places = pairs.join(suspects.hint("merge"), "pair_hash").groupBy(F.col("_doc").alias("_at_doc")).agg(F.collect_set("at").alias("_at"))
-    found = with_key(docs).join(places.hint("merge"), F.col("_doc") == F.col("_at_doc")).withColumn("_lines", F.split("text", "\n", -1))
-    body = lambda at: F.struct(at.alias("at"), F.concat(F.get("_lines", at), F.lit("\n"), F.get("_lines", at + 1)).alias("body"))
-    copies = found.select("_doc", F.explode_outer(F.transform("_at", body)).alias("p"))
-    copies = written(copies.select(F.xxhash64("p.body").alias("body_hash"), F.struct("_doc", "p.at").alias("place"), "p.body"), "copies")
+    runs = repeated_runs(docs.select("doc_id", "text"))
+    copies = written(runs.select(F.xxhash64("body").alias("body_hash"), F.struct("_doc", "at").alias("place"), "size", "body"), "copies")
     firsts = written(copies.groupBy("body_hash", "body").agg(F.min("place").alias("first")), "firsts")
     later = copies.join(firsts, ["body_hash", "body"]).filter(F.col("place") > F.col("first"))
     at = F.col("place.at")
     # In a row of equal lines, the second pair shares a line with the first, which stays.
     overlaps = (F.col("place._doc") == F.col("first._doc")) & (at == F.col("first.at") + 1)
-    gone = later.select(F.col("place._doc").alias("_doc"), F.explode(F.when(overlaps, F.array(at + 1)).otherwise(F.array(at, at + 1))).alias("line"))
+    gone = later.select(F.col("place._doc").alias("_doc"), F.explode(F.sequence(F.when(overlaps, at + 1).otherwise(at), at + F.col("size") - 1)).alias("line"))
     return gone.groupBy("_doc").agg(F.collect_set("line").alias("_removed"))
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from seiscat.llm.line_chunks import drop_repeated_lines
+from seiscat.llm.line_chunks import drop_repeated_lines, line_runs, repeated_runs
 from seiscat.llm.mixing import frame, frame_starts, mix_sources, plan
 
 
@@ -126,3 +126,20 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mix_sources(no_docs).collect() == []
     with pytest.raises(ValueError):
         mix_sources(odd_docs, {"s1": 1})
+
+
+def test_chunks_keep_their_cuts_when_lines_are_put_in(spark):
+    text = lines("long", 200)
+    rows = [(0, "\n".join(text)), (1, "\n".join(text[:90] + lines("new", 3) + text[90:]))]
+    chunks = line_runs(spark.createDataFrame(rows, "doc_id long, text string")).filter("size > 2").collect()
+    old, new = ({(r.at, r.size) for r in chunks if r._doc.id == i} for i in (0, 1))
+    moved = {(at - 3 * (at > 90), size) for at, size in new}
+    assert len(old) > 15 and len(old - moved) <= 1 and len(moved - old) <= 2
+
+
+def test_copied_chunks_are_compared_whole(spark):
+    rows = [(i, "\n".join(lines("same", 200))) for i in range(4)]
+    runs = repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Later copies hold no pair from inside a chunk, only those across its edges.
+    sizes = [[r.size for r in runs if r._doc.id == i] for i in range(4)]
+    assert sizes[0].count(2) == 199 and all(max(own) > 5 and own.count(2) < 110 for own in sizes[1:])
