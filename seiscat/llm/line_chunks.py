@@ -48,7 +48,9 @@ def line_runs(docs: DataFrame) -> DataFrame:
     chunks = F.transform("_ends", lambda end, k: F.struct(begin(k).alias("at"), (end - begin(k) + 1).alias("size")))
     cut = cut.withColumn("_chunks", F.filter(chunks, lambda c: c["size"] > 2))
     run = lambda at, size, run_hash: F.struct(at.alias("at"), size.alias("size"), run_hash.alias("run_hash"))
-    whole = F.transform("_chunks", lambda c: run(c["at"], c["size"], F.xxhash64(F.slice("_hashes", c["at"] + 1, c["size"]))))
+    # An array that is used only once would be put back into the lambda.
+    room = lambda c: F.least(c["size"], F.size("_hashes"))
+    whole = F.transform("_chunks", lambda c: run(c["at"], c["size"], F.xxhash64(F.slice("_hashes", c["at"] + 1, room(c)))))
     pairs = F.transform("_pairs", lambda pair, i: run(i, F.lit(2), pair))
     # A plain explode would add a filter on the runs and, to push it to the
     # scan, compute them again inside it, nested lambdas and all.
@@ -70,11 +72,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     chunk, at_first = F.col("size") > 2, F.col("_doc.no_id") | (F.col("_doc.id") == F.col("first_id"))
     places = found.groupBy(F.col("_doc").alias("_at_doc")).agg(
         F.collect_list(F.when(~chunk, F.col("at"))).alias("_pairs"),
-        F.collect_list(F.when(chunk, F.struct("at", "size"))).alias("_chunks"),
+        F.collect_set(F.when(chunk, F.struct("at", "size"))).alias("_chunks"),
         F.collect_list(F.when(chunk & ~at_first, F.sequence("at", F.col("at") + F.col("size") - 2))).alias("_inside"),
     )
     alone = F.transform(F.array_except("_pairs", F.flatten("_inside")), lambda at: F.struct(at.alias("at"), F.lit(2).alias("size")))
-    places = places.select("_at_doc", F.array_distinct(F.concat("_chunks", alone)).alias("_runs"))
+    places = places.select("_at_doc", F.concat("_chunks", alone).alias("_runs"))
     joined = with_key(docs).join(places.hint("merge"), F.col("_doc") == F.col("_at_doc")).withColumn("_lines", F.split("text", "\n", -1))
     pair = lambda at: F.concat(F.get("_lines", at), F.lit("\n"), F.get("_lines", at + 1))
     body = lambda r: F.when(r["size"] == 2, pair(r["at"])).otherwise(F.array_join(F.slice("_lines", r["at"] + 1, r["size"]), "\n"))
