@@ -31,6 +31,8 @@ WIDTH = 2.5
 SAMPLE_ROWS = 20_000
 SAMPLE_QUERIES = 200
 SAMPLE_RECALL = 0.96
+# If more cells than that are needed, every row is compared.
+MOST_PROBES = 4096
 BLOCK_ROWS = 16_384
 QUERY_SLICE = 256
 
@@ -38,13 +40,15 @@ QUERY_SLICE = 256
 @dataclass
 class Hashing:
     """Random projections, the largest length of a vector, how similar
-    neighbours are, and how many cells a query visits per table."""
+    neighbours are, how many cells a query visits per table, and whether that
+    finds enough of a sample's neighbours."""
 
     ways: np.ndarray
     shifts: np.ndarray
     longest: float
     similarity: float = 0.5
     probes: int = 8
+    reliable: bool = True
 
     def project(self, vectors: np.ndarray, as_query: bool) -> np.ndarray:
         """Projections of each vector: rows x tables x directions."""
@@ -102,13 +106,13 @@ def fit_hashing(sample: np.ndarray, total: int, longest: float, nearest: int = N
         lengths = np.linalg.norm(queries, axis=1, keepdims=True) * longest
         hashing.similarity = float(np.clip((np.take_along_axis(scores, top, 1) / lengths).mean(), 0.05, 0.95))
     cells = hashing.cells(sample)
-    while hashing.probes < 4096:
+    while True:
         visited = hashing.probe(queries)
         hits = (cells[top][:, :, :, None] == visited[:, None]).any(axis=(2, 3))
-        if hits.mean() >= SAMPLE_RECALL:
-            break
+        hashing.reliable = bool(hits.mean() >= SAMPLE_RECALL)
+        if hashing.reliable or hashing.probes >= MOST_PROBES:
+            return hashing
         hashing.probes *= 2
-    return hashing
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -135,28 +139,30 @@ def _compare(nearest: int, everywhere: bool, rows: pa.Table, queries: pa.Table)
         rows = rows.sort_by("vec_id")
         ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
         names, cell_of = np.unique(rows["cell"].to_numpy(), return_inverse=True)
+        # A row that came by several cells is compared once.
+        single = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)))
+        ids, vectors = ids[single], vectors[single]
+        longest = np.linalg.norm(vectors, axis=1).max()
         for first in range(0, queries.num_rows, QUERY_SLICE):
             part = queries.slice(first, QUERY_SLICE)
             own, wanted = part["query_id"].to_numpy(), _matrix(part["vector"])
-            # Rounded, so that equal vectors tie wherever they stand in the product.
-            scores = np.round(wanted @ vectors.T, 12)
+            scores = wanted @ vectors.T
             if not everywhere:
                 visits = np.zeros((len(own), len(names) + 1), bool)
                 for i, cells in enumerate(part["cells"].to_pylist()):
                     at = np.minimum(np.searchsorted(names, cells), len(names) - 1)
                     visits[i, at[names[at] == cells]] = True
-                scores[~visits[:, cell_of]] = -np.inf
+                scores[~np.logical_or.reduceat(visits[:, cell_of], single, axis=1)] = -np.inf
             scores[own[:, None] == ids] = -np.inf
+            # A matrix product sums in any order. Rows that its error could have put
+            # on either side of the bound are ranked by a sum in fixed order.
+            errors = 4 * vectors.shape[1] * np.finfo(float).eps * longest * np.linalg.norm(wanted, axis=1)
             for i, line in enumerate(scores):
-                if len(line) > nearest:
-                    bound = np.partition(line, -nearest)[-nearest]
-                    above, equal = np.flatnonzero(line > bound), np.flatnonzero(line == bound)
-                    best = np.concatenate([above, equal[: nearest - len(above)]])
-                else:
-                    best = np.arange(len(line))
-                best = best[line[best] > -np.inf]
-                exact = (vectors[best] * wanted[i]).sum(axis=1)
-                found.append((np.full(len(best), own[i]), ids[best], exact))
+                bound = np.partition(line, -nearest)[-nearest] - errors[i] if len(line) > nearest else -np.inf
+                near = np.flatnonzero((line >= bound) & (line > -np.inf))
+                exact = (vectors[near] * wanted[i]).sum(axis=1)
+                best = np.lexsort((ids[near], -exact))[:nearest]
+                found.append((np.full(len(best), own[i]), ids[near[best]], exact[best]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
     return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
 
@@ -166,7 +172,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: "F.Column", nearest: int =
     the rows with the largest inner product found, itself left out.
 
     Ties go to the smaller vec_id. A query that finds fewer than ``nearest``
-    rows in its cells is compared with all rows. Cells with many rows are split
+    rows in its cells is compared with all rows, and so is every query if cells
+    find too few of a sample's neighbours. Cells with many rows are split
     over several blocks, so no task holds more than a few blocks' worth.
     """
     spark = vectors.sparkSession
@@ -204,7 +211,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: "F.Column", nearest: int =
     found = written(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "found")
 
     # Few or scattered rows: compare what is missing with everything, block by block.
-    counts = found.groupBy("query_id").count().filter(F.col("count") >= min(nearest, total - 1))
+    counts = found.groupBy("query_id").count().filter((F.col("count") >= min(nearest, total - 1)) & F.lit(hashing.reliable))
     short = written(asked.select("query_id", "vector").join(counts, "query_id", "left_anti"), "short")
     if not short.isEmpty():
         once = rows.withColumns({"cell": F.lit(0).cast("long"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))}).select(columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seiscat.llm.neighbours import nearest_neighbours
@@ -36,6 +37,18 @@ def test_recall_and_scores(spark):
     assert all(len(own) == 20 and own == sorted(own) for own in by_query.values()) and by_query.keys() == want.keys()
 
 
+@pytest.mark.parametrize("length", [1e-7, 1.0, 1e6])
+def test_neighbours_do_not_depend_on_scale(spark, monkeypatch, length):
+    # Cells that are never good enough send every query to all rows.
+    monkeypatch.setattr("seiscat.llm.neighbours.SAMPLE_RECALL", 1.1)
+    monkeypatch.setattr("seiscat.llm.neighbours.MOST_PROBES", 8)
+    vectors = np.random.default_rng(2).normal(size=(400, 16)) * length
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+    want = brute_force(rows, lambda i: i % 20 == 0)
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q in sorted(want) for i, _ in want[q]]
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0, 0.0]) for i in range(30)] + [(40, [0.5, 0.0, 1.0])]
