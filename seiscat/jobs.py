@@ -542,6 +542,11 @@ def completeness_map(spark, tables_dir):
     return rates.completeness_map(_catalog(spark, tables_dir))
 
 
+def b_value_intervals(spark, tables_dir):
+    """Each province's b-value with its 95% interval."""
+    return rates.b_value_intervals(_catalog(spark, tables_dir))
+
+
 def rate_change_points(spark, tables_dir):
     """Periods of constant rate of each province's mainshocks."""
     return rates.rate_change_points(_catalog(spark, tables_dir))

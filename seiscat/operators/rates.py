@@ -1,10 +1,12 @@
 """How many earthquakes there are, where, since when and why: completeness of the
-catalog, changes of rate, and the share of background activity."""
+catalog, changes of rate, the share of background activity, and how sure b-values are."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seiscat.functions.geo import haversine_km
+from seiscat.operators.analytics import COMPLETENESS_MAGNITUDE, MAGNITUDE_BIN, MIN_EVENTS_FOR_B_VALUE
 from seiscat.operators.hazard import END_DAY, FIRST_DAY, MICROS_PER_DAY, MIN_MAGNITUDE, decluster_catalog
 from seiscat.operators.proximity import CELL, usable_place_and_time, with_cell, with_cells_in_reach
 from seiscat.session import new_work_dir, shared_root
@@ -206,3 +209,47 @@ def triggering_probabilities(catalog: DataFrame, rounds: int = LEARNING_ROUNDS)
     learned = F.array(*[F.lit(float(rate)) for rate in rates])
     triggered = F.aggregate(F.arrays_zip("classes", "pairs"), F.lit(0.0), lambda total, c: total + c["pairs"] * F.get(learned, c["classes"]))
     return explained.select("id", F.when(F.col("classes").isNull(), 1.0).otherwise(background / (background + triggered)).alias("p_background"))
+
+
+# -- uncertainty of b-values ---------------------------------------------------------
+RESAMPLES = 2000
+
+
+def b_value_intervals(
+    catalog: DataFrame,
+    completeness: float = COMPLETENESS_MAGNITUDE,
+    bin_width: float = MAGNITUDE_BIN,
+    min_events: int = MIN_EVENTS_FOR_B_VALUE,
+    resamples: int = RESAMPLES,
+) -> DataFrame:
+    """The b-value of each province with the interval that holds it at 95%.
+
+    In a Poisson bootstrap, every event counts a random number of times in each
+    resample, once on average. Events of equal magnitude add up to one such number
+    around theirs, so only counts by magnitude are resampled: the work after the
+    first aggregation doesn't grow with the catalog. Random numbers follow from the
+    province and its counts, so a rerun gives the same interval.
+
+    Provinces with fewer than ``min_events`` events are left out, like magnitudes
+    that are null or not finite. '' and NULL are provinces of their own.
+    """
+
+    def resample(counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("magnitude")
+        n, above = counts["n"].to_numpy(), counts["magnitude"].to_numpy() - (completeness - bin_width / 2)
+        if n.sum() < min_events:
+            return pd.DataFrame(columns=["province", "n", "b_value", "b_low", "b_high"])
+        province = counts["province"].iloc[0]
+        random = np.random.default_rng(zlib.crc32(repr(province).encode()))
+        total, weighted = np.zeros(resamples), np.zeros(resamples)
+        for times, excess in zip(n, above):
+            drawn = random.poisson(times, resamples)
+            total += drawn
+            weighted += drawn * excess
+        drawn = total > 0
+        low, high = np.quantile(math.log10(math.e) * total[drawn] / weighted[drawn], [0.025, 0.975])
+        return pd.DataFrame([(province, n.sum(), math.log10(math.e) * n.sum() / (n * above).sum(), low, high)], columns=["province", "n", "b_value", "b_low", "b_high"])
+
+    usable = (F.col("magnitude") >= completeness) & (F.col("magnitude") < float("inf"))
+    counts = catalog.filter(usable).groupBy("province", "magnitude").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("province").applyInPandas(resample, "province string, n long, b_value double, b_low double, b_high double")

@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 
 from seiscat.operators import rates
-from seiscat.operators.rates import best_periods, completeness_map, rate_change_points, triggering_probabilities
+from seiscat.operators.analytics import b_value_per_province
+from seiscat.operators.rates import b_value_intervals, best_periods, completeness_map, rate_change_points, triggering_probabilities
 from seiscat.sources.tables import read_table
 
 SCHEMA = "id long, date_time timestamp, latitude double, longitude double, magnitude double, province string"
@@ -128,3 +129,30 @@ def test_chances_equal_plain_loops(spark):
 def test_no_events_have_no_chances(spark):
     assert triggering_probabilities(spark.createDataFrame([], SCHEMA)).count() == 0
     assert rates.rate_change_points(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_b_value_intervals_equal_resampling_event_by_event(spark):
+    random = np.random.default_rng(3)
+    magnitudes = {"A": 2 + np.round(random.exponential(0.45, 400), 1), "": 2 + np.round(random.exponential(0.6, 90), 1), None: np.full(60, 2.5)}
+    rows = [(p, float(m)) for p, own in magnitudes.items() for m in own]
+    rows += [("few", 3.0)] * 49 + [("A", None), ("A", float("nan")), ("A", float("inf")), ("A", 1.9)]
+    catalog = spark.createDataFrame(rows, "province string, magnitude double")
+    got = {r.province: r for r in b_value_intervals(catalog).collect()}
+    assert got.keys() == magnitudes.keys()
+    for province, own in magnitudes.items():
+        r = got[province]
+        means = [random.choice(own, len(own)).mean() for _ in range(4000)]
+        low, high = np.quantile(math.log10(math.e) / (np.array(means) - 1.95), [0.025, 0.975])
+        assert r.n == len(own) and math.isclose(r.b_value, math.log10(math.e) / (own.mean() - 1.95))
+        assert r.b_low == pytest.approx(low, abs=0.03) and r.b_high == pytest.approx(high, abs=0.03)
+    assert {r.province: r for r in b_value_intervals(catalog.repartition(7)).collect()} == got
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_b_value_intervals_hold_the_b_values(spark, request, folder):
+    catalog = read_table(spark, request.getfixturevalue(folder), "catalog_events")
+    want = {r.province: r for r in b_value_per_province(catalog).collect()}
+    got = {r.province: r for r in b_value_intervals(catalog).collect()}
+    assert got.keys() == want.keys()
+    assert all(r.n == want[p].n and math.isclose(r.b_value, want[p].b_value) and r.b_low <= r.b_value <= r.b_high for p, r in got.items())
+    assert b_value_intervals(catalog.limit(0)).collect() == []
