@@ -32,6 +32,8 @@ PLACE_BITS = 28
 SLOT_BITS = 28
 SKETCH_PARTS = 64
 GROUP_BYTES = 3_000_000
+# Copies of segments whose windows are looked at together.
+COPIES_AT_ONCE = 1 << 17
 # What goes along with each segment, in as few bytes as it needs.
 PACKED = {"docs": np.int64, "hashes": np.int64, "starts": np.uint32, "counts": np.uint8, "grams": np.uint32}
 
@@ -196,11 +198,9 @@ def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH
 def _covered(group: pa.Table) -> pa.Table:
     """Spans of a group's documents that an earlier document has too."""
     doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in group[c]]).astype(np.int64) for c, kind in PACKED.items())
-    blob = b"".join(zstandard.decompress(v.as_py()) for v in group["body"])
-    ends = np.cumsum(count + LENGTH - 1)
     # Copies of a segment count once, with the smallest doc_id that has it.
     single: dict[bytes, int] = {}
-    kind = np.array([single.setdefault(blob[a:b], len(single)) for a, b in zip((ends - count - LENGTH + 1).tolist(), ends.tolist())])
+    kind = np.fromiter((single.setdefault(body, len(single)) for body in _bodies(group)), np.int64, len(doc))
     least = np.full(len(single), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, doc)
     sizes = np.array([len(s) for s in single])
@@ -222,10 +222,26 @@ def _covered(group: pa.Table) -> pa.Table:
         np.minimum.at(firsts, number[whole], own[order[whole]])
         own[order[whole]] = firsts[number[whole]]
         earliest[np.repeat(crowd, sizes)] = own
-    # Every place of a segment compares its own doc_id with the earliest of each window.
-    at = np.repeat((stops - sizes)[kind], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    hit = earliest[at] < np.repeat(doc, count)
-    window = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    first = (stops - sizes)[kind]
+    cuts = [slice(i, i + COPIES_AT_ONCE) for i in range(0, max(1, len(doc)), COPIES_AT_ONCE)]
+    return pa.concat_tables([_later_copies(doc[c], text_hash[c], start[c], count[c], first[c], earliest) for c in cuts])
+
+
+def _bodies(group: pa.Table) -> Iterator[bytes]:
+    """The bytes of every segment in a group, unpacked one row at a time."""
+    for body, counts in zip(group["body"], group["counts"]):
+        data, at = zstandard.decompress(body.as_py()), 0
+        for size in (np.frombuffer(counts.as_py(), PACKED["counts"]).astype(int) + LENGTH - 1).tolist():
+            yield data[at : at + size]
+            at += size
+
+
+def _later_copies(doc: np.ndarray, text_hash: np.ndarray, start: np.ndarray, count: np.ndarray, first: np.ndarray, earliest: np.ndarray) -> pa.Table:
+    """Spans of segments' windows that an earlier document has; ``first`` is where a
+    segment's windows begin in ``earliest``, the smallest doc_id of each."""
+    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    hit = earliest[np.repeat(first, count) + inside] < np.repeat(doc, count)
+    window = np.repeat(start, count) + inside
     place = np.repeat(np.arange(len(doc)), count)[hit]
     window = window[hit]
     if not len(window):

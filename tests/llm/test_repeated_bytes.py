@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from seiscat.llm.repeated_bytes import cut_repeated_bytes, long_string_classes, segments
+from seiscat.llm.repeated_bytes import _later_copies, cut_repeated_bytes, long_string_classes, segments
 
 
 def slow_cut(rows):
@@ -41,6 +41,27 @@ def test_made_texts(spark):
     assert sum(n for _, n, _, _ in check(docs).values()) > 0
 
 
+def test_passage_in_a_third_of_the_documents(spark):
+    pick = random.Random(6)
+    passage = "".join(pick.choices("abcdefgh ", k=150))
+    texts = ["".join(pick.choices("abcdefgh ", k=80)) + passage * (i % 3 == 0) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = check(docs)
+    assert sum(n >= 150 for _, n, _, _ in got.values()) == 99
+
+
+def test_copies_looked_at_in_parts_give_the_same_spans():
+    doc, start, count, first = np.array([5, 2, 9, 7]), np.array([0, 10, 3, 40]), np.array([4, 4, 2, 4]), np.array([0, 0, 4, 0])
+    earliest = np.array([2, 2, 6, 2, 1, 9])
+
+    def spans(*parts):
+        tables = [_later_copies(doc[c], doc[c], start[c], count[c], first[c], earliest) for c in parts]
+        return {(r["doc_id"], *pair) for t in tables for r in t.to_pylist() for pair in np.frombuffer(r["spans"], np.int64).reshape(-1, 2).tolist()}
+
+    want = {(5, 0, 51), (5, 3, 53), (9, 3, 53), (7, 40, 93)}
+    assert spans(slice(0, 4)) == spans(slice(0, 2), slice(2, 4)) == want
+
+
 def test_stored_documents(spark, small_dir):
     check(spark.read.parquet(f"{small_dir}/documents.parquet"))
 
