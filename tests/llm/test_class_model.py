@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 
-from seiscat.llm.class_model import exchange_classes, fit_class_model, score_texts
+from seiscat.llm.class_model import LEAST_COUNT, exchange_classes, fit_class_model, score_texts
 
 
 def tokens(text):
@@ -19,7 +20,7 @@ def tokens(text):
 def test_scores_against_a_plain_loop(spark, mid_dir, monkeypatch):
     # A small table of frequent words sends many words through the join.
     monkeypatch.setattr("seiscat.llm.class_model.TABLE_WORDS", 300)
-    monkeypatch.setattr("seiscat.llm.class_model.CLUSTERED_WORDS", 200)
+    monkeypatch.setattr("seiscat.llm.class_model.FIRST_WORDS", 100)
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").filter("doc_id < 300")
     model = fit_class_model(docs.filter("doc_id % 5 != 0"))
     rows = {r.doc_id: tokens(r.text) for r in docs.collect()}
@@ -34,6 +35,44 @@ def test_scores_against_a_plain_loop(spark, mid_dir, monkeypatch):
     held = [r for r in got if r.doc_id % 5 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
+    # The same scores from classes alone, by a plain loop.
+    own = {w.decode() if w != b"\n" else None: int(model.classes[i]) for w, i in model.words.items()}
+    rest, table = len(model.links) - 1, set(own)
+    own |= {r.word: r["class"] for r in model.table.collect()}
+    assert set(own) == set(counts) and all((n < LEAST_COUNT) == (own[w] == rest) for w, n in counts.items())
+    near = lambda w: own[w] if w in table else rest
+    follows, sizes = Counter(), Counter()
+    for i, text in rows.items():
+        for before, word in zip([None, *text], text) if i % 5 else ():
+            follows[near(before), own[word]] += 1
+            sizes[own[word]] += 1
+    width = rest + 1
+    share = [(sum(follows[i, j] for i in range(width)) + 1) / (total + width) for j in range(width)]
+    given = [sum(follows[i, j] for j in range(width)) for i in range(width)]
+    unseen = min(0.5, (sum(n == 1 for n in counts.values()) + 1) / (sizes[rest] + 2))
+    for r in got:
+        want = 0
+        for before, word in zip([None, *rows[r.doc_id]], rows[r.doc_id]):
+            i, j = near(before) if before in own else rest, own.get(word, rest)
+            want += math.log10((follows[i, j] + 10 * share[j]) / (given[i] + 10))
+            inside = counts[word] / sizes[j] if word in counts else unseen
+            want += math.log10(inside * (1 - unseen) if word in counts and j == rest else inside)
+        assert math.isclose(r.score, want, rel_tol=1e-9)
+
+
+def test_rare_words_join_the_class_of_those_they_stand_like(spark, monkeypatch):
+    monkeypatch.setattr("seiscat.llm.class_model.TABLE_WORDS", 41)
+    monkeypatch.setattr("seiscat.llm.class_model.FIRST_WORDS", 21)
+    pick = random.Random(2)
+    # Made-up words: nouns follow verbs and verbs follow nouns; the higher its number, the rarer a word.
+    draw = lambda kind: f"{kind}{min(int(pick.expovariate(0.12)), 39)}"
+    texts = [" ".join(draw("nv"[i % 2]) for i in range(200)) for _ in range(60)]
+    model = fit_class_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    own = {w.decode(): int(model.classes[i]) for w, i in model.words.items()} | {r.word: r["class"] for r in model.table.collect()}
+    own = {w: c for w, c in own.items() if w != "\n" and c < len(model.links) - 1}
+    nouns, verbs = ({c for w, c in own.items() if w[0] == kind} for kind in "nv")
+    assert len(own) > 70 and not nouns & verbs
+
 
 def test_exchange_finds_alternating_classes():
     # Words 0-9 are always followed by words 10-19 and the other way round.
