@@ -35,8 +35,8 @@ SWEEPS = 20
 TABLE_WORDS = 150_000
 COUNTER_WORDS = 400_000
 # Neighbours that a task holds before it adds them up, and words settled together.
-HELD_NEIGHBOURS = 6_000_000
-GROUP_WORDS = 10_000
+HELD_NEIGHBOURS = 4_000_000
+GROUP_WORDS = 4_000
 
 
 class Numbers(dict):
@@ -144,8 +144,12 @@ def neighbour_counts(texts: DataFrame, classes: dict[bytes, int], rest: int, wan
         held, size, between = [], 0, np.zeros(width * width, np.int64)
 
         def rows() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            word, places = np.divmod(keys, 2 * width)
+            keys = np.concatenate(held)
+            held.clear()
+            keys.sort()
+            start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            counts = np.diff(np.append(start, len(keys)))
+            word, places = np.divmod(keys[start], 2 * width)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
             return batch_of(pa.array(list(numbers), pa.binary()).take(pa.array(word[first])).cast(pa.string()), first, places, counts)
 
@@ -167,7 +171,7 @@ def neighbour_counts(texts: DataFrame, classes: dict[bytes, int], rest: int, wan
             if size > HELD_NEIGHBOURS or len(numbers) > COUNTER_WORDS:
                 yield rows()
                 numbers, own, open_, settled = Numbers(), own[:0], open_[:0], settled[:0]
-                held, size = [], 0
+                size = 0
         if held:
             yield rows()
         seen = np.flatnonzero(between)
