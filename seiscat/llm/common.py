@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seiscat.session import new_work_dir
 from seiscat.sources.tables import read_table
@@ -33,6 +34,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stretches(rows: int) -> Column:
+    """Numbers stretches of at most ``rows`` rows of a table read from Parquet, in
+    the order in which its rows were written."""
+    file = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long")
+    return F.shiftleft(file, 36) + F.floor(F.col("_metadata.row_index") / rows)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut Arrow batches so that each part holds a bounded amount of text.
 

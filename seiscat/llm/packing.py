@@ -10,11 +10,13 @@ sequence is thus related text, in the same language as a rule.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscat.llm.common import documents, text_slices, written
@@ -69,7 +71,7 @@ def power_lengths(total: int) -> list[int]:
 def repeats_last(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Rows in their order, but those that repeat the one before them, by
     doc_id, after all others: a text read more than once then doesn't stand
-    next to itself. Holds such rows of one partition."""
+    next to itself. Holds such rows of one stretch."""
     while True:
         later, before = [], None
         for row in rows:
@@ -83,7 +85,7 @@ def repeats_last(rows: Iterator[tuple]) -> Iterator[tuple]:
         rows = iter(later)
 
 
-def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS, end_id: int = END_ID, stretch: Column | None = None) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` ids.
 
     Every document is encoded whole, with ``end_id`` appended, and each of its
@@ -92,6 +94,10 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS,
     end of a partition goes to sequences whose lengths are powers of two, so no
     sequence needs padding.
 
+    ``stretch`` numbers stretches of documents that already have an order. Only
+    those of one stretch are then packed along the curve, and stretches follow each
+    other by ``sequence_id``.
+
     Returns ``doc_id, start`` (ids of the document before the piece), ``length,
     doc_tokens, sequence_id, offset`` (place in the sequence) and ``ids``
     (little-endian unsigned 32-bit).
@@ -107,8 +113,8 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS,
             ids = [np.frombuffer(e + end, "<u4") for e in encoder(shared.value).encode(texts)]
             sums = np.array([ways[i].sum(axis=0) for i in ids])
             keys = hilbert_keys(grid_points(sums, AXIS_BITS), AXIS_BITS)
-            columns = [part.column("doc_id"), pa.array(keys), pa.array([len(i) for i in ids], pa.int64()), pa.array([pack_ids(i, bits) for i in ids], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "curve_key", "doc_tokens", "payload"])
+            columns = [part.column("doc_id"), part.column("stretch"), pa.array(keys), pa.array([len(i) for i in ids], pa.int64()), pa.array([pack_ids(i, bits) for i in ids], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "stretch", "curve_key", "doc_tokens", "payload"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
@@ -122,8 +128,8 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS,
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         done: list[tuple] = []
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "payload"))))
-        for doc_id, total, payload in repeats_last(rows):
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "payload", "stretch"))))
+        for doc_id, total, payload, _ in chain.from_iterable(repeats_last(own) for _, own in groupby(rows, itemgetter(3))):
             ids = unpack_ids(payload, bits, 0, total).tobytes()
             start = 0
             while start < total:
@@ -148,9 +154,12 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_IDS,
                     sizes, offset, sequence = sizes[1:], 0, sequence + 1
         yield batch_of(done)
 
-    placed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(place, "doc_id long, curve_key long, doc_tokens long, payload binary")
+    stretch = F.lit(0) if stretch is None else stretch
+    placed = docs.select(F.col("doc_id").cast("long"), "text", stretch.cast("long").alias("stretch"))
+    placed = placed.mapInArrow(place, "doc_id long, stretch long, curve_key long, doc_tokens long, payload binary")
     # Sorting by range reads its input twice; written once, it is encoded once.
-    ordered = written(placed, "placed").repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id")
+    order = ["stretch", "curve_key", "doc_id"]
+    ordered = written(placed, "placed").repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.mapInArrow(fill, PIECE_SCHEMA)
 
 
