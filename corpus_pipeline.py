@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seiscat.llm.common import documents, written
+from seiscat.llm.common import documents, stretches, written
 from seiscat.llm.line_chunks import drop_repeated_lines
 from seiscat.llm.line_quality import keep_good_documents, line_model
 from seiscat.llm.mixing import mix_sources
@@ -19,6 +19,10 @@ from seiscat.llm.tokenizing import tokenizer_json
 from seiscat.sources.tables import read_table
 
 
+# Documents of the mixed order that are packed by likeness.
+STRETCH_ROWS = 4096
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are mostly boilerplate."""
     return keep_good_documents(docs, line_model(docs, read_table(spark, tables_dir, "labels")))
@@ -40,8 +44,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents and fill sequences with related ones."""
-    return pack_documents(docs, tokenizer_json())
+    """Encode the documents and fill sequences with related ones out of the same
+    stretch of the mixed order, so that sequences keep the mix."""
+    return pack_documents(docs, tokenizer_json(), stretch=stretches(STRETCH_ROWS))
 
 
 STAGES = [
