@@ -38,7 +38,7 @@ from seiscat.operators.fetches import (
     skip_failed_pages,
 )
 from seiscat.schemas import CLEAN_KEY, RAW_FIELDS
-from seiscat.session import ensure_utc, path_exists, write_marker
+from seiscat.session import ScratchFolders, ensure_utc, path_exists, write_marker
 from seiscat.sources.catalog_store import CatalogStore, overwrite_staging
 from seiscat.sources.html_tables import (
     event_rows_from_parsed,
@@ -51,9 +51,11 @@ from seiscat.sources.snapshots import read_snapshot_csv, write_snapshot
 
 log = logging.getLogger(__name__)
 
-# The staging table that separately started steps share, and what marks it as complete.
+# The staging table that separately started steps share, and what marks it as
+# complete, or as about to be replaced.
 CURRENT = "current"
 STAGED = "_STAGED"
+REPLACING = "_REPLACING"
 
 
 class ScrapeError(RuntimeError):
@@ -219,12 +221,19 @@ def stage_snapshot(dep: Deployment, snapshot_path: str, run_id: str) -> DataFram
 def stage_rows(dep: Deployment, raw: DataFrame, run_id: str) -> DataFrame:
     """Clean raw records and overwrite the run's staging table; read it back.
 
-    The table is marked as complete last. Overwriting removes the mark with the
-    old rows, so a table that broke off while it was written has none.
+    Rows are first written to a folder that no other attempt uses: when a write
+    breaks off, some of its tasks may still run while the step is repeated. The
+    table is marked as being replaced before, and as complete last. Overwriting
+    removes both marks with the old rows.
     """
-    path = dep.staging(run_id)
-    overwrite_staging(clean_bulletin(raw), path, dep.staging_format)
+    path, scratch = dep.staging(run_id), ScratchFolders(dep.spark)
+    write_marker(dep.spark, f"{path}/{REPLACING}")
+    clean = clean_bulletin(raw)
+    attempt = scratch.new(f"{dep.root}/staging__attempts", run_id)
+    overwrite_staging(clean, attempt, dep.staging_format)
+    overwrite_staging(dep.spark.read.schema(clean.schema).format(dep.staging_format).load(attempt), path, dep.staging_format)
     write_marker(dep.spark, f"{path}/{STAGED}")
+    scratch.remove(attempt)
     return dep.spark.read.format(dep.staging_format).load(path)
 
 
@@ -382,6 +391,6 @@ def merge_step(dep: Deployment) -> int:
     A table that was only partly written is refused.
     """
     path = dep.staging(CURRENT)
-    if not path_exists(dep.spark, f"{path}/{STAGED}"):
+    if path_exists(dep.spark, f"{path}/{REPLACING}") or not path_exists(dep.spark, f"{path}/{STAGED}"):
         raise StepError(f"the staging table {path} is missing or incomplete; repeat the transform step")
     return merge_staging(dep, dep.spark.read.format(dep.staging_format).load(path), CURRENT)

@@ -13,7 +13,7 @@ from seiscat.__main__ import step
 from seiscat.operators.fetches import months_to_retry
 from seiscat.plans import loads
 from seiscat.plans.loads import Deployment, StepError, merge_step, note_retries, retry_due_months, transform_step
-from seiscat.session import new_work_dir
+from seiscat.session import data_file_sizes, new_work_dir
 from seiscat.sources.http import archive_manifest
 from tests.test_loads_from_web import FakeTransport, made_up_page
 
@@ -51,6 +51,18 @@ def test_a_staging_table_that_broke_off_is_not_merged(spark):
     assert merge_step(dep) == 1
 
 
+def test_a_write_that_breaks_off_never_touches_the_staging_folder(spark):
+    """Its tasks may run on while the step is repeated, and would disturb the next write there."""
+    dep = Deployment(spark, new_work_dir(spark, "test-steps"))
+    snapshot = loads.scrape_from_web(dep, "https://bulletins.example/latest/", FakeTransport())
+    transform_step(dep)
+    failing = loads.read_landed(dep, snapshot).withColumn("magnitude", F.raise_error(F.lit("broken off for the test")).cast("string"))
+    before = data_file_sizes(spark, dep.staging(loads.CURRENT))
+    with pytest.raises(Exception, match="broken off"):
+        loads.stage_rows(dep, failing, loads.CURRENT)
+    assert before and data_file_sizes(spark, dep.staging(loads.CURRENT)) == before
+
+
 MINUTE = dt.timedelta(minutes=1)
 
 
