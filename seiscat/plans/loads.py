@@ -4,6 +4,7 @@ A deployment folder holds::
 
     landing/            CSV snapshots, one per scrape
     staging/{run}/      cleaned rows of one run (Parquet, replaced on rerun)
+    staging__attempts/  rows on their way to a staging table
     rejects/{run}/      pages without an event table and short rows
     attempts/{run}/     a backfill's newest fetch of every archive month
     months/{run}/       a backfill's report: every month loaded, or why not
