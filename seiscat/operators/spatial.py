@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seiscat.functions.geo import EARTH_RADIUS_KM, cell_index, haversine_km, unit_xyz
@@ -43,21 +43,61 @@ def _neighbour_offsets() -> "F.Column":
 # Side of the fine cells: a cube of this side has a diagonal below the link
 # distance, so any two events in one cell and one time bucket are linked.
 _NODE_SHRINK = 0.995
+# Nodes meet in blocks of this many cells a side and this many time buckets.
+BLOCK_CELLS = 8
+BLOCK_BUCKETS = 2
 
 
 def _arc_km(chord):
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(chord / F.lit(2.0 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
+def _blocks(cell: str, reach: int, size: int) -> Column:
+    """The blocks of ``size`` cells that hold a cell or one within reach of it."""
+    return F.explode(F.sequence(F.floor((F.col(cell) - reach) / size), F.floor((F.col(cell) + reach) / size)))
+
+
+def with_blocks_in_reach(nodes: DataFrame, reach: int) -> DataFrame:
+    """One row for each block that a node reaches: up to ``reach`` cells to every
+    side in space, and its own and the next time bucket."""
+    for axis in ("x", "y", "z"):
+        nodes = nodes.withColumn(f"_b{axis}", _blocks(f"_c{axis}", reach, BLOCK_CELLS))
+    ends = [F.floor((F.col("_ct") + later) / BLOCK_BUCKETS) for later in (0, 1)]
+    return nodes.withColumn("_bt", F.explode(F.sequence(*ends)))
+
+
+def meeting_nodes(nodes: DataFrame, reach: int) -> DataFrame:
+    """Pairs of nodes at most ``reach`` cells and one time bucket apart, each once,
+    with all columns of the earlier one (``a``) and the later one (``b``).
+
+    A node goes to the few blocks it reaches, not to each of the cells in reach:
+    most of those are empty, and their number times the nodes is what would be
+    shuffled. The sphere's surface bounds the nodes of a block, however many
+    events they hold.
+    """
+    block = ["_bx", "_by", "_bz", "_bt"]
+    home = {f"_b{axis}": F.floor(F.col(f"_c{axis}") / BLOCK_CELLS) for axis in ("x", "y", "z")}
+    home["_bt"] = F.floor(F.col("_ct") / BLOCK_BUCKETS)
+    a = with_blocks_in_reach(nodes, reach).select(*block, *[F.col(c).alias("a" + c) for c in nodes.columns])
+    b = nodes.withColumns(home).select(*block, *[F.col(c).alias("b" + c) for c in nodes.columns])
+    later = F.col("b_ct") - F.col("a_ct")
+    near = (later == 1) | ((later == 0) & (F.col("a_node") < F.col("b_node")))
+    for axis in ("x", "y", "z"):
+        near &= F.abs(F.col(f"a_c{axis}") - F.col(f"b_c{axis}")) <= reach
+    # Spark sizes an explode's output like its input, so that side would look
+    # small enough to broadcast; a sort-merge join is requested instead
+    # (adaptive execution may still broadcast a side measured small at run time).
+    return a.hint("merge").join(b, block).filter(near)
+
+
 def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LINK_HOURS):
     """Collapse events into nodes and return ``(members, edges)``.
 
     A node is a fine cell (cube side ``link_km / sqrt(3)``, a little less) in
     one ``link_hours`` time bucket: all its events are pairwise linked. Two
-    nodes are linked when some pair of their events is. Each node probes the
-    cells within reach in its own and the next time bucket (a half-space, so
-    each pair of nodes meets once), skipping cells its bounding box cannot
-    reach. Pairs are then decided from bounding boxes where that is exact:
+    nodes are linked when some pair of their events is. Nodes within reach of
+    each other meet once (see ``meeting_nodes``). Pairs are then decided from
+    bounding boxes where that is exact:
 
     - boxes farther apart than ``link_km``, or times farther apart than
       ``link_hours``: not linked;
@@ -95,41 +135,7 @@ def link_nodes(points: DataFrame, link_km: float = LINK_KM, link_hours: int = LI
     ).checkpoint()
     members = pts.join(nodes.select(*cell, F.col("_node").alias("node")), cell).select("id", "node", "t_us", "lat", "lon")
 
-    offsets = [
-        (dt, dx, dy, dz)
-        for dt in (0, 1)
-        for dx in range(-reach, reach + 1)
-        for dy in range(-reach, reach + 1)
-        for dz in range(-reach, reach + 1)
-        if (dt, dx, dy, dz) > (0, 0, 0, 0)
-    ]
-    off = F.explode(
-        F.array(*[F.struct(F.lit(a).alias("dt"), F.lit(b).alias("dx"), F.lit(c).alias("dy"), F.lit(d).alias("dz")) for a, b, c, d in offsets])
-    )
-    probes = nodes.select(*[F.col(c).alias("a" + c) for c in nodes.columns], off.alias("_o"))
-
-    def gap(lo, hi, cell_col, d):
-        # Distance along one axis from the node's box to the target cell.
-        c_lo = (F.col(cell_col) + F.col(d)) * F.lit(side)
-        c_hi = c_lo + F.lit(side)
-        return F.greatest(F.lit(0.0), c_lo - F.col(hi), F.col(lo) - c_hi)
-
-    reachable = (
-        F.pow(gap("a_x_lo", "a_x_hi", "a_cx", "_o.dx"), 2)
-        + F.pow(gap("a_y_lo", "a_y_hi", "a_cy", "_o.dy"), 2)
-        + F.pow(gap("a_z_lo", "a_z_hi", "a_cz", "_o.dz"), 2)
-    ) <= F.lit(link_km * link_km)
-    probes = probes.filter(reachable).select(
-        "*",
-        (F.col("a_cx") + F.col("_o.dx")).alias("_cx"),
-        (F.col("a_cy") + F.col("_o.dy")).alias("_cy"),
-        (F.col("a_cz") + F.col("_o.dz")).alias("_cz"),
-        (F.col("a_ct") + F.col("_o.dt")).alias("_ct"),
-    )
-    # Spark sizes an explode's output like its input, so the probe side would
-    # look small enough to broadcast; a sort-merge join is requested instead
-    # (adaptive execution may still broadcast a side measured small at run time).
-    pairs = probes.hint("merge").join(nodes.select(*cell, *[F.col(c).alias("b" + c) for c in nodes.columns if c not in cell]), cell)
+    pairs = meeting_nodes(nodes, reach)
 
     def axis(a_lo, a_hi, b_lo, b_hi):
         near = F.greatest(F.lit(0.0), F.col(b_lo) - F.col(a_hi), F.col(a_lo) - F.col(b_hi))

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 from seiscat import jobs
-from seiscat.operators.spatial import event_clusters, province_from_coordinates
+from seiscat.operators.spatial import event_clusters, meeting_nodes, province_from_coordinates, with_blocks_in_reach
 
 CATALOG_DDL = (
     "date_time timestamp, latitude double, longitude double, depth long, magnitude double, "
@@ -73,6 +73,17 @@ def test_event_clusters_match_brute_force(spark):
     assert got == brute_clusters(rows)
 
 
+def test_nodes_meet_once_and_are_copied_to_few_blocks(spark):
+    rng = random.Random(3)
+    cells = sorted({tuple(rng.randrange(-12, 12) for _ in range(4)) for _ in range(400)})
+    nodes = spark.createDataFrame([(*cell, i) for i, cell in enumerate(cells)], "_cx long, _cy long, _cz long, _ct long, _node long")
+    got = sorted(tuple(sorted(r)) for r in meeting_nodes(nodes, 2).select("a_node", "b_node").collect())
+    near = [(i, j) for j, b in enumerate(cells) for i, a in enumerate(cells[:j]) if all(abs(x - y) <= 2 for x, y in zip(a[:3], b)) and abs(a[3] - b[3]) <= 1]
+    assert got == sorted(near) and near
+    # 249 cells in reach would be a row each.
+    assert with_blocks_in_reach(nodes, 2).count() < 8 * len(cells)
+
+
 def test_province_from_coordinates_matches_brute_force(spark):
     rows = made_up_catalog(300, seed=11)
     got = {r["id"]: (r["predicted_province"], r["distance_km"]) for r in province_from_coordinates(spark.createDataFrame(rows, CATALOG_DDL)).collect()}
