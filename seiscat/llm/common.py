@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seiscat.session import new_work_dir
+from seiscat.session import bound_python_batches, new_work_dir
 from seiscat.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -20,6 +20,7 @@ BATCH_CHARS = 4_000_000
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ``documents`` table."""
+    bound_python_batches(spark)
     return read_table(spark, tables_dir, "documents")
 
 

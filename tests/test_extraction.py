@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
+from seiscat import jobs
 from seiscat.operators.cleaning import clean_bulletin
 from seiscat.sources.html_tables import (
     all_table_rows,
@@ -116,3 +119,10 @@ def test_usual_pages_give_the_same_rows_by_content(spark, mid_dir):
     found = event_table_by_content(all_table_rows(pages))
     placed = want.select("fetch_id").distinct()
     assert sorted(map(tuple, found.join(placed, "fetch_id", "left_semi").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_workers_get_pages_a_few_megabytes_at_a_time(spark, small_dir):
+    jobs.extraction_summary_per_fetch(spark, small_dir)
+    pages = spark.range(0, 100, numPartitions=1).selectExpr("repeat('x', 1000000) html")
+    sizes = pages.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) <= 10
