@@ -11,16 +11,16 @@ is still undivided shares a string at least that long.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seiscat.llm.common import documents, text_slices, written
+from seiscat.llm.common import documents
 
 LENGTH = 50
 # Segments are dealt out by the 16-byte string with the least hash in a window.
@@ -28,14 +28,30 @@ GRAM = 16
 # Bits for a place in the texts that are handled at once. Longer ones are handled
 # in stretches of a sixteenth of that, which need less memory.
 PLACE_BITS = 28
-# A sketch of fixed size tells which strings only one document has.
-SLOT_BITS = 28
-SKETCH_PARTS = 64
+# Bits of a slot, which stands for a string beside a gram. So many more bits than the
+# length of all texts takes are used that few different strings share a slot.
+SLOT_BITS = 44
+SPARE_BITS = 5
+# Bytes of text that are handled at once, whose slots are counted together, and whose
+# segments are ordered together. Up to so many groups of segments meet in one task.
+BUCKET_BYTES = 3_000_000
+COUNTED_BYTES = 32_000_000
 GROUP_BYTES = 3_000_000
+GROUPS_AT_ONCE = 16
 # Copies of segments whose windows are looked at together.
 COPIES_AT_ONCE = 1 << 17
 # What goes along with each segment, in as few bytes as it needs.
-PACKED = {"docs": np.int64, "hashes": np.int64, "starts": np.uint32, "counts": np.uint8, "grams": np.uint32}
+PACKED = {"docs": np.int64, "texts": np.uint32, "starts": np.uint32, "counts": np.uint8, "grams": np.uint32}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed by place value: all lowest bytes first, all highest last."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return places.T.copy().view(kind).ravel()
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -103,28 +119,31 @@ def _segments_by_stretch(texts: list[bytes], stretch: int) -> tuple[np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _slot_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slots of each part of the texts; those of two documents or more stand twice."""
-    for _, texts in text_slices(batches):
-        owner, _, _, _, slots = segments([t.encode() for t in texts])
-        pairs = (slots * len(texts) + owner[:, None])[slots >= 0]
-        pairs.sort()
-        seen = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]] // len(texts)
-        # Twice is enough: drop a slot's third document and those after it.
-        seen = seen[np.append([True, True], seen[2:] != seen[:-2])[: len(seen)]]
-        cuts = np.searchsorted(seen, np.arange(SKETCH_PARTS + 1) << SLOT_BITS - 6)
-        # Sorted numbers: their differences are small and pack well.
-        lists = [zstandard.compress(np.diff(seen[a:b], prepend=0).astype(np.uint32).tobytes(), 1) for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(lists, pa.binary())], ["part", "slots"])
+def _seen_slots(owner: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The slots of some texts in order; those of two texts or more stand twice."""
+    texts = int(owner[-1]) + 1 if len(owner) else 1
+    pairs = (slots * texts + owner[:, None])[slots >= 0]
+    pairs.sort()
+    seen = pairs[np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]] // texts
+    # Twice is enough: drop a slot's third text and those after it.
+    return seen[np.append([True, True], seen[2:] != seen[:-2])[: len(seen)]]
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, a sorted array."""
+    if not len(known):
+        return np.zeros(values.shape, bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def _shared_slots(lists: pa.Table) -> pa.Table:
-    part, size = lists["part"][0].as_py(), 1 << SLOT_BITS - 6
-    times = np.zeros(size, np.uint8)
-    for own in lists["slots"]:
-        seen, count = np.unique(np.cumsum(np.frombuffer(zstandard.decompress(own.as_py()), np.uint32), dtype=np.int64) - part * size, return_counts=True)
-        times[seen] = np.minimum(times[seen] + count, 2)
-    return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(times > 1).tobytes()], pa.binary())})
+    """For the slots of each bucket, a bit that tells whether another text has them."""
+    own = [np.cumsum(_unpacked(v.as_py(), np.uint32), dtype=np.int64) for v in lists["slots"]]
+    seen = np.concatenate(own)
+    seen.sort()
+    shared = seen[1:][seen[1:] == seen[:-1]]
+    bits = [np.packbits(_among(slots, shared)).tobytes() for slots in own]
+    return pa.table({"bucket": lists["bucket"], "part": lists["part"], "bits": pa.array(bits, pa.binary())})
 
 
 def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -195,12 +214,45 @@ def long_string_classes(text: np.ndarray, left: np.ndarray, length: int = LENGTH
     return order, divided
 
 
-def _covered(group: pa.Table) -> pa.Table:
-    """Spans of a group's documents that an earlier document has too."""
-    doc, text_hash, start, count, gram = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in group[c]]).astype(np.int64) for c, kind in PACKED.items())
+def _covered(part: pa.Table, groups: int) -> pa.Table:
+    """Spans of texts that an earlier document has too: for each bucket, the places of
+    the texts in it and where the spans start and end.
+
+    Segments led by one gram are in one group; groups are handled one by one.
+    """
+    doc, place, start, count, gram = (np.concatenate([_unpacked(v.as_py(), kind) for v in part[c]]).astype(np.int64) for c, kind in PACKED.items())
+    rows = [len(_unpacked(v.as_py(), PACKED["counts"])) for v in part["counts"]]
+    text = np.repeat(part["bucket"].to_numpy(), rows) << 32 | place
     # Copies of a segment count once, with the smallest doc_id that has it.
     single: dict[bytes, int] = {}
-    kind = np.fromiter((single.setdefault(body, len(single)) for body in _bodies(group)), np.int64, len(doc))
+    kind = np.fromiter((single.setdefault(body, len(single)) for body in _bodies(part)), np.int64, len(doc))
+    bodies, group = list(single), gram % groups
+    del single, place
+    found = []
+    for number in range(groups):
+        own = np.flatnonzero(group == number)
+        if len(own):
+            kinds, which = np.unique(kind[own], return_inverse=True)
+            first, earliest = _earliest_documents([bodies[k] for k in kinds.tolist()], which, doc[own], gram[own])
+            for i in range(0, len(own), COPIES_AT_ONCE):
+                c = own[i : i + COPIES_AT_ONCE]
+                found.append(_later_copies(doc[c], text[c], start[c], count[c], first[i : i + COPIES_AT_ONCE], earliest))
+    spans = pa.concat_tables(found)
+    times = pc.binary_length(spans["spans"]).to_numpy() // 16
+    text = np.repeat(spans["text_hash"].to_numpy(), times)
+    edges = np.frombuffer(b"".join(spans["spans"].to_pylist()), np.int64).reshape(-1, 2)
+    sort = np.lexsort((edges[:, 0], text))
+    text, edges = text[sort], edges[sort].astype(np.uint32)
+    cuts = np.flatnonzero(np.append(True, text[1:] >> 32 != text[:-1] >> 32)[: len(text)])
+    parts = [slice(a, b) for a, b in zip(cuts, np.append(cuts[1:], len(text)))]
+    columns = {"texts": text.astype(np.uint32), "starts": edges[:, 0].copy(), "ends": edges[:, 1].copy()}
+    packed = {name: pa.array([_packed(v[p]) for p in parts], pa.binary()) for name, v in columns.items()}
+    return pa.table({"bucket": pa.array(text[cuts] >> 32, pa.int64()), **packed})
+
+
+def _earliest_documents(single: list[bytes], kind: np.ndarray, doc: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest doc_id that has each window of a group's segments, and where the
+    windows of each copy begin in that list. ``kind`` tells which segment a copy is of."""
     least = np.full(len(single), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, doc)
     sizes = np.array([len(s) for s in single])
@@ -222,16 +274,14 @@ def _covered(group: pa.Table) -> pa.Table:
         np.minimum.at(firsts, number[whole], own[order[whole]])
         own[order[whole]] = firsts[number[whole]]
         earliest[np.repeat(crowd, sizes)] = own
-    first = (stops - sizes)[kind]
-    cuts = [slice(i, i + COPIES_AT_ONCE) for i in range(0, max(1, len(doc)), COPIES_AT_ONCE)]
-    return pa.concat_tables([_later_copies(doc[c], text_hash[c], start[c], count[c], first[c], earliest) for c in cuts])
+    return (stops - sizes)[kind], earliest
 
 
 def _bodies(group: pa.Table) -> Iterator[bytes]:
-    """The bytes of every segment in a group, unpacked one row at a time."""
+    """The bytes of every segment, unpacked one row at a time."""
     for body, counts in zip(group["body"], group["counts"]):
         data, at = zstandard.decompress(body.as_py()), 0
-        for size in (np.frombuffer(counts.as_py(), PACKED["counts"]).astype(int) + LENGTH - 1).tolist():
+        for size in (_unpacked(counts.as_py(), PACKED["counts"]).astype(int) + LENGTH - 1).tolist():
             yield data[at : at + size]
             at += size
 
@@ -259,38 +309,67 @@ def _later_copies(doc: np.ndarray, text_hash: np.ndarray, start: np.ndarray, cou
     })
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash`` and ``spans``: lists of starts and ends, as packed longs,
-    of what an earlier document has. Spans may overlap; a document has several rows."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").filter(F.length("text") > 0).filter("doc_id is not null")
-    lists = rows.select("text").mapInArrow(_slot_lists, "part int, slots binary")
-    sketch = np.zeros((SKETCH_PARTS, (1 << SLOT_BITS - 6) // 8), np.uint8)
-    for r in lists.groupBy("part").applyInArrow(_shared_slots, "part int, bits binary").toLocalIterator():
-        sketch[r.part] = np.frombuffer(r.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(sketch.tobytes())
-    groups = ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / GROUP_BYTES)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
-        for part, texts in text_slices(batches):
-            data = [t.encode() for t in texts]
-            owner, start, count, hashes, slots = segments(data)
-            keep = ((bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0) & (slots >= 0)).any(axis=1)
-            owner, start, count = owner[keep], start[keep], count[keep]
-            group, grams = (hashes[keep] % np.uint64(groups)).astype(np.int64), hashes[keep] >> np.uint64(32)
-            sort = np.argsort(group, kind="stable")
-            owner, start, count, group, grams = owner[sort], start[sort], count[sort], group[sort], grams[sort]
-            doc_ids, text_hashes = (part.column(c).to_numpy() for c in ("doc_id", "text_hash"))
-            bodies = [data[o][s : s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
-            cuts = [*np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist(), len(group)] if len(group) else [0]
-            values = zip((doc_ids[owner], text_hashes[owner], start, count, grams), PACKED.values())
-            packed = [pa.array([v.astype(kind)[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for v, kind in values]
-            columns = [pa.array(group[cuts[:-1]], pa.int64()), *packed]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([zstandard.compress(b"".join(bodies[a:b]), 3) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["group", "docs", "hashes", "starts", "counts", "grams", "body"])
-
-    dealt = rows.mapInArrow(deal, "group long, docs binary, hashes binary, starts binary, counts binary, grams binary, body binary")
-    return dealt.groupBy("group").applyInArrow(_covered, "doc_id long, text_hash long, spans binary")
+def _texts(bucket: pa.Table) -> tuple[pa.Table, list[bytes]]:
+    """A bucket's rows and texts in an order that depends on nothing else; rows without
+    a doc_id come last."""
+    bucket = bucket.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    return bucket, [t or b"" for t in bucket["text"].cast(pa.binary()).to_pylist()]
+
+
+def repeated_spans(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Spans of texts that an earlier document has, for each bucket of ``rows``: packed
+    lists of text places in the bucket, starts and ends. Spans may overlap.
+
+    Most segments have strings that no other text has. The strings' slots are
+    counted first, and each bucket is told which of its own are shared; only
+    segments with a shared one are dealt out. What is counted and told grows with the
+    texts, so the share of segments that are dealt out does not.
+    """
+    bits = min(n_bytes.bit_length() + SPARE_BITS, SLOT_BITS)
+    counts = ceil(n_bytes / COUNTED_BYTES)
+    width = -(-(1 << bits) // counts)
+    # Few large parts keep lists long; small inputs still have a part for every core.
+    groups = ceil(n_bytes / GROUP_BYTES)
+    parts = max(ceil(groups / GROUPS_AT_ONCE), min(groups, 64))
+    groups = ceil(groups / parts)
+
+    def slotted(bucket: pa.Table) -> tuple[np.ndarray, ...]:
+        bucket, data = _texts(bucket)
+        owner, start, count, hashes, slots = segments(data[: len(data) - bucket["doc_id"].null_count])
+        slots = slots >> SLOT_BITS - bits
+        seen = _seen_slots(owner, slots)
+        return bucket, data, owner, start, count, hashes, slots, seen, np.searchsorted(seen, np.arange(counts + 1) * width)
+
+    def list_slots(bucket: pa.Table) -> pa.Table:
+        *_, seen, cuts = slotted(bucket)
+        used = np.flatnonzero(np.diff(cuts))
+        # Sorted numbers: their differences are small and pack well.
+        lists = [_packed(np.diff(seen[cuts[i] : cuts[i + 1]], prepend=i * width).astype(np.uint32)) for i in used]
+        return pa.table({"part": used, "bucket": pa.array([bucket["bucket"][0].as_py()] * len(used), pa.int64()), "slots": pa.array(lists, pa.binary())})
+
+    def deal(bucket: pa.Table, told: pa.Table) -> pa.Table:
+        bucket, data, owner, start, count, hashes, slots, seen, cuts = slotted(bucket)
+        shared = np.zeros(len(seen), bool)
+        for i, known in zip(told["part"].to_pylist(), told["bits"].to_pylist()):
+            shared[cuts[i] : cuts[i + 1]] = np.unpackbits(np.frombuffer(known, np.uint8), count=cuts[i + 1] - cuts[i])
+        keep = np.flatnonzero(_among(slots, seen[shared]).any(axis=1))
+        part = (hashes[keep] % np.uint64(parts)).astype(np.int64)
+        sort = np.argsort(part, kind="stable")
+        keep, part = keep[sort], part[sort]
+        owner, start, count, grams = owner[keep], start[keep], count[keep], hashes[keep] >> np.uint64(32)
+        bodies = [data[o][s : s + n + LENGTH - 1] for o, s, n in zip(owner.tolist(), start.tolist(), count.tolist())]
+        cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+        ranges = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]))
+        doc_ids = bucket["doc_id"].fill_null(0).to_numpy()
+        values = {name: v.astype(PACKED[name]) for name, v in zip(PACKED, (doc_ids[owner], owner, start, count, grams))}
+        packed = {name: pa.array([_packed(v[a:b]) for a, b in ranges], pa.binary()) for name, v in values.items()}
+        body = pa.array([zstandard.compress(b"".join(bodies[a:b]), 3) for a, b in ranges], pa.binary())
+        return pa.table({"part": part[cuts], "bucket": pa.array([bucket["bucket"][0].as_py()] * len(cuts), pa.int64()), **packed, "body": body})
+
+    lists = rows.groupBy("bucket").applyInArrow(list_slots, "part long, bucket long, slots binary")
+    told = lists.groupBy("part").applyInArrow(_shared_slots, "bucket long, part long, bits binary")
+    dealt = rows.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(deal, f"part long, bucket long, {', '.join(f'{name} binary' for name in PACKED)}, body binary")
+    return dealt.groupBy("part").applyInArrow(lambda part: _covered(part, groups), "bucket long, texts binary, starts binary, ends binary")
 
 
 def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -301,28 +380,36 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     other, rows without one neither lose bytes nor cost others any. A null text
     counts as empty.
     """
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list("spans").alias("spans"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    joined = rows.join(spans, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").select("doc_id", "text", "spans")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
-            found = []
-            for text, lists in zip(texts, part.column("spans").to_pylist()):
-                data = text.encode()
-                runs: list[list[int]] = []
-                for a, b in sorted(np.frombuffer(b"".join(lists or []), np.int64).reshape(-1, 2).tolist()):
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(b, runs[-1][1])
-                    else:
-                        runs.append([a, b])
-                edges = [0, *(e for run in runs for e in run), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                found.append((len(data), len(data) - len(kept), len(runs), kept))
-            kinds = [pa.int64()] * 3 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*found), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    n_bytes, n_rows = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
+    buckets = ceil((n_bytes + 100 * n_rows + 1) / BUCKET_BYTES)
+    # Every step takes the texts by bucket, so Spark shuffles them only once.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(buckets)))
+
+    def cut(bucket: pa.Table, spans: pa.Table) -> pa.Table:
+        bucket, data = _texts(bucket)
+        runs: list[list[list[int]]] = [[] for _ in data]
+        columns = [np.concatenate([np.zeros(0, np.uint32), *(_unpacked(v, np.uint32) for v in spans[c].to_pylist())]) for c in ("texts", "starts", "ends")]
+        sort = np.lexsort((columns[1], columns[0]))
+        for place, a, b in zip(*(c[sort].tolist() for c in columns)):
+            own = runs[place]
+            if own and a <= own[-1][1]:
+                own[-1][1] = max(b, own[-1][1])
+            else:
+                own.append([a, b])
+        edges = [[0, *(e for run in own for e in run), len(text)] for own, text in zip(runs, data)]
+        kept = [b"".join(text[a:b] for a, b in zip(e[::2], e[1::2])) for e, text in zip(edges, data)]
+        sizes = [len(text) for text in data]
+        return pa.table({
+            "doc_id": bucket["doc_id"],
+            "n_bytes": pa.array(sizes, pa.int64()),
+            "n_removed": pa.array([n - len(k) for n, k in zip(sizes, kept)], pa.int64()),
+            "n_spans": pa.array([len(own) for own in runs], pa.int64()),
+            "kept": pa.array(kept, pa.binary()),
+        })
+
+    spans = repeated_spans(rows, max(n_bytes, 1))
+    return rows.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_bytes_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from seiscat.llm.repeated_bytes import _later_copies, cut_repeated_bytes, long_string_classes, segments
+from seiscat.llm.repeated_bytes import _among, _later_copies, _seen_slots, cut_repeated_bytes, long_string_classes, segments
 
 
 def slow_cut(rows):
@@ -62,6 +62,21 @@ def test_copies_looked_at_in_parts_give_the_same_spans():
     assert spans(slice(0, 4)) == spans(slice(0, 2), slice(2, 4)) == want
 
 
+def test_strings_of_one_text_are_told_from_shared_ones():
+    pick = random.Random(5)
+    shared = pick.randbytes(200)
+    texts = [pick.randbytes(1_000_000), pick.randbytes(500_000) + shared, shared + pick.randbytes(500_000)]
+    owner, start, count, _, slots = segments(texts)
+    seen = _seen_slots(owner, slots)
+    twice = seen[1:][seen[1:] == seen[:-1]]
+    assert 0 < len(twice) < 50
+    # Every segment with such a string lies in the passage, or reaches into it.
+    found = _among(slots, twice).any(axis=1)
+    begins = np.array([len(texts[0]), 500_000, 0])[owner]
+    assert set(owner[found].tolist()) == {1, 2}
+    assert ((start + count + 49 > begins) & (start < begins + 200))[found].all()
+
+
 def test_stored_documents(spark, small_dir):
     check(spark.read.parquet(f"{small_dir}/documents.parquet"))
 
