@@ -94,7 +94,6 @@ def new_alerts(statements: DataFrame, last_alerts: DataFrame) -> DataFrame:
 
 # -- edits between bulletins ---------------------------------------------------------
 PLACE = ["path", "line_no"]
-IN_PAIR = ["published_at", "is_new", *PLACE]
 
 
 def longest_common(old: list, new: list) -> list[tuple[int, int]]:
@@ -141,33 +140,46 @@ def snapshot_changes(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     each pair of snapshots; what a long history shares with a daily bulletin is
     no more than the bulletin.
     """
-    times = snapshots.select("published_at").distinct()
     # One row a snapshot: a list as short as the calendar.
-    following = times.select("published_at", F.lead("published_at").over(Window.orderBy("published_at")).alias("next"))
+    calendar = Window.orderBy("published_at")
+    times = snapshots.select("published_at").distinct()
+    times = times.select("published_at", F.lag("published_at").over(calendar).isNull().alias("is_first"), F.lead("published_at").over(calendar).alias("next"))
     # The hash skips NULLs, so it is told where they stand.
     whole = [part for name in RAW_FIELDS for part in (F.col(name).isNull(), F.col(name))]
-    landed = rows.select(*PLACE, *RAW_FIELDS, F.xxhash64(*whole).alias("hash")).join(snapshots.join(following, "published_at"), "path")
-    sides = F.array(
-        F.struct(F.col("published_at"), F.lit(True).alias("is_new")),
-        F.struct(F.col("next").alias("published_at"), F.lit(False).alias("is_new")),
-    )
-    first = times.agg(F.min("published_at").alias("first"))
-    paired = landed.withColumn("side", F.explode(sides)).select("side.*", *PLACE, "hash", F.struct(*PLACE, *RAW_FIELDS).alias("record"))
-    paired = paired.filter("published_at is not null").join(first, F.col("published_at") > F.col("first")).drop("first")
-    shared = paired.groupBy("published_at", "hash").agg(F.min("is_new").alias("a"), F.max("is_new").alias("b")).filter("a <> b")
+    # Landed records are far larger in memory than in Parquet: without the hints, Spark
+    # may take them for the small side of a join and broadcast them.
+    places = rows.select(*PLACE, F.xxhash64(*whole).alias("hash")).join(snapshots.join(times, "published_at").hint("merge"), "path")
+
+    def sides(added: Column, removed: Column) -> Column:
+        """The pairs of snapshots in which a record is new or old."""
+        as_new = F.when(~F.col("is_first") & added, F.struct("published_at", F.lit(True).alias("is_new")))
+        as_old = F.when(F.col("next").isNotNull() & removed, F.struct(F.col("next").alias("published_at"), F.lit(False).alias("is_new")))
+        return F.array_compact(F.array(as_new, as_old))
+
+    # Here and below, a record is shuffled once and then stands in both of its pairs.
+    hashed = places.select(*PLACE, "hash", sides(F.lit(True), F.lit(True)).alias("sides")).repartition("hash")
+    paired = hashed.select(*PLACE, "hash", F.inline("sides"))
+    alike = Window.partitionBy("published_at", "hash")
+    candidates = paired.withColumns({"a": F.min("is_new").over(alike), "b": F.max("is_new").over(alike)}).filter("a <> b")
 
     def align(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(PLACE)
         old, new = part[~part["is_new"]], part[part["is_new"]]
         kept = longest_common(old["hash"].tolist(), new["hash"].tolist())
-        return pd.concat([old.iloc[[i for i, _ in kept]], new.iloc[[j for _, j in kept]]])[IN_PAIR]
-
-    candidates = paired.select(*IN_PAIR, "hash").join(shared.select("published_at", "hash"), ["published_at", "hash"], "left_semi")
-    kept = candidates.groupBy("published_at").applyInPandas(align, "published_at timestamp, is_new boolean, path string, line_no long")
-    edits = paired.join(kept, IN_PAIR, "left_anti")
+        return pd.concat([old.iloc[[i for i, _ in kept]], new.iloc[[j for _, j in kept]]])[[*PLACE, "is_new"]]
+
+    kept = candidates.select("published_at", "is_new", *PLACE, "hash").groupBy("published_at").applyInPandas(align, "path string, line_no long, is_new boolean")
+    kept = kept.groupBy(*PLACE).agg(F.max("is_new").alias("kept_new"), F.max(~F.col("is_new")).alias("kept_old"))
+    changed = sides(~F.coalesce("kept_new", F.lit(False)), ~F.coalesce("kept_old", F.lit(False)))
+    edited = places.drop("hash").repartition(*PLACE).distinct().join(kept, PLACE, "left").select(F.col("path").alias("_path"), F.col("line_no").alias("_line"), changed.alias("sides"))
+    edited = edited.filter(F.size("sides") > 0)
+    # Whole records are shuffled to find those edited, and these once more to match them.
+    edits = rows.join(edited.hint("merge"), (F.col("path") == F.col("_path")) & F.col("line_no").eqNullSafe(F.col("_line")))
+    edits = edits.select(*PLACE, *RAW_FIELDS, "sides").repartition(*EVENT).select(*PLACE, *RAW_FIELDS, F.inline("sides"))
     # The first record removed at a time and place was changed to the first one added there, and so on.
-    event = ["published_at", *(f"record.{name}" for name in EVENT)]
+    event = ["published_at", *EVENT]
     numbered = edits.withColumn("nth", F.row_number().over(Window.partitionBy(*event, "is_new").orderBy(*PLACE)))
-    matched = numbered.groupBy(*event, "nth").agg(F.max(F.when(~F.col("is_new"), F.col("record"))).alias("old"), F.max(F.when(F.col("is_new"), F.col("record"))).alias("new"))
+    record = F.struct(*PLACE, *RAW_FIELDS)
+    matched = numbered.groupBy(*event, "nth").agg(F.max(F.when(~F.col("is_new"), record)).alias("old"), F.max(F.when(F.col("is_new"), record)).alias("new"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return matched.select("published_at", change.alias("change"), "old", "new")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -126,3 +127,11 @@ def test_edits_turn_each_snapshot_into_the_next(spark):
         assert all((e.change == "changed") == bool(e.old and e.new) and (not (e.old and e.new) or e.old.datetime == e.new.datetime) for e in own)
     assert {e.published_at for e in edits} == {at(day) for day in (1, 3, 4, 5)}
     assert {e.change for e in edits} == {"added", "removed", "changed"}
+
+
+def test_whole_records_are_shuffled_twice_at_most(spark, capsys):
+    rows = spark.createDataFrame([("landing/1.csv", 1, *"abcdef")], "path string, line_no long, " + ", ".join(f"{name} string" for name in RAW_FIELDS))
+    snapshot_changes(rows, spark.createDataFrame([("landing/1.csv", dt.datetime(2025, 3, 6))], "path string, published_at timestamp")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    whole = [columns for columns in shuffled if re.search(r"\b(relative_location|record|old)#", columns)]
+    assert 0 < len(whole) <= 2
