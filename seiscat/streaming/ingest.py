@@ -137,7 +137,9 @@ class MonthCounts:
             staged = f"{self.root}/staged/batch_id={batch_id}"
             fresh.write.mode("overwrite").parquet(staged)
             fresh = self.spark.read.parquet(staged)
-            fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.keys)
+            # Gathered by month first: a task sorts what it writes, and adds a file to each of its months.
+            stored = fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", PARTITION_COLUMN)
+            stored.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.keys)
             records = keyed.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n_records"))
             new = fresh.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n_events"))
             delta = records.join(new, PARTITION_COLUMN, "left").select(
